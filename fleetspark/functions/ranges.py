@@ -40,14 +40,14 @@ def _ntz(micros: int) -> Column:
 def micros_of(col: Column, local: bool = False) -> Column:
     """Epoch micros of an instant, or of a wall-clock value read as if it were UTC."""
     if local:
-        return F.timestampdiff("MICROSECOND", _ntz(0), col.cast("timestamp_ntz"))
+        return F.timestamp_diff("MICROSECOND", _ntz(0), col.cast("timestamp_ntz"))
     return F.unix_micros(col.cast("timestamp"))
 
 
 def from_micros(col: Column, local: bool = False) -> Column:
     """Inverse of :func:`micros_of`."""
     if local:
-        return F.timestampadd("MICROSECOND", col, _ntz(0))
+        return F.timestamp_add("MICROSECOND", col, _ntz(0))
     return F.timestamp_micros(col)
 
 

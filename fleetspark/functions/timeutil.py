@@ -56,9 +56,9 @@ def time_range(
     s = parse_instant(start) if start is not None else F.lit(None).cast("timestamp")
     e = parse_instant(end) if end is not None else F.lit(None).cast("timestamp")
     d = _c(duration_seconds).cast("long") if duration_seconds is not None else F.lit(None).cast("long")
-    s_from = F.coalesce(s, F.timestampadd("SECOND", -d, e))
-    e_from = F.coalesce(e, F.timestampadd("SECOND", d, s))
+    s_from = F.coalesce(s, F.timestamp_add("SECOND", -d, e))
+    e_from = F.coalesce(e, F.timestamp_add("SECOND", d, s))
     lo = F.least(s_from, e_from)
     hi = F.greatest(s_from, e_from)
-    secs = F.timestampdiff("SECOND", lo, hi)
+    secs = F.timestamp_diff("SECOND", lo, hi)
     return F.struct(lo.alias("range_start"), hi.alias("range_end"), secs.alias("seconds"))

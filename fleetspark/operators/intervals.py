@@ -30,8 +30,8 @@ def window_passes(
 ) -> Column:
     """Overlap rule with the cutoff rules (P4, P5) for windows whose end may be null."""
     c = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
-    days = F.floor(F.timestampdiff("MICROSECOND", s, e) / F.lit(_DAY_US))
-    lower = start_minus_cutoff if start_minus_cutoff is not None else F.timestampadd("DAY", -c, start)
+    days = F.floor(F.timestamp_diff("MICROSECOND", s, e) / F.lit(_DAY_US))
+    lower = start_minus_cutoff if start_minus_cutoff is not None else F.timestamp_add("MICROSECOND", -c * F.lit(_DAY_US), start)
     closed = meets_range(s, e, start, end) & ((c <= 0) | (days <= c))
     open_ = F.when(c <= 0, s < end).otherwise((s >= lower) & (s <= end))
     return s.isNotNull() & F.when(e.isNull(), open_).otherwise(closed)
@@ -116,7 +116,7 @@ def query_trips(
     s, e = F.col("start_time"), F.col("end_time")
     keep = (s <= E) & meets_range(s, e, S, E)
     if cutoff > 0:
-        keep = keep & (F.floor(F.timestampdiff("MICROSECOND", s, e) / F.lit(_DAY_US)) <= cutoff)
+        keep = keep & (F.floor(F.timestamp_diff("MICROSECOND", s, e) / F.lit(_DAY_US)) <= cutoff)
     return filter_fleet(trips.filter(keep), provider_name, vehicle_types, predicates)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark.functions.formatting import shortest_decimal
 from fleetspark.functions.geojson import epoch_timestamp
 from fleetspark.functions.zones import Zone
 from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, POINT_FEATURE, TRIP_KEY
@@ -104,12 +105,6 @@ def route_summary(trips: DataFrame, city: Zone, district: Zone, deduplicate: boo
     return base.select(*TRIP_KEY, *summary_columns(F.col("route"), city, district))
 
 
-def _shortest_decimal(x: Column) -> Column:
-    """Shortest fixed-point text that reads back as the same double (at least one decimal)."""
-    options = [F.when(F.format_string(f"%.{p}f", x).cast("double") == x, F.format_string(f"%.{p}f", x)) for p in range(1, 18)]
-    return F.coalesce(*options, x.cast("string"))
-
-
 def route_lines(trips: DataFrame) -> DataFrame:
     """Per trip: timed points sorted by time, then lon, then lat; their times; WKT line (A3)."""
     base = latest_trips(trips.select(*TRIP_KEY, "sequence_id", "route"))
@@ -118,7 +113,7 @@ def route_lines(trips: DataFrame) -> DataFrame:
     out = base.select(*TRIP_KEY, ordered.alias("_pts"))
     wkt = F.concat(
         F.lit("LINESTRING("),
-        F.array_join(F.transform("_pts", lambda p: F.concat_ws(" ", _shortest_decimal(p["lon"]), _shortest_decimal(p["lat"]))), ", "),
+        F.array_join(F.transform("_pts", lambda p: F.concat_ws(" ", shortest_decimal(p["lon"]), shortest_decimal(p["lat"]))), ", "),
         F.lit(")"),
     )
     return out.select(

@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental ingest of feed pages and route summaries."""
