@@ -33,11 +33,13 @@ def dedupe_records(
 ) -> DataFrame:
     """One row per key: the row largest in ``order`` (L1). Folded key columns come out folded.
 
-    Running it again gives the same rows.
+    Rows equal in ``order`` but different elsewhere are told apart by their remaining values
+    (a value beats a null), so the choice never depends on arrival order. Running it again
+    gives the same rows.
     """
     others = [c for c in df.columns if c not in key]
     row = F.struct(*[F.col(c) for c in others])
-    rank = F.struct(*[F.col(c) for c in order])
+    rank = F.struct(*[F.col(c) for c in order], row.alias("_row"))
     return (
         df.groupBy(*key_columns(key, fold))
         .agg(F.max_by(row, rank).alias("_row"))
