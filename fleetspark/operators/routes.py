@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.functions.formatting import shortest_decimal
-from fleetspark.functions.geojson import epoch_timestamp
+from fleetspark.functions.geojson import bind, epoch_timestamp
 from fleetspark.functions.zones import Zone
 from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, POINT_FEATURE, TRIP_KEY
 
@@ -75,24 +75,48 @@ def epoch_points(trips: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> D
     return out.select("sequence_id", F.col("position").cast("int"), raw.alias("raw"), epoch_timestamp(raw, threshold).alias("ts"))
 
 
-def summary_columns(route: Column, city: Zone, district: Zone) -> list[Column]:
-    """Route summary columns computed from one route value (A2)."""
-    pts = route_point_array(route, city, district)
-    timed = F.filter(pts, lambda p: p["in_city"] & p["ts"].isNotNull())
-    first = F.array_min(F.transform(timed, lambda p: F.struct(p["ts"].alias("t"), p["lon"].alias("x"), p["lat"].alias("y"))))
-    last = F.array_min(
-        F.transform(timed, lambda p: F.struct((-F.unix_micros(p["ts"])).alias("t"), p["lon"].alias("x"), p["lat"].alias("y")))
-    )
-    has = F.size(timed) > 0
-    return [
-        F.size(pts).cast("int").alias("num_points"),
-        F.size(F.filter(pts, lambda p: p["in_city"])).cast("int").alias("num_city_points"),
-        F.size(F.filter(pts, lambda p: p["downtown"])).cast("int").alias("num_downtown_points"),
-        F.when(has, first["t"]).alias("first_city_time"),
-        F.when(has, F.timestamp_micros(-last["t"])).alias("last_city_time"),
-        F.when(has, F.array(first["x"], first["y"])).alias("first_city_point"),
-        F.when(has, F.array(last["x"], last["y"])).alias("last_city_point"),
-    ]
+def summary_struct(route: Column, city: Zone, district: Zone) -> Column:
+    """Route summary of one route value as a struct (A2).
+
+    The point array (with its zone tests) is bound once, so every field reads the same
+    evaluated array instead of recomputing it.
+    """
+
+    def summarize(pts: Column) -> Column:
+        timed = F.filter(pts, lambda p: p["in_city"] & p["ts"].isNotNull())
+        first = F.array_min(F.transform(timed, lambda p: F.struct(p["ts"].alias("t"), p["lon"].alias("x"), p["lat"].alias("y"))))
+        last = F.array_min(
+            F.transform(timed, lambda p: F.struct((-F.unix_micros(p["ts"])).alias("t"), p["lon"].alias("x"), p["lat"].alias("y")))
+        )
+        has = F.size(timed) > 0
+        return F.struct(
+            F.size(pts).cast("int").alias("num_points"),
+            F.size(F.filter(pts, lambda p: p["in_city"])).cast("int").alias("num_city_points"),
+            F.size(F.filter(pts, lambda p: p["downtown"])).cast("int").alias("num_downtown_points"),
+            F.when(has, first["t"]).alias("first_city_time"),
+            F.when(has, F.timestamp_micros(-last["t"])).alias("last_city_time"),
+            F.when(has, F.array(first["x"], first["y"])).alias("first_city_point"),
+            F.when(has, F.array(last["x"], last["y"])).alias("last_city_point"),
+        )
+
+    return bind(route_point_array(route, city, district), summarize)
+
+
+SUMMARY_FIELDS = [
+    "num_points",
+    "num_city_points",
+    "num_downtown_points",
+    "first_city_time",
+    "last_city_time",
+    "first_city_point",
+    "last_city_point",
+]
+
+
+def with_summary(df: DataFrame, city: Zone, district: Zone, route: str = "route") -> DataFrame:
+    """Adds the route summary columns; the summary is computed once per row."""
+    out = df.withColumn("_summary", summary_struct(F.col(route), city, district))
+    return out.select(*df.columns, *[F.col(f"_summary.{c}").alias(c) for c in SUMMARY_FIELDS])
 
 
 def route_summary(trips: DataFrame, city: Zone, district: Zone, deduplicate: bool = True) -> DataFrame:
@@ -102,7 +126,7 @@ def route_summary(trips: DataFrame, city: Zone, district: Zone, deduplicate: boo
     smallest longitude, then latitude. An empty route gives zero counts and nulls.
     """
     base = latest_trips(trips.select(*TRIP_KEY, "sequence_id", "route")) if deduplicate else trips
-    return base.select(*TRIP_KEY, *summary_columns(F.col("route"), city, district))
+    return with_summary(base.select(*TRIP_KEY, "route"), city, district).drop("route")
 
 
 def route_lines(trips: DataFrame) -> DataFrame:
@@ -110,18 +134,21 @@ def route_lines(trips: DataFrame) -> DataFrame:
     base = latest_trips(trips.select(*TRIP_KEY, "sequence_id", "route"))
     pts = F.filter(route_point_array(F.col("route")), lambda p: p["ts"].isNotNull())
     ordered = F.array_sort(F.transform(pts, lambda p: F.struct(p["ts"].alias("ts"), p["lon"].alias("lon"), p["lat"].alias("lat"))))
-    out = base.select(*TRIP_KEY, ordered.alias("_pts"))
-    wkt = F.concat(
-        F.lit("LINESTRING("),
-        F.array_join(F.transform("_pts", lambda p: F.concat_ws(" ", shortest_decimal(p["lon"]), shortest_decimal(p["lat"]))), ", "),
-        F.lit(")"),
-    )
-    return out.select(
-        *TRIP_KEY,
-        F.transform("_pts", lambda p: F.array(p["lon"], p["lat"])).alias("points"),
-        F.transform("_pts", lambda p: p["ts"]).alias("times"),
-        F.when(F.size("_pts") >= 2, wkt).alias("line"),
-    )
+
+    def render(ps: Column) -> Column:
+        wkt = F.concat(
+            F.lit("LINESTRING("),
+            F.array_join(F.transform(ps, lambda p: F.concat_ws(" ", shortest_decimal(p["lon"]), shortest_decimal(p["lat"]))), ", "),
+            F.lit(")"),
+        )
+        return F.struct(
+            F.transform(ps, lambda p: F.array(p["lon"], p["lat"])).alias("points"),
+            F.transform(ps, lambda p: p["ts"]).alias("times"),
+            F.when(F.size(ps) >= 2, wkt).alias("line"),
+        )
+
+    out = base.select(*TRIP_KEY, bind(ordered, render).alias("_l"))
+    return out.select(*TRIP_KEY, "_l.points", "_l.times", "_l.line")
 
 
 CITY_TRIP_COLUMNS = [
@@ -146,7 +173,7 @@ def city_trips(trips: DataFrame, city: Zone, district: Zone, routes: DataFrame |
     """
     latest = latest_trips(trips)
     if routes is None:
-        joined = latest.select(*CITY_TRIP_COLUMNS, *summary_columns(F.col("route"), city, district))
+        joined = with_summary(latest.select(*CITY_TRIP_COLUMNS, "route"), city, district).drop("route")
     else:
         joined = latest.select(*CITY_TRIP_COLUMNS).join(routes, TRIP_KEY, "inner")
     return joined.filter(F.col("num_city_points") > 0).select(

@@ -65,7 +65,7 @@ def stream_ingest_status_changes(
 def _merge_routes(city: Zone, district: Zone):
     def merge(base: DataFrame, batch: DataFrame) -> DataFrame:
         latest = routes.latest_trips(batch.select(*TRIP_KEY, "sequence_id", "route"))
-        fresh = latest.select(*TRIP_KEY, "sequence_id", *routes.summary_columns(F.col("route"), city, district))
+        fresh = routes.with_summary(latest, city, district).drop("route")
         both = base.unionByName(fresh)
         row = F.struct(*[F.col(c) for c in both.columns if c not in TRIP_KEY])
         return both.groupBy(*TRIP_KEY).agg(F.max_by(row, F.col("sequence_id")).alias("_r")).select(*TRIP_KEY, "_r.*")
@@ -88,7 +88,7 @@ def stream_route_summaries(
     table equals the summary of each trip's latest row whatever the arrival order.
     """
     if not snapshots.snapshot_versions(spark, table_dir):
-        empty = spark.createDataFrame([], TRIPS).select(*TRIP_KEY, "sequence_id", *routes.summary_columns(F.col("route"), city, district))
+        empty = routes.with_summary(spark.createDataFrame([], TRIPS).select(*TRIP_KEY, "sequence_id", "route"), city, district).drop("route")
         snapshots.write_snapshot(empty, table_dir, version=0)
     stream = spark.readStream.schema(TRIPS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(trips_path)
     q = (
