@@ -46,12 +46,18 @@ def trip_batch(feed_pages: DataFrame, expected_version: str = FEED_VERSION) -> D
 
 def parse_status_change_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Status-change feed pages as typed rows, one per record."""
-    return pages.parse_status_changes(_pages(spark, folder)).drop("fetched_at", "url", "parsed", "version", "data_keys", "next_url", "page_last_updated", "page_ttl", "page_provider_id", "feed")
+    return pages.parse_status_changes(_pages(spark, folder)).select(
+        "page_id", "position", "provider_id", "device_id", "vehicle_type", "event_type", "event_type_reason",
+        "event_time", "battery_pct", "associated_trip",
+    )
 
 
 def parse_trip_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Trip feed pages as typed rows; currency defaults to USD."""
-    return pages.parse_trips(_pages(spark, folder)).drop("fetched_at", "url", "parsed", "version", "data_keys", "next_url", "page_last_updated", "page_ttl", "page_provider_id", "feed")
+    return pages.parse_trips(_pages(spark, folder)).select(
+        "page_id", "position", "provider_id", "trip_id", "trip_duration", "trip_distance", "start_time", "end_time",
+        "actual_cost", "currency",
+    )
 
 
 def parse_vehicle_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +181,7 @@ def upsert_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Page records merged into stored status changes on the natural key."""
     t = FleetTables(spark, folder)
     out = merged_status_changes(t.status_changes, t.table("feed_pages"))
-    return out.select("provider_id", "device_id", "event_type", "event_type_reason", "event_time", "battery_pct", "vehicle_id", "associated_trip", "sequence_id")
+    return out.select("provider_id", "device_id", "event_type", "event_type_reason", "event_time", "battery_pct", "vehicle_id", "associated_trip")
 
 
 def upsert_custom_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +220,11 @@ def assign_sequence_ids(spark: SparkSession, folder: str) -> DataFrame:
 def upgrade_legacy_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Older-shape status changes in the current shape, with the current ones."""
     t = FleetTables(spark, folder)
-    return load.upgrade_legacy(t.table("legacy_status_changes"), t.status_changes)
+    out = load.upgrade_legacy(t.table("legacy_status_changes"), t.status_changes)
+    return out.select(
+        "provider_id", "device_id", "event_type", "event_type_reason", "event_time", "associated_trip",
+        "publication_time", "associated_ticket", "sequence_id",
+    )
 
 
 def ingest_status_change_pages(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -221,7 +221,7 @@ city_events AS (
 )
 
 # Ratios rounded half up to two places in integer arithmetic: floor((200 a + b) / 2 b) / 100.
-DEPLOYMENTS_DAILY_SQL = _CITY_EVENTS + """,
+DEPLOYMENT_REPORT_SQL = _CITY_EVENTS + """,
 dep AS (
     SELECT provider_name, vehicle_type, date_trunc('day', event_time_local) AS event_day,
            count(*) AS n, count(DISTINCT device_id) AS d, count(DISTINCT date_trunc('hour', event_time_local)) AS h,
@@ -238,6 +238,11 @@ SELECT provider_name, vehicle_type, event_day,
 FROM dep
 """
 
+DEPLOYMENTS_DAILY_SQL = f"""
+WITH report AS ({DEPLOYMENT_REPORT_SQL})
+SELECT provider_name, vehicle_type, event_day, deployments, distinct_devices, deploys_per_device, downtown_pct FROM report
+"""
+
 # Largest sequence_id wins; between rows equal in it, a battery value beats a null.
 DEDUPE_STATUS_CHANGES_SQL = """
 SELECT provider_id, lower(device_id) AS device_id, event_type, event_type_reason, event_time, battery_pct, sequence_id
@@ -256,6 +261,6 @@ REFERENCE_SQL = {
     "availability_windows": AVAILABILITY_WINDOWS_SQL,
     "daily_availability": DAILY_AVAILABILITY_SQL,
     "deployments_daily": DEPLOYMENTS_DAILY_SQL,
-    "deployment_report": DEPLOYMENTS_DAILY_SQL,
+    "deployment_report": DEPLOYMENT_REPORT_SQL,
     "dedupe_status_changes": DEDUPE_STATUS_CHANGES_SQL,
 }

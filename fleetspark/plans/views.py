@@ -14,8 +14,8 @@ from fleetspark.sources.zones import zone_summary
 
 
 def in_city_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Status changes strictly inside the city zone, unchanged."""
-    return FleetTables(spark, folder).in_city
+    """Status changes strictly inside the city zone: their id, device, time and type."""
+    return FleetTables(spark, folder).in_city.select("sequence_id", "device_id", "event_time", "event_type")
 
 
 def city_status_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,18 +28,22 @@ def city_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def deployments(spark: SparkSession, folder: str) -> DataFrame:
     """In-city available events that are not rider drop-offs."""
-    return geofence.deployments(city_status_changes(spark, folder))
+    out = geofence.deployments(FleetTables(spark, folder).city_events)
+    return out.select("sequence_id", "provider_name", "device_id", "event_time_local", "downtown")
 
 
 def deployments_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten deployment measures per operator name, vehicle type and local day."""
-    return dep.deployments_daily(geofence.deployments(FleetTables(spark, folder).city_events))
+    """Deployments, devices, deployments per device and downtown share per operator, type and local day."""
+    out = dep.deployments_daily(geofence.deployments(FleetTables(spark, folder).city_events))
+    return out.select(
+        "provider_name", "vehicle_type", "event_day", "deployments", "distinct_devices", "deploys_per_device", "downtown_pct"
+    )
 
 
 def sequence_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's in-city status changes numbered in time order."""
     out = timeline.sequence_events(FleetTables(spark, folder).in_city)
-    return out.select(*timeline.DEVICE, "sequence_id", "event_time", "event_type", "event_type_reason", "row_num")
+    return out.select(*timeline.DEVICE, "sequence_id", "event_time", "event_type", "row_num")
 
 
 def device_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +56,7 @@ def device_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def idle_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows a vehicle stood available in the city."""
     return FleetTables(spark, folder).idle_windows.select(
-        "provider_id", "provider_name", "vehicle_type", "device_id", "start_time", "start_event_type", "start_reason",
-        "event_location", "end_time", "end_event_type", "end_reason",
+        "provider_id", "vehicle_type", "device_id", "start_time", "start_reason", "end_time", "end_event_type", "end_reason"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.functions.geojson import epoch_timestamp
-from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, FEED_PAGES
+from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, FEED_PAGES, STATUS_CHANGES, TRIPS, VEHICLES
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -72,6 +72,8 @@ FIELD_KINDS = {
 }
 FIELD_KINDS["events"] = FIELD_KINDS["status_changes"]
 TIME_FIELDS = {"event_time", "publication_time", "start_time", "end_time", "last_event_time"}
+# Stored table of each feed; typed integers take the width the table declares.
+FEED_TABLES = {"status_changes": STATUS_CHANGES, "events": STATUS_CHANGES, "trips": TRIPS, "vehicles": VEHICLES}
 
 
 def read_payloads(spark: SparkSession, paths: str | list[str], feed: str, provider_id: str | None = None) -> DataFrame:
@@ -157,6 +159,7 @@ def typed_records(records: DataFrame, feed: str, threshold: int = EPOCH_MILLIS_T
     locations and routes stay JSON text; text is copied as is.
     """
     kinds = FIELD_KINDS[feed]
+    table = FEED_TABLES[feed]
     text_schema = T.StructType([T.StructField(f, T.StringType()) for f, k in kinds.items() if k == "obj"])
     rv = F.try_parse_json(F.col("record"))
     df = records.withColumn("_rv", rv).withColumn("_obj", F.from_json("record", text_schema))
@@ -177,6 +180,9 @@ def typed_records(records: DataFrame, feed: str, threshold: int = EPOCH_MILLIS_T
         val = F.when(ok, val)
         if field in TIME_FIELDS:
             val = epoch_timestamp(val, threshold)
+        elif kind == "int" and field in table.fieldNames():
+            # A value beyond the column's range is mistyped for that column, so it becomes null.
+            val = val.try_cast(table[field].dataType)
         cols.append(val.alias(field))
     keep = [c for c in records.columns if c not in ("record", "_rv", "_obj") and c not in kinds]
     return df.select(*keep, *cols)

@@ -32,8 +32,44 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Record tables whose rows carry JSON text that every job parses (locations, routes, pages).
+PARSED_TABLES = {"status_changes", "legacy_status_changes", "trips", "vehicles", "feed_pages"}
+
+
+# Largest narrow input that is spread and materialized (plan estimate of its size).
+SPREAD_MAX_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for a file scan: the files' size times column share)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small table over the cluster's cores when its scan is narrower than that.
+
+    A Parquet file with one row group is read by one task however many cores there are, and
+    the JSON parsing and zone tests that follow are CPU-bound. Filters are pushed below a
+    plain ``repartition``, so the spread rows are checkpointed (a few megabytes, bounded by
+    ``SPREAD_MAX_BYTES``) and later filters run on every core. A large table arrives in many
+    splits and is returned unchanged: no exchange and no copy.
+    """
+    from fleetspark.session import materialize
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or estimated_bytes(df) > SPREAD_MAX_BYTES:
+        return df
+    return materialize(df.repartition(cores))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored table by name; known tables are conformed to their declared schema."""
+    """A stored table by name; known tables are conformed to their declared schema.
+
+    Record tables are spread over the cluster's cores when their scan is narrower (see
+    :func:`spread`).
+    """
     df = spark.read.parquet(table_path(folder, name))
     schema = DECLARED.get(name)
-    return conform(df, schema) if schema is not None else df
+    if schema is not None:
+        df = conform(df, schema)
+    return spread(df) if name in PARSED_TABLES else df
