@@ -11,7 +11,7 @@ from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, POINT_FEATURE
 def epoch_timestamp(col: Column | str, threshold: int = EPOCH_MILLIS_THRESHOLD) -> Column:
     """Epoch integer to an instant: milliseconds at or above ``threshold``, else seconds.
 
-    The reference decided the unit from the current clock; a fixed threshold keeps results
+    A fixed threshold, rather than one read from the current clock, keeps results
     reproducible (1e11 seconds lies in the year 5138, 1e11 milliseconds in 1973).
     """
     c = F.col(col) if isinstance(col, str) else col
@@ -54,7 +54,7 @@ def bind(value: Column, fn) -> Column:
 
 
 def feature_point(col: Column | str) -> Column:
-    """Feature JSON text to a [lon, lat] array (F1); null when unreadable."""
+    """Feature JSON text to a [lon, lat] array; null when unreadable."""
     return bind(parse_feature(col), point_of)
 
 

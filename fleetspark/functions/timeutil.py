@@ -19,12 +19,12 @@ def _c(col: Column | str) -> Column:
 
 
 def local_time(col: Column | str, tz: str = CITY_TZ) -> Column:
-    """Instant to the wall clock of ``tz`` as ``timestamp_ntz`` (F3)."""
+    """Instant to the wall clock of ``tz`` as ``timestamp_ntz``."""
     return F.convert_timezone(F.current_timezone(), F.lit(tz), _c(col).cast("timestamp").cast("timestamp_ntz"))
 
 
 def from_local_time(col: Column | str, tz: str = CITY_TZ) -> Column:
-    """Wall clock of ``tz`` back to an instant (F3, inverse).
+    """Wall clock of ``tz`` back to an instant (the inverse of :func:`local_time`).
 
     In the repeated autumn hour the earlier instant is taken; a wall-clock time skipped in
     spring moves forward by the length of the gap.
@@ -47,7 +47,7 @@ def time_range(
     end: Column | str | None = None,
     duration_seconds: Column | str | None = None,
 ) -> Column:
-    """Complete a range from two of start, end and duration (F4).
+    """Complete a range from two of start, end and duration.
 
     Returns ``struct<range_start, range_end, seconds>``. Given start and duration the end is
     start + duration; given end and duration the start is end - duration; given start and end

@@ -1,4 +1,4 @@
-"""Named zones and a strict point-in-polygon test as a JVM-side column expression (P1).
+"""Named zones and a strict point-in-polygon test as a JVM-side column expression.
 
 A zone is every polygon stored under one name; a point is inside the zone when it is inside
 any of them. Inside means strictly inside, planar in degrees: a point on an edge or a vertex

@@ -1,4 +1,4 @@
-"""Geofencing of status changes and the event-level deployment view (P1, P2, P3)."""
+"""Geofencing of status changes and the event-level deployment view."""
 
 from __future__ import annotations
 
@@ -26,12 +26,12 @@ def within_zone(df: DataFrame, zone: Zone, location: str = "event_location") ->
 
 
 def in_city(status_changes: DataFrame, city: Zone) -> DataFrame:
-    """Status changes strictly inside the city zone (P1)."""
+    """Status changes strictly inside the city zone."""
     return within_zone(status_changes, city, "event_location")
 
 
 def city_events(status_changes: DataFrame, city: Zone, district: Zone, tz: str = CITY_TZ) -> DataFrame:
-    """In-city status changes with lon/lat, wall-clock times and report flags (P2).
+    """In-city status changes with lon/lat, wall-clock times and report flags.
 
     ``is_deployment``: an ``available`` event that is not a rider drop-off.
     ``is_user_drop_off``: the reason alone is ``user_drop_off``.
@@ -67,5 +67,5 @@ def city_events(status_changes: DataFrame, city: Zone, district: Zone, tz: str =
 
 
 def deployments(city_events_df: DataFrame) -> DataFrame:
-    """Deployments: in-city ``available`` events that are not rider drop-offs (P3)."""
+    """Deployments: in-city ``available`` events that are not rider drop-offs."""
     return city_events_df.filter(F.col("is_deployment"))

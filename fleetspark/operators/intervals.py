@@ -21,14 +21,14 @@ _DAY_US = DAY_SECONDS * 1_000_000
 
 
 def meets_range(s: Column, e: Column, start: Column, end: Column) -> Column:
-    """The closed-window overlap rule (P4); null ends give null."""
+    """The closed-window overlap rule; null ends give null."""
     return ((s <= start) & (e > start)) | ((s < end) & (e >= end)) | ((s >= start) & (e <= end))
 
 
 def window_passes(
     s: Column, e: Column, start: Column, end: Column, cutoff: int | Column = -1, start_minus_cutoff: Column | None = None
 ) -> Column:
-    """Overlap rule with the cutoff rules (P4, P5) for windows whose end may be null."""
+    """Overlap rule with the cutoff rules for windows whose end may be null."""
     c = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
     days = F.floor(F.timestamp_diff("MICROSECOND", s, e) / F.lit(_DAY_US))
     lower = start_minus_cutoff if start_minus_cutoff is not None else F.timestamp_add("MICROSECOND", -c * F.lit(_DAY_US), start)
@@ -48,7 +48,7 @@ def overlapping(
     cutoff: int = -1,
     local: bool = False,
 ) -> DataFrame:
-    """Windows meeting [start, end], open ones included; with ``cutoff`` > 0, P5's rules."""
+    """Windows meeting [start, end], open ones included; with ``cutoff`` > 0, the cutoff rules."""
     sc, ec = _cols(local)
     S, E = bound(to_micros(start), local), bound(to_micros(end), local)
     keep = window_passes(F.col(sc), F.col(ec), S, E, cutoff)
@@ -66,7 +66,7 @@ def filter_fleet(
     vehicle_types: Sequence[str] | None = None,
     predicates: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Provider name compared ignoring case, vehicle types exactly, extra predicates ANDed (P6)."""
+    """Provider name compared ignoring case, vehicle types exactly, extra predicates ANDed."""
     out = df
     if provider_name is not None:
         out = out.filter(F.lower(F.col("provider_name")) == F.lit(provider_name.lower()))
@@ -89,7 +89,7 @@ def query_availability(
     local: bool = False,
     predicates: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Windows meeting a range for one operator, vehicle types and event types (P7).
+    """Windows meeting a range for one operator, vehicle types and event types.
 
     An ``end_types`` list keeps only windows whose end type is listed, which excludes open
     windows.
@@ -111,7 +111,7 @@ def query_trips(
     cutoff: int = -1,
     predicates: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Trips whose [start_time, end_time] meets the range, with the cutoff length rule (P8)."""
+    """Trips whose [start_time, end_time] meets the range, with the cutoff length rule."""
     S, E = bound(to_micros(start)), bound(to_micros(end))
     s, e = F.col("start_time"), F.col("end_time")
     keep = (s <= E) & meets_range(s, e, S, E)
@@ -133,7 +133,7 @@ def windows_by_day(
     local: bool = False,
     keep: Sequence[str] = ("provider_name", "vehicle_type", "device_id"),
 ) -> DataFrame:
-    """Each window cut into the 24-hour days it meets, clipped to each day (J2).
+    """Each window cut into the 24-hour days it meets, clipped to each day.
 
     One row per (window, day) passing that day's rule, with clip times cut to whole seconds
     and the clipped length in seconds. Only the days a window can meet are generated, so a

@@ -1,4 +1,4 @@
-"""Loading batches into stored tables: dedupe, insert-only, upserts, sequence ids (L1-L6).
+"""Loading batches into stored tables: dedupe, insert-only, upserts, sequence ids.
 
 Parquet has no MERGE, so every load is a plan over the stored table and the batch whose
 result is written as a new snapshot; the stored input is never overwritten. Reducing rows to
@@ -31,7 +31,7 @@ def dedupe_records(
     order: Sequence[str] = ("sequence_id",),
     fold: set[str] = KEY_CASE_FOLDED,
 ) -> DataFrame:
-    """One row per key: the row largest in ``order`` (L1). Folded key columns come out folded.
+    """One row per key: the row largest in ``order``. Folded key columns come out folded.
 
     Rows equal in ``order`` but different elsewhere are told apart by their remaining values
     (a value beats a null), so the choice never depends on arrival order. Running it again
@@ -55,7 +55,7 @@ def max_value(df: DataFrame, col: str) -> int:
 
 
 def assign_sequence(batch: DataFrame, start: int, order: Sequence[str] = ("page_id", "position"), name: str = "sequence_id") -> DataFrame:
-    """Increasing load-order ids ``start + 1, start + 2, ...`` in ``order`` (L5).
+    """Increasing load-order ids ``start + 1, start + 2, ...`` in ``order``.
 
     Rows are numbered within each page and shifted by the counts of the pages before it, so
     the numbering runs in parallel over pages; only the per-page counts are ordered as a whole.
@@ -67,7 +67,7 @@ def assign_sequence(batch: DataFrame, start: int, order: Sequence[str] = ("page_
 def insert_new(
     stored: DataFrame, batch: DataFrame, key: Sequence[str] = STATUS_CHANGE_KEY, fold: set[str] = KEY_CASE_FOLDED
 ) -> DataFrame:
-    """Stored rows unchanged (repeats kept) plus batch rows whose key is not stored (L2).
+    """Stored rows unchanged (repeats kept) plus batch rows whose key is not stored.
 
     ``batch`` must already be one row per key and carry the stored table's columns.
     """
@@ -110,7 +110,7 @@ def upsert(
     fold: set[str] = KEY_CASE_FOLDED,
     stored_order: Sequence[str] = ("sequence_id",),
 ) -> DataFrame:
-    """Merge a batch (one row per key) into the stored table (L3).
+    """Merge a batch (one row per key) into the stored table.
 
     Stored rows are first reduced to one per key. On a match the ``updates`` columns take the
     batch's values, nulls included; other columns keep the stored value. Unmatched batch rows
@@ -128,7 +128,7 @@ def upsert_custom(
     fold: set[str] = KEY_CASE_FOLDED,
     stored_order: Sequence[str] = ("sequence_id",),
 ) -> DataFrame:
-    """Merge with user update actions (L4): ``column -> expression`` over ``stored.*`` and
+    """Merge with user update actions: ``column -> expression`` over ``stored.*`` and
     ``excluded.*`` (the incoming row); columns without an action keep the stored value."""
     reduced = dedupe_records(stored, key, stored_order, fold)
     on_match = {c: (F.expr(a) if isinstance(a, str) else a) for c, a in actions.items()}
@@ -136,7 +136,7 @@ def upsert_custom(
 
 
 def upgrade_legacy(legacy: DataFrame, current: DataFrame) -> DataFrame:
-    """Older-shape status changes in the current shape, combined with current rows (L6).
+    """Older-shape status changes in the current shape, combined with current rows.
 
     ``associated_trip`` is the first of ``associated_trips`` (null when null or empty); the
     columns the old shape lacks are null.

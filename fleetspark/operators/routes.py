@@ -60,7 +60,7 @@ def route_point_array(
 
 
 def route_points(trips: DataFrame, city: Zone, district: Zone) -> DataFrame:
-    """One row per distinct feature of each trip row, with time and zone flags (F5)."""
+    """One row per distinct feature of each trip row, with time and zone flags."""
     pts = trips.select("provider_id", "trip_id", "sequence_id", F.explode(route_point_array(F.col("route"), city, district)).alias("p"))
     return pts.select(
         "provider_id", "trip_id", "sequence_id", "p.lon", "p.lat", "p.ts", "p.in_city", "p.downtown"
@@ -68,7 +68,7 @@ def route_points(trips: DataFrame, city: Zone, district: Zone) -> DataFrame:
 
 
 def epoch_points(trips: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> DataFrame:
-    """Every route feature in stored order with its raw epoch and converted instant (F2)."""
+    """Every route feature in stored order with its raw epoch and converted instant."""
     feats = F.from_json(F.col("route"), _ROUTE_SCHEMA)["features"]
     out = trips.select("sequence_id", F.posexplode(feats).alias("position", "f"))
     raw = F.col("f.properties.timestamp")
@@ -76,7 +76,7 @@ def epoch_points(trips: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> D
 
 
 def summary_struct(route: Column, city: Zone, district: Zone) -> Column:
-    """Route summary of one route value as a struct (A2).
+    """Route summary of one route value as a struct.
 
     The point array (with its zone tests) is bound once, so every field reads the same
     evaluated array instead of recomputing it.
@@ -120,7 +120,7 @@ def with_summary(df: DataFrame, city: Zone, district: Zone, route: str = "route"
 
 
 def route_summary(trips: DataFrame, city: Zone, district: Zone, deduplicate: bool = True) -> DataFrame:
-    """Per trip: point counts and the first and last in-city point and time (A2).
+    """Per trip: point counts and the first and last in-city point and time.
 
     Points without a time are counted but are never first or last. Ties in time pick the
     smallest longitude, then latitude. An empty route gives zero counts and nulls.
@@ -130,7 +130,7 @@ def route_summary(trips: DataFrame, city: Zone, district: Zone, deduplicate: boo
 
 
 def route_lines(trips: DataFrame) -> DataFrame:
-    """Per trip: timed points sorted by time, then lon, then lat; their times; WKT line (A3)."""
+    """Per trip: timed points sorted by time, then lon, then lat; their times; WKT line."""
     base = latest_trips(trips.select(*TRIP_KEY, "sequence_id", "route"))
     pts = F.filter(route_point_array(F.col("route")), lambda p: p["ts"].isNotNull())
     ordered = F.array_sort(F.transform(pts, lambda p: F.struct(p["ts"].alias("ts"), p["lon"].alias("lon"), p["lat"].alias("lat"))))
@@ -165,7 +165,7 @@ CITY_TRIP_COLUMNS = [
 
 
 def city_trips(trips: DataFrame, city: Zone, district: Zone, routes: DataFrame | None = None) -> DataFrame:
-    """Latest row of each trip with at least one in-city route point, with its summary (J1).
+    """Latest row of each trip with at least one in-city route point, with its summary.
 
     With ``routes`` (a stored route summary) the trips are joined to it on the trip key;
     without, the summary is computed on the same latest row, which gives the same result
@@ -182,7 +182,7 @@ def city_trips(trips: DataFrame, city: Zone, district: Zone, routes: DataFrame |
 
 
 def trip_windows(city_trips_df: DataFrame) -> DataFrame:
-    """In-city riding window of each city trip, labelled pick-up to drop-off (P9)."""
+    """In-city riding window of each city trip, labelled pick-up to drop-off."""
     return city_trips_df.select(
         "provider_id",
         "provider_name",

@@ -1,4 +1,4 @@
-"""Device timelines and idle windows (W1, W2, W3).
+"""Device timelines and idle windows.
 
 Events outside the city are removed first, so they never close a window. Each device's
 in-city events are ordered by ``event_time`` then ``sequence_id``. There are two classes,
@@ -30,7 +30,7 @@ def _prepared(events: DataFrame, bucket_seconds: int) -> DataFrame:
 
 
 def sequence_events(in_city_events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Number each device's in-city events from 1 in time order (W1)."""
+    """Number each device's in-city events from 1 in time order."""
     df = _prepared(in_city_events, bucket_seconds)
     return number_and_lead(df, DEVICE, ORDER, "_bucket", number="row_num").drop("_bucket")
 
@@ -40,7 +40,7 @@ def device_timeline(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Keep the last event of each same-class run and renumber the survivors (W2).
+    """Keep the last event of each same-class run and renumber the survivors.
 
     Output: the device columns, ``provider_name``, ``event_location``, ``sequence_id``,
     ``event_time``, ``event_type``, ``event_type_reason`` and ``row_num`` from 1.
@@ -56,7 +56,7 @@ def device_timeline(
 
 
 def idle_windows(timeline: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Pair every kept ``available`` row with the next kept row of its device (W3).
+    """Pair every kept ``available`` row with the next kept row of its device.
 
     The next row gives ``end_time``, ``end_event_type`` and ``end_reason``; all three are
     null for the last row (an open window). The timeline must alternate, as produced by

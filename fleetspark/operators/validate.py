@@ -1,4 +1,4 @@
-"""Validation of feed records and pages, and constraint checks of stored tables (V1-V6).
+"""Validation of feed records and pages, and constraint checks of stored tables.
 
 Rules come from the table definitions: required fields, JSON types, UUID form and the
 enumerations. Each record gets a sorted list of rule codes:
@@ -85,7 +85,7 @@ def allowed_properties(feed: str) -> list[str]:
 
 
 def record_errors(records: DataFrame) -> DataFrame:
-    """Adds ``errors``: sorted distinct rule codes of each raw ``record`` (V1).
+    """Adds ``errors``: sorted distinct rule codes of each raw ``record``.
 
     ``records`` needs ``feed`` and ``record``; a record that is not a JSON object gets
     ``type:record``.
@@ -112,7 +112,7 @@ def is_removed(errors: Column) -> Column:
 
 
 def strip_unexpected(records: DataFrame) -> DataFrame:
-    """Adds ``removed`` (sorted unknown top-level properties) and rewrites ``record`` without them (V2)."""
+    """Adds ``removed`` (sorted unknown top-level properties) and rewrites ``record`` without them."""
     by_feed = None
     removed = None
     for feed in ("status_changes", "trips", "vehicles"):
@@ -131,7 +131,7 @@ def strip_unexpected(records: DataFrame) -> DataFrame:
 
 
 def feed_records(pages: DataFrame, expected_version: str = FEED_VERSION) -> DataFrame:
-    """Every record of every parsed page with page verdict, errors and outcome (V3).
+    """Every record of every parsed page with page verdict, errors and outcome.
 
     ``outcome``: 'page_failed' when its page failed, else 'removed' or 'kept'.
     """
@@ -155,7 +155,7 @@ def _version_key(v: Column) -> Column:
 
 
 def check_versions(pages: DataFrame, expected: str = FEED_VERSION) -> DataFrame:
-    """Per (provider_id, feed): sorted distinct versions and whether they mix or differ (V4).
+    """Per (provider_id, feed): sorted distinct versions and whether they mix or differ.
 
     Versions compare as integer lists (0.10.0 after 0.9.0); a body without one counts as ''.
     """
@@ -175,7 +175,7 @@ def check_versions(pages: DataFrame, expected: str = FEED_VERSION) -> DataFrame:
 
 
 def validation_report(pages: DataFrame, expected_version: str = FEED_VERSION) -> DataFrame:
-    """Per (provider_id, feed): records seen, passed and removed, failed pages, verdict (V5).
+    """Per (provider_id, feed): records seen, passed and removed, failed pages, verdict.
 
     ``seen`` counts records of every page, failed ones included; ``passed`` and ``removed`` only
     surviving pages. An empty page counts as failed. ``tolerated`` counts records kept despite a
@@ -221,7 +221,7 @@ CONSTRAINT_NOT_NULL = [
 
 
 def check_constraints(status_changes: DataFrame) -> DataFrame:
-    """Rows of stored status changes breaking NOT NULL, enum, UUID or key rules (V6).
+    """Rows of stored status changes breaking NOT NULL, enum, UUID or key rules.
 
     One row per violating (sequence_id, rule). The key rule flags every row whose
     (provider_id, lower-cased device_id, event_type, event_type_reason, event_time) occurs more

@@ -1,4 +1,4 @@
-"""Combined availability windows (U1) and report ordering (O1)."""
+"""Combined availability windows and report ordering."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def _as_point(col: Column, dtype: T.DataType) -> Column:
 
 
 def availability_windows(idle: DataFrame, trips: DataFrame, tz: str = CITY_TZ) -> DataFrame:
-    """Distinct union of idle and trip windows, with wall-clock start and end (U1).
+    """Distinct union of idle and trip windows, with wall-clock start and end.
 
     Only identical rows (on the ten window columns and the start location) merge; overlapping
     windows of one device all stay. The distinct is an aggregate that combines map-side, so

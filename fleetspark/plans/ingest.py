@@ -100,7 +100,7 @@ def check_status_change_constraints(spark: SparkSession, folder: str) -> DataFra
 
 
 def split_pages(feed_pages: DataFrame, expected_version: str = FEED_VERSION) -> DataFrame:
-    """Original, valid and rejected records of each parsable page as JSON pages (S8).
+    """Original, valid and rejected records of each parsable page as JSON pages.
 
     Records keep their order within a page; a failed page has only its original page.
     """

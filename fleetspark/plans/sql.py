@@ -1,4 +1,4 @@
-"""SQL surface: zone tests and GeoJSON/time helpers as SQL functions, tables as views (X2, S13).
+"""SQL surface: zone tests and GeoJSON/time helpers as SQL functions, tables as views.
 
 The functions are SQL-bodied temporary functions, so they run inside the JVM like any
 built-in expression.

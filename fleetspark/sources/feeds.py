@@ -1,4 +1,4 @@
-"""Operator feed requests and a parallel paged-feed source (S2, S3, S4, J3).
+"""Operator feed requests and a parallel paged-feed source.
 
 Requests are built per registered operator, feed and time range according to the operator's
 API version. Fetching is a distributed loop: the request table is joined to a transport that
@@ -31,7 +31,7 @@ def version_at_least(v: Column, minimum: str) -> Column:
 
 
 def backfill_windows(start: dt.datetime | str, end: dt.datetime | str, duration_seconds: int) -> tuple[int, int, int]:
-    """(first range end, step, count) of half-overlapping ranges, newest first (S4).
+    """(first range end, step, count) of half-overlapping ranges, newest first.
 
     Range ends start at ``end + duration / 2`` and step back by ``duration / 2`` while they are
     at or after ``start``; each range is ``[range_end - duration, range_end]``.
@@ -66,7 +66,7 @@ def feed_requests(
     device_id: str | None = None,
     vehicle_id: str | None = None,
 ) -> DataFrame:
-    """Request parameters per operator, feed and range, by API version (S3).
+    """Request parameters per operator, feed and range, by API version.
 
     Before 0.4.0: backfill ranges; status changes take ``start_time``/``end_time``, trips
     ``min_end_time``/``max_end_time`` (plus ``device_id``/``vehicle_id`` when given); events and
@@ -159,7 +159,7 @@ def table_transport(pages: DataFrame) -> Transport:
 
 
 def read_feeds(requests: DataFrame, transport: Transport, max_rounds: int = 100) -> DataFrame:
-    """Fetch every request's pages and follow ``next`` links until none is left (S2).
+    """Fetch every request's pages and follow ``next`` links until none is left.
 
     Each round is one distributed join of the open URLs with the transport; pages already
     seen are not followed twice. Returns feed-page rows plus ``request_id``.
@@ -192,7 +192,7 @@ def read_feeds(requests: DataFrame, transport: Transport, max_rounds: int = 100)
 
 
 def resolve_providers(df: DataFrame, registry: DataFrame) -> DataFrame:
-    """Attach registry name and version by provider id (lower-case compare) (J3).
+    """Attach registry name and version by provider id (lower-case compare).
 
     The registry is broadcast when its size is within bounds, else joined by shuffle.
     """

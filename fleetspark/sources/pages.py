@@ -1,4 +1,4 @@
-"""Feed pages: JSON payloads ``{"version", "data": {<feed>: [records]}, "links"}`` (S1, S5-S8).
+"""Feed pages: JSON payloads ``{"version", "data": {<feed>: [records]}, "links"}``.
 
 Pages arrive as rows (``page_id, provider_id, feed, url, fetched_at, body``) or as JSON files.
 Records stay raw JSON text until they are validated; typed parsing uses explicit schemas and
@@ -77,7 +77,7 @@ FEED_TABLES = {"status_changes": STATUS_CHANGES, "events": STATUS_CHANGES, "trip
 
 
 def read_payloads(spark: SparkSession, paths: str | list[str], feed: str, provider_id: str | None = None) -> DataFrame:
-    """Pages from JSON files (one payload per file), as feed-page rows (S1)."""
+    """Pages from JSON files (one payload per file), as feed-page rows."""
     raw = spark.read.option("wholetext", True).text(paths).select(
         F.col("value").alias("body"), F.col("_metadata.file_path").alias("url"), F.col("_metadata.file_modification_time").alias("fetched_at")
     )
@@ -153,7 +153,7 @@ def present(v: Column, field: str) -> Column:
 
 
 def typed_records(records: DataFrame, feed: str, threshold: int = EPOCH_MILLIS_THRESHOLD) -> DataFrame:
-    """Typed fields of raw records by name; missing or mistyped values are null (S5-S7).
+    """Typed fields of raw records by name; missing or mistyped values are null.
 
     Epoch times become instants (milliseconds at or above ``threshold``); objects such as
     locations and routes stay JSON text; text is copied as is.
@@ -189,19 +189,19 @@ def typed_records(records: DataFrame, feed: str, threshold: int = EPOCH_MILLIS_T
 
 
 def parse_status_changes(pages: DataFrame) -> DataFrame:
-    """Status-change pages (and the events feed) to typed rows, one per record (S5)."""
+    """Status-change pages (and the events feed) to typed rows, one per record."""
     recs = page_records(parse_pages(pages.filter(F.col("feed").isin("status_changes", "events"))))
     return typed_records(recs, "status_changes")
 
 
 def parse_trips(pages: DataFrame) -> DataFrame:
-    """Trip pages to typed rows; a missing or null currency becomes 'USD' (S6)."""
+    """Trip pages to typed rows; a missing or null currency becomes 'USD'."""
     recs = page_records(parse_pages(pages.filter(F.col("feed") == "trips")))
     return typed_records(recs, "trips").withColumn("currency", F.coalesce("currency", F.lit("USD")))
 
 
 def parse_vehicles(pages: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> DataFrame:
-    """Vehicle pages to typed snapshots; ``last_updated`` and ``ttl`` come from the page (S7)."""
+    """Vehicle pages to typed snapshots; ``last_updated`` and ``ttl`` come from the page."""
     recs = page_records(parse_pages(pages.filter(F.col("feed") == "vehicles")))
     out = typed_records(recs, "vehicles", threshold)
     return out.withColumn("last_updated", epoch_timestamp("page_last_updated", threshold)).withColumn(

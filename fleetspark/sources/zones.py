@@ -1,4 +1,4 @@
-"""Zone tables: named GeoJSON polygons, summarised and exploded to edges in Spark (S9)."""
+"""Zone tables: named GeoJSON polygons, summarised and exploded to edges in Spark."""
 
 from __future__ import annotations
 

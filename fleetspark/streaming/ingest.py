@@ -1,4 +1,4 @@
-"""Feed pages read as a stream and upserted batch by batch (T1, T2).
+"""Feed pages read as a stream and upserted batch by batch.
 
 Every micro-batch reads the newest stored snapshot, merges the batch into it and writes the
 result as the snapshot numbered after the batch, so a batch replayed after a restart rewrites
@@ -36,7 +36,7 @@ def stream_ingest_status_changes(
     checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Ingest status-change pages arriving as Parquet files under ``pages_path`` (T1).
+    """Ingest status-change pages arriving as Parquet files under ``pages_path``.
 
     ``stored`` seeds snapshot 0 when the table folder is empty. Runs until the available
     files are processed (``availableNow``) and can be started again with the same checkpoint.
@@ -82,7 +82,7 @@ def stream_route_summaries(
     district: Zone,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Keep a route summary per trip as trip rows arrive; later deliveries replace it (T2).
+    """Keep a route summary per trip as trip rows arrive; later deliveries replace it.
 
     A summary is replaced only by one from a row with a larger ``sequence_id``, so the final
     table equals the summary of each trip's latest row whatever the arrival order.
