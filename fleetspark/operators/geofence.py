@@ -17,6 +17,11 @@ def point_columns(location: Column | str) -> tuple[Column, Column]:
     return F.try_element_at(pt, F.lit(1)), F.try_element_at(pt, F.lit(2))
 
 
+def in_zone_flag(location: Column, zone: Zone) -> Column:
+    """True when the Feature point of ``location`` is strictly inside ``zone``; false when unreadable."""
+    return F.coalesce(zone.contains_point(feature_point(location)), F.lit(False))
+
+
 def within_zone(df: DataFrame, zone: Zone, location: str = "event_location") -> DataFrame:
     """Rows whose Feature point lies strictly inside ``zone``; unreadable points are dropped.
 

@@ -6,6 +6,10 @@ split each group into time buckets: the window runs per (group, bucket), and a s
 per (group, bucket) carries what crosses a bucket border (row counts before the bucket, the
 first row of the next bucket). The summary has at most one row per bucket a group touches,
 so its own window per group stays small even for the busiest group.
+
+Buckets cost two extra exchanges, so :func:`bucket_width` measures the busiest group first:
+when it fits in one task a plain window is used, otherwise the bucket width is chosen so
+that the busiest group's buckets hold about ``rows_per_task`` rows each.
 """
 
 from __future__ import annotations
@@ -16,6 +20,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
+# Rows of one group that one task orders comfortably (a sort that may spill, not a hash map).
+DEFAULT_ROWS_PER_TASK = 4_000_000
+# Narrowest bucket chosen automatically.
+MIN_BUCKET_SECONDS = 60
+
+
+def bucket_width(
+    df: DataFrame, group: Sequence[str], ts: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> int | None:
+    """Bucket width in seconds for ordering ``df`` per ``group`` by ``ts``; None: no buckets.
+
+    One aggregate per group (combined map-side) finds the busiest group's row count and time
+    span; only that one summary row reaches the driver. Rows are assumed to spread evenly
+    over the span, so the width gives about ``rows_per_task`` rows per bucket.
+    """
+    per_group = df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.unix_micros(F.min(F.col(ts).cast("timestamp"))).alias("lo"),
+        F.unix_micros(F.max(F.col(ts).cast("timestamp"))).alias("hi"),
+    )
+    top = per_group.agg(F.max_by(F.struct("n", "lo", "hi"), "n").alias("top")).first()["top"]
+    if top is None or top["n"] <= rows_per_task:
+        return None
+    span_seconds = max(1, (top["hi"] - top["lo"]) // 1_000_000)
+    return max(MIN_BUCKET_SECONDS, int(span_seconds * rows_per_task // top["n"]))
 
 
 def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -37,8 +66,17 @@ def number_and_lead(
 
     ``number``: name of a 1-based row number per group (ties numbered in any order).
     ``lead_cols``: columns of the next row, as struct column ``lead_name``; null for the last.
-    ``bucket``: a column of ``df`` that is non-decreasing along ``order`` within a group.
+    ``bucket``: a column of ``df`` that is non-decreasing along ``order`` within a group, or
+    None for one plain window per group (when no group is too large for one task).
     """
+    if bucket is None:
+        w = Window.partitionBy(*group).orderBy(*order)
+        out = df
+        if number:
+            out = out.withColumn(number, F.row_number().over(w).cast("long"))
+        if lead_cols:
+            out = out.withColumn(lead_name, F.lead(F.struct(*[F.col(c) for c in lead_cols])).over(w))
+        return out
     keys = [*group, bucket]
     w = Window.partitionBy(*keys).orderBy(*order)
     out = df

@@ -9,11 +9,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetspark.functions.zones import Zone, load_zones
 from fleetspark.operators import geofence, routes, timeline, windows
 from fleetspark.schemas import CITY_TZ
-from fleetspark.session import materialize
+from fleetspark.session import materialize, spread
 from fleetspark.sources.tables import read_table
 
 CITY = "city"
@@ -66,8 +67,17 @@ class FleetTables:
 
     @cached_property
     def _timeline_input(self) -> DataFrame:
+        """In-city events with the columns the timeline needs, computed once and checkpointed.
+
+        The zone test is a projected flag, filtered only after the checkpoint: a filter would
+        be pushed below the spreading exchange into a possibly single-task scan, while a
+        projection runs after it on every core.
+        """
         cols = [*timeline.DEVICE, "provider_name", "event_location", "sequence_id", "event_time", "event_type", "event_type_reason"]
-        return materialize(self.in_city.select(*cols))
+        flagged = spread(self.status_changes.select(*cols)).withColumn(
+            "_in_city", geofence.in_zone_flag(F.col("event_location"), self.city)
+        )
+        return materialize(flagged).filter(F.col("_in_city")).drop("_in_city")
 
     @cached_property
     def city_events(self) -> DataFrame:

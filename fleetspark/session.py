@@ -51,3 +51,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A Parquet file with one row group is read by one task however many cores there are; the
+    JSON parsing and zone tests after it are CPU-bound. A wide input is returned unchanged,
+    so large tables get no extra exchange. Filters are pushed below this exchange, so put
+    CPU-heavy tests in a projection and filter after a checkpoint.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -47,7 +47,7 @@ def test_timeline_keeps_last_of_each_run(spark):
         (DEV, 50, "available", "service_start", 1, 1),
     ])
     inside = geofence.in_city(ev, square())
-    for bucket in (15, 3600):
+    for bucket in (15, 3600, None, timeline.AUTO):
         tl = timeline.device_timeline(inside, bucket_seconds=bucket)
         rows = sorted((r.event_time, r.row_num) for r in tl.collect())
         assert rows == [(at(20), 1), (at(40), 2), (at(50), 3)]
@@ -200,3 +200,25 @@ def test_upgrade_takes_first_trip(spark):
     legacy = spark.createDataFrame(rows, LEGACY_STATUS_CHANGES)
     out = load.upgrade_legacy(legacy, base.limit(0)).collect()
     assert sorted([r.associated_trip for r in out], key=lambda v: (v is None, v or "")) == ["a", None, None]
+
+
+def test_bucket_width_splits_only_a_group_too_large_for_one_task(spark):
+    from fleetspark.operators.ordered import bucket_width
+
+    busy = [(DEV, 10 * i, "available" if i % 3 else "reserved", "service_start", 1, 1) for i in range(100)]
+    quiet = [("44444444-4444-4444-8444-444444444444", 5 * i, "available", "service_start", 1, 1) for i in range(4)]
+    ev = status_rows(spark, busy + quiet)
+    assert bucket_width(ev, timeline.DEVICE, "event_time") is None
+    # The busy device spans 990 seconds; 25 rows per task give a quarter of that, but never under a minute.
+    assert bucket_width(ev, timeline.DEVICE, "event_time", rows_per_task=25) == 247
+    assert bucket_width(ev, timeline.DEVICE, "event_time", rows_per_task=2) == 60
+
+
+def test_bucketed_and_plain_timelines_agree(spark):
+    events = [(DEV, 7 * i + (i % 5), ("available", "reserved", "available", "available", "removed")[i % 5], "service_start", 1, 1) for i in range(60)]
+    inside = geofence.in_city(status_rows(spark, events), square())
+    plain = timeline.idle_windows(timeline.device_timeline(inside, bucket_seconds=None), bucket_seconds=None)
+    split = timeline.idle_windows(timeline.device_timeline(inside, bucket_seconds=20), bucket_seconds=20)
+    assert sorted(plain.collect()) == sorted(split.collect())
+    seq = timeline.sequence_events(inside, bucket_seconds=20)
+    assert sorted(r.row_num for r in seq.collect()) == list(range(1, 61))
