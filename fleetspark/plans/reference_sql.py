@@ -251,6 +251,155 @@ QUALIFY row_number() OVER (PARTITION BY provider_id, lower(device_id), event_typ
                            ORDER BY sequence_id DESC, battery_pct DESC NULLS LAST) = 1
 """
 
+
+# Overlap rule for a window [s_us, e_us] (open when e_us is null) and a range [S, E] in
+# microseconds, with cutoff c in days: closed windows meet the range and, for c > 0, last no
+# more than c whole days; open windows start before E, or for c > 0 within [S - c days, E].
+def _passes(s: str, e: str, lo: str, hi: str, c: int) -> str:
+    meets = f"(({s} <= {lo} AND {e} > {lo}) OR ({s} < {hi} AND {e} >= {hi}) OR ({s} >= {lo} AND {e} <= {hi}))"
+    if c > 0:
+        closed = f"({meets} AND ({e} - {s}) // 86400000000 <= {c})"
+        opened = f"({s} >= {lo} - {c} * 86400000000 AND {s} <= {hi})"
+    else:
+        closed, opened = meets, f"({s} < {hi})"
+    return f"(({e} IS NOT NULL AND {closed}) OR ({e} IS NULL AND {opened}))"
+
+
+def _us(ts: str) -> str:
+    return f"epoch_us(TIMESTAMPTZ '{ts}+00')"
+
+
+# Whole-second length of [s, e] clipped to [lo, hi]; an open end is taken as hi. DuckDB's
+# greatest and least skip nulls, so callers must not pass a missing window.
+def _clipped(s: str, e: str, lo: str, hi: str) -> str:
+    return f"greatest(least(coalesce({e} // 1000000 * 1000000, {hi}), {hi}) - greatest({s} // 1000000 * 1000000, {lo}), 0)"
+
+
+_MAR1, _MAR2 = _us("2025-03-01 00:00:00"), _us("2025-03-02 00:00:00")
+
+OVERLAPPING_WINDOWS_SQL = _WINDOWS + f"""
+SELECT device_id, make_timestamp(s_us) AS start_time, make_timestamp(e_us) AS end_time, start_reason
+FROM windows WHERE {_passes("s_us", "e_us", _MAR1, _MAR2, -1)}
+"""
+
+OVERLAPPING_WINDOWS_CUTOFF_SQL = _WINDOWS + f"""
+SELECT device_id, make_timestamp(s_us) AS start_time, make_timestamp(e_us) AS end_time
+FROM windows WHERE {_passes("s_us", "e_us", _MAR1, _MAR2, 2)}
+"""
+
+QUERY_AVAILABILITY_SQL = _WINDOWS + f"""
+SELECT device_id, make_timestamp(s_us) AS start_time, make_timestamp(e_us) AS end_time, end_event_type
+FROM windows
+WHERE {_passes("s_us", "e_us", _us("2025-03-10 00:00:00"), _us("2025-03-11 00:00:00"), 2)}
+  AND lower(provider_name) = 'kestrel ride' AND vehicle_type IN ('scooter')
+  AND start_event_type IN ('available') AND end_event_type IN ('reserved', 'removed')
+"""
+
+FILTER_FLEET_SQL = _WINDOWS + """
+SELECT provider_name, vehicle_type, device_id, make_timestamp(s_us) AS start_time, make_timestamp(e_us) AS end_time
+FROM windows WHERE lower(provider_name) = 'brisa move' AND vehicle_type IN ('scooter', 'bicycle')
+"""
+
+_PERIOD = (_us("2025-02-01 00:00:00"), _us("2025-04-01 00:00:00"))
+
+# Every window against every 24-hour day of the period, clipped to the day.
+WINDOWS_BY_DAY_SQL = _WINDOWS + f""",
+days AS (
+    SELECT {_PERIOD[0]} + d * 86400000000 AS d_s, {_PERIOD[0]} + (d + 1) * 86400000000 AS d_e FROM range(0, 59) AS r(d)
+)
+SELECT w.provider_name, w.vehicle_type, w.device_id, make_timestamp(d.d_s) AS day_start,
+       make_timestamp(greatest(w.s_us // 1000000 * 1000000, d.d_s)) AS clip_start,
+       make_timestamp(least(coalesce(w.e_us // 1000000 * 1000000, d.d_e), d.d_e)) AS clip_end,
+       {_clipped("w.s_us", "w.e_us", "d.d_s", "d.d_e")} // 1000000 AS seconds
+FROM windows w JOIN days d ON {_passes("w.s_us", "w.e_us", "d.d_s", "d.d_e", -1)}
+"""
+
+AVERAGE_AVAILABILITY_SQL = _WINDOWS + f"""
+SELECT provider_name, vehicle_type,
+       sum({_clipped("s_us", "e_us", _PERIOD[0], _PERIOD[1])}) / ({_PERIOD[1]} - {_PERIOD[0]})::DOUBLE AS avg_availability
+FROM windows WHERE {_passes("s_us", "e_us", _PERIOD[0], _PERIOD[1], -1)}
+GROUP BY ALL
+"""
+
+COUNT_WHERE_AVAILABILITY_SQL = _WINDOWS + f"""
+SELECT provider_name, vehicle_type,
+       sum(CASE WHEN start_reason IN ('rebalance_drop_off', 'service_start')
+                THEN {_clipped("s_us", "e_us", _PERIOD[0], _PERIOD[1])} ELSE 0 END)
+           / ({_PERIOD[1]} - {_PERIOD[0]})::DOUBLE AS avg_availability
+FROM windows WHERE {_passes("s_us", "e_us", _PERIOD[0], _PERIOD[1], -1)}
+GROUP BY ALL
+"""
+
+# One operator and type, every day of the period for each cutoff, empty days giving 0.
+CUTOFF_SWEEP_SQL = _WINDOWS + f""",
+days AS (
+    SELECT {_PERIOD[0]} + d * 86400000000 AS d_s, {_PERIOD[0]} + (d + 1) * 86400000000 AS d_e FROM range(0, 59) AS r(d)
+),
+fleet AS (SELECT * FROM windows WHERE lower(provider_name) = 'kestrel ride' AND vehicle_type = 'scooter'),
+sweep AS (
+""" + "\n    UNION ALL\n".join(
+    f"""    SELECT {c} AS cutoff, d.d_s, d.d_e,
+           coalesce(sum(CASE WHEN w.s_us IS NOT NULL THEN {_clipped("w.s_us", "w.e_us", "d.d_s", "d.d_e")} END), 0) AS us
+    FROM days d LEFT JOIN fleet w ON {_passes("w.s_us", "w.e_us", "d.d_s", "d.d_e", c)}
+    GROUP BY ALL"""
+    for c in (-1, 2, 3, 5, 7, 10, 14, 21, 30, 60, 90)
+) + """
+)
+SELECT cutoff, make_timestamp(d_s) AS start_time, make_timestamp(d_e) AS end_time, us / 86400000000.0 AS avg_availability
+FROM sweep
+"""
+
+QUERY_TRIPS_SQL = f"""
+WITH latest AS (
+    SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY provider_id, trip_id ORDER BY sequence_id DESC) = 1
+)
+SELECT provider_id, trip_id, provider_name, vehicle_type, start_time, end_time
+FROM latest
+WHERE lower(provider_name) = 'kestrel ride' AND vehicle_type IN ('scooter')
+  AND {_passes("epoch_us(start_time)", "epoch_us(end_time)", _MAR1, _us("2025-03-08 00:00:00"), 2)}
+"""
+
+CITY_STATUS_CHANGES_SQL = _CITY_EVENTS + """
+SELECT sequence_id, provider_name, vehicle_type, device_id, lon, lat, event_time_local,
+       timezone('America/Los_Angeles', publication_time) AS publication_time_local,
+       event_type = 'available' AND event_type_reason IS DISTINCT FROM 'user_drop_off' AS is_deployment,
+       event_type_reason IS NOT DISTINCT FROM 'user_drop_off' AS is_user_drop_off, downtown
+FROM city_events
+"""
+
+DEPLOYMENTS_SQL = _CITY_EVENTS + """
+SELECT sequence_id, provider_name, device_id, event_time_local, downtown
+FROM city_events WHERE event_type = 'available' AND event_type_reason IS DISTINCT FROM 'user_drop_off'
+"""
+
+TRIP_WINDOWS_SQL = _ROUTES + """
+SELECT provider_id, provider_name, device_id, vehicle_type, make_timestamp(epoch_us(start_time)) AS start_time,
+       make_timestamp(epoch_us(end_time)) AS end_time, start_event_type, start_reason, end_event_type, end_reason
+FROM trip_w
+"""
+
+UPGRADE_LEGACY_STATUS_CHANGES_SQL = """
+SELECT provider_id, device_id, event_type, event_type_reason, event_time,
+       CASE WHEN len(associated_trips) >= 1 THEN associated_trips[1] END AS associated_trip,
+       NULL::TIMESTAMPTZ AS publication_time, NULL::VARCHAR AS associated_ticket, sequence_id
+FROM legacy_status_changes
+UNION ALL
+SELECT provider_id, device_id, event_type, event_type_reason, event_time, associated_trip, publication_time,
+       associated_ticket, sequence_id
+FROM status_changes
+"""
+
+READ_ZONES_SQL = """
+WITH rings AS (
+    SELECT zone_id, zone_name, unnest(CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])) AS ring FROM zones
+)
+SELECT zone_name, count(DISTINCT zone_id)::INTEGER AS polygons,
+       sum(len(ring) - CASE WHEN len(ring) >= 2 AND ring[1] = ring[len(ring)] THEN 1 ELSE 0 END)::INTEGER AS vertices,
+       min(list_min(list_transform(ring, lambda p: p[1]))) AS min_lon, min(list_min(list_transform(ring, lambda p: p[2]))) AS min_lat,
+       max(list_max(list_transform(ring, lambda p: p[1]))) AS max_lon, max(list_max(list_transform(ring, lambda p: p[2]))) AS max_lat
+FROM rings GROUP BY zone_name
+"""
+
 REFERENCE_SQL = {
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -263,4 +412,18 @@ REFERENCE_SQL = {
     "deployments_daily": DEPLOYMENTS_DAILY_SQL,
     "deployment_report": DEPLOYMENT_REPORT_SQL,
     "dedupe_status_changes": DEDUPE_STATUS_CHANGES_SQL,
+    "overlapping_windows": OVERLAPPING_WINDOWS_SQL,
+    "overlapping_windows_cutoff": OVERLAPPING_WINDOWS_CUTOFF_SQL,
+    "query_availability": QUERY_AVAILABILITY_SQL,
+    "filter_fleet": FILTER_FLEET_SQL,
+    "windows_by_day": WINDOWS_BY_DAY_SQL,
+    "average_availability": AVERAGE_AVAILABILITY_SQL,
+    "count_where_availability": COUNT_WHERE_AVAILABILITY_SQL,
+    "cutoff_sweep": CUTOFF_SWEEP_SQL,
+    "query_trips": QUERY_TRIPS_SQL,
+    "city_status_changes": CITY_STATUS_CHANGES_SQL,
+    "deployments": DEPLOYMENTS_SQL,
+    "trip_windows": TRIP_WINDOWS_SQL,
+    "upgrade_legacy_status_changes": UPGRADE_LEGACY_STATUS_CHANGES_SQL,
+    "read_zones": READ_ZONES_SQL,
 }
