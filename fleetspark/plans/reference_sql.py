@@ -400,6 +400,121 @@ SELECT zone_name, count(DISTINCT zone_id)::INTEGER AS polygons,
 FROM rings GROUP BY zone_name
 """
 
+
+# Epoch integer (JSON integer only) to microseconds: milliseconds from 1e11 up, else seconds.
+def _epoch_us(doc: str, path: str) -> str:
+    raw = f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract({doc}, '{path}') AS BIGINT) END"
+    return f"CASE WHEN ({raw}) >= 100000000000 THEN ({raw}) * 1000 ELSE ({raw}) * 1000000 END"
+
+
+FEATURE_POINTS_SQL = "WITH " + _STATUS_POINTS.strip() + f"""
+SELECT sequence_id, lon, lat, make_timestamp({_epoch_us("event_location", "$.properties.timestamp")}) AS feature_time
+FROM sc_points
+"""
+
+EPOCH_TIMESTAMPS_SQL = f"""
+WITH routes AS (SELECT sequence_id, CAST(json_extract(route, '$.features') AS JSON[]) AS fs FROM trips),
+feats AS (SELECT r.sequence_id, i - 1 AS position, r.fs[i] AS f FROM routes r, range(1, len(r.fs) + 1) AS u(i))
+SELECT sequence_id, position::INTEGER AS position,
+       CASE WHEN json_type(f, '$.properties.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(f, '$.properties.timestamp') AS BIGINT) END AS raw,
+       make_timestamp({_epoch_us("f", "$.properties.timestamp")}) AS ts
+FROM feats
+"""
+
+LOCAL_EVENT_TIMES_SQL = """
+SELECT sequence_id, event_time, timezone('America/Los_Angeles', event_time) AS local,
+       timezone('America/Los_Angeles', timezone('America/Los_Angeles', event_time)) AS back
+FROM status_changes
+"""
+
+TIME_RANGE_COMPLETION_SQL = """
+SELECT sequence_id, least(start_time, start_time + to_seconds(trip_duration)) AS range_start,
+       greatest(start_time, start_time + to_seconds(trip_duration)) AS range_end, abs(trip_duration)::BIGINT AS seconds
+FROM trips
+"""
+
+RESOLVE_PROVIDERS_SQL = """
+SELECT s.sequence_id, s.provider_id, s.provider_name, p.provider_name AS registry_name, p.api_version,
+       lower(trim(s.provider_name)) <> lower(trim(p.provider_name)) AS name_differs
+FROM status_changes s LEFT JOIN providers p ON lower(p.provider_id) = lower(s.provider_id)
+"""
+
+# Step function of concurrent windows over one day per pair: breakpoints at every clipped
+# start and end and at the range ends, running count, next breakpoint as the slice end.
+_PARTITION = _WINDOWS + f""",
+meets AS (SELECT * FROM windows WHERE {_passes("s_us", "e_us", _MAR1, _MAR2, -1)}),
+clipped AS (
+    SELECT provider_name, vehicle_type, greatest(s_us // 1000000 * 1000000, {_MAR1}) AS a,
+           least(coalesce(e_us // 1000000 * 1000000, {_MAR2}), {_MAR2}) AS b
+    FROM meets
+),
+points AS (
+    SELECT provider_name, vehicle_type, a AS t, 1 AS k FROM clipped WHERE b > a
+    UNION ALL SELECT provider_name, vehicle_type, b AS t, -1 AS k FROM clipped WHERE b > a
+    UNION ALL SELECT DISTINCT provider_name, vehicle_type, {_MAR1} AS t, 0 AS k FROM meets
+    UNION ALL SELECT DISTINCT provider_name, vehicle_type, {_MAR2} AS t, 0 AS k FROM meets
+),
+breaks AS (SELECT provider_name, vehicle_type, t, sum(k) AS delta FROM points GROUP BY ALL),
+slices AS (
+    SELECT provider_name, vehicle_type, t, delta,
+           sum(delta) OVER (PARTITION BY provider_name, vehicle_type ORDER BY t ROWS UNBOUNDED PRECEDING) AS cnt,
+           lead(t) OVER (PARTITION BY provider_name, vehicle_type ORDER BY t) AS t_next
+    FROM breaks
+)"""
+
+CONCURRENCY_PARTITION_SQL = _PARTITION + """
+SELECT provider_name, vehicle_type, make_timestamp(t) AS start, make_timestamp(t_next) AS "end",
+       delta::INTEGER AS delta, cnt::INTEGER AS count
+FROM slices WHERE t_next IS NOT NULL
+"""
+
+PARTITION_STATS_SQL = _PARTITION + """
+SELECT provider_name, vehicle_type, max((t_next - t) // 1000000)::BIGINT AS norm, count(*)::BIGINT AS dimension,
+       sum(cnt * ((t_next - t) // 1000000)) / 86400.0 AS average
+FROM slices WHERE t_next IS NOT NULL GROUP BY ALL
+"""
+
+
+# Daily averages of every pair for one cutoff, every day of the period, empty days giving 0.
+def _daily_rows(c: int) -> str:
+    return f"""
+    SELECT p.provider_name, p.vehicle_type, d.d_s, d.d_e, {c} AS cutoff,
+           coalesce(sum(CASE WHEN w.s_us IS NOT NULL THEN {_clipped("w.s_us", "w.e_us", "d.d_s", "d.d_e")} END), 0) / 86400000000.0 AS avg
+    FROM (SELECT DISTINCT provider_name, vehicle_type FROM windows) p CROSS JOIN days d
+    LEFT JOIN windows w ON w.provider_name = p.provider_name AND w.vehicle_type = p.vehicle_type
+                       AND {_passes("w.s_us", "w.e_us", "d.d_s", "d.d_e", c)}
+    GROUP BY ALL"""
+
+
+def _merged_results(cutoffs: tuple[int, ...]) -> str:
+    return _WINDOWS + f""",
+days AS (
+    SELECT {_PERIOD[0]} + d * 86400000000 AS d_s, {_PERIOD[0]} + (d + 1) * 86400000000 AS d_e FROM range(0, 59) AS r(d)
+),
+new AS (""" + "\n    UNION ALL".join(_daily_rows(c) for c in cutoffs) + """
+),
+fresh AS (
+    SELECT provider_name, vehicle_type, make_timestamp(d_s) AS start_time, make_timestamp(d_e) AS end_time,
+           avg AS avg_availability, cutoff::INTEGER AS cutoff
+    FROM new
+),
+stored AS (
+    SELECT DISTINCT provider_name, vehicle_type, make_timestamp(epoch_us(start_time)) AS start_time,
+           make_timestamp(epoch_us(end_time)) AS end_time, avg_availability, cutoff
+    FROM availability_history
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT * FROM stored s WHERE NOT EXISTS (
+    SELECT 1 FROM fresh f WHERE f.provider_name = s.provider_name AND f.vehicle_type = s.vehicle_type
+      AND f.start_time = s.start_time AND f.end_time = s.end_time AND f.cutoff = s.cutoff
+)
+"""
+
+
+SAVE_AVAILABILITY_COUNTS_SQL = _merged_results((-1, 2))
+DAILY_AVAILABILITY_REPORT_SQL = _merged_results((-1,))
+
 REFERENCE_SQL = {
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -426,4 +541,13 @@ REFERENCE_SQL = {
     "trip_windows": TRIP_WINDOWS_SQL,
     "upgrade_legacy_status_changes": UPGRADE_LEGACY_STATUS_CHANGES_SQL,
     "read_zones": READ_ZONES_SQL,
+    "feature_points": FEATURE_POINTS_SQL,
+    "epoch_timestamps": EPOCH_TIMESTAMPS_SQL,
+    "local_event_times": LOCAL_EVENT_TIMES_SQL,
+    "time_range_completion": TIME_RANGE_COMPLETION_SQL,
+    "resolve_providers": RESOLVE_PROVIDERS_SQL,
+    "concurrency_partition": CONCURRENCY_PARTITION_SQL,
+    "partition_stats": PARTITION_STATS_SQL,
+    "save_availability_counts": SAVE_AVAILABILITY_COUNTS_SQL,
+    "daily_availability_report": DAILY_AVAILABILITY_REPORT_SQL,
 }
