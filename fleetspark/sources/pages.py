@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.functions.geojson import epoch_timestamp
+from fleetspark.session import spread
 from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, FEED_PAGES, STATUS_CHANGES, TRIPS, VEHICLES
 
 PAGE_SCHEMA = T.StructType(
@@ -99,6 +100,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     when its body does not parse, its data lacks its feed's key, or the version is unexpected
     (checked by :func:`with_page_verdict`).
     """
+    # Each page expands into many records whose checks are CPU-bound; spread a narrow page
+    # table first (record-level filters stay above the record explode, so they run spread too).
+    pages = spread(pages)
     v = F.expr("try_parse_json(body)")
     parsed = pages.withColumn("_v", v).withColumn(
         "parsed", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
