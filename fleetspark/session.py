@@ -58,8 +58,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A Parquet file with one row group is read by one task however many cores there are; the
     JSON parsing and zone tests after it are CPU-bound. A wide input is returned unchanged,
-    so large tables get no extra exchange. Filters are pushed below this exchange, so put
-    CPU-heavy tests in a projection and filter after a checkpoint.
+    so large tables get no extra exchange; a streaming frame is returned unchanged too.
+    Filters are pushed below this exchange, so put CPU-heavy tests in a projection and filter
+    after a checkpoint, or behind a generator such as an explode.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
