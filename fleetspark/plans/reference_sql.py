@@ -515,6 +515,43 @@ SELECT * FROM stored s WHERE NOT EXISTS (
 SAVE_AVAILABILITY_COUNTS_SQL = _merged_results((-1, 2))
 DAILY_AVAILABILITY_REPORT_SQL = _merged_results((-1,))
 
+
+# Wall-clock version: windows and days in America/Los_Angeles local time, read as plain
+# values, so a day across the spring clock change is still divided by 86400 seconds.
+DAILY_AVAILABILITY_LOCAL_SQL = _WINDOWS + """,
+local_windows AS (
+    SELECT provider_name, vehicle_type,
+           epoch_us(timezone('America/Los_Angeles', make_timestamp(s_us)::TIMESTAMPTZ)) AS s_us,
+           epoch_us(timezone('America/Los_Angeles', make_timestamp(e_us)::TIMESTAMPTZ)) AS e_us
+    FROM windows
+),
+days AS (
+    SELECT epoch_us(TIMESTAMP '2025-02-01 00:00:00') + d * 86400000000 AS d_s,
+           epoch_us(TIMESTAMP '2025-02-01 00:00:00') + (d + 1) * 86400000000 AS d_e
+    FROM range(0, 59) AS r(d)
+),
+pairs AS (SELECT DISTINCT provider_name, vehicle_type FROM windows)
+SELECT p.provider_name, p.vehicle_type, make_timestamp(d.d_s) AS start_time, make_timestamp(d.d_e) AS end_time,
+       coalesce(sum(CASE WHEN w.s_us IS NOT NULL THEN """ + _clipped("w.s_us", "w.e_us", "d.d_s", "d.d_e") + """ END), 0)
+           / 86400000000.0 AS avg_availability, -1 AS cutoff
+FROM pairs p CROSS JOIN days d
+LEFT JOIN local_windows w ON w.provider_name = p.provider_name AND w.vehicle_type = p.vehicle_type
+      AND """ + _passes("w.s_us", "w.e_us", "d.d_s", "d.d_e", -1) + """
+GROUP BY ALL
+"""
+
+# Report order: provider, vehicle type in declaration order, start, end (nulls last),
+# device and start reason; rows equal in all of these are interchangeable in the output.
+ORDER_AVAILABILITY_WINDOWS_SQL = _WINDOWS + """
+SELECT row_number() OVER (
+           ORDER BY provider_name ASC NULLS LAST,
+                    coalesce(list_position(['bicycle', 'scooter', 'moped', 'car'], vehicle_type), 5),
+                    s_us ASC NULLS LAST, e_us ASC NULLS LAST, device_id ASC NULLS LAST, start_reason ASC NULLS LAST
+       ) AS position,
+       provider_name, vehicle_type, make_timestamp(s_us) AS start_time, make_timestamp(e_us) AS end_time, device_id
+FROM windows
+"""
+
 REFERENCE_SQL = {
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -550,4 +587,6 @@ REFERENCE_SQL = {
     "partition_stats": PARTITION_STATS_SQL,
     "save_availability_counts": SAVE_AVAILABILITY_COUNTS_SQL,
     "daily_availability_report": DAILY_AVAILABILITY_REPORT_SQL,
+    "daily_availability_local": DAILY_AVAILABILITY_LOCAL_SQL,
+    "order_availability_windows": ORDER_AVAILABILITY_WINDOWS_SQL,
 }
