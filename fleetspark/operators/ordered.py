@@ -117,7 +117,13 @@ def running_sum(
     value: str,
     name: str,
 ) -> DataFrame:
-    """Cumulative sum of ``value`` per group in ``order`` (rows frame), bucketed as above."""
+    """Cumulative sum of ``value`` per group in ``order`` (rows frame), bucketed as above.
+
+    ``bucket`` None: one plain window per group.
+    """
+    if bucket is None:
+        w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(value).over(w))
     keys = [*group, bucket]
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = df.withColumn("_cum_local", F.sum(value).over(w))

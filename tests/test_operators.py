@@ -222,3 +222,13 @@ def test_bucketed_and_plain_timelines_agree(spark):
     assert sorted(plain.collect()) == sorted(split.collect())
     seq = timeline.sequence_events(inside, bucket_seconds=20)
     assert sorted(r.row_num for r in seq.collect()) == list(range(1, 61))
+
+
+def test_partition_is_the_same_bucketed_or_not(spark):
+    spans = [(-10, 20), (10, 50), (50, None), (30, 30), (5, 95), (60, 61), (61, 80)]
+    w = windows_df(spark, spans)
+    cols = ["start", "end", "delta", "count"]
+    plain = sorted(tuple(r) for r in av.concurrency_partition(w, at(0), at(100), bucket_seconds=None).select(*cols).collect())
+    for bucket in (7, 60, "auto"):
+        split = av.concurrency_partition(w, at(0), at(100), bucket_seconds=bucket).select(*cols).collect()
+        assert sorted(tuple(r) for r in split) == plain
