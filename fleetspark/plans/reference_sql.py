@@ -552,6 +552,31 @@ SELECT row_number() OVER (
 FROM windows
 """
 
+
+# Stored status changes breaking a rule of the table: NOT NULL columns, enumerations (a null
+# propulsion element counts as outside its list), lower-case UUID text, and repeated keys.
+_NOT_NULL = ["provider_id", "provider_name", "device_id", "vehicle_id", "vehicle_type", "propulsion_type", "event_type",
+             "event_type_reason", "event_time", "event_location", "sequence_id"]
+_UUID = "'^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$'"
+CHECK_STATUS_CHANGE_CONSTRAINTS_SQL = "SELECT DISTINCT sequence_id, rule FROM (\n" + "\nUNION ALL\n".join(
+    [f"SELECT sequence_id, 'null:{c}' AS rule FROM status_changes WHERE {c} IS NULL" for c in _NOT_NULL]
+    + [
+        "SELECT sequence_id, 'enum:vehicle_type' FROM status_changes WHERE vehicle_type NOT IN ('bicycle', 'scooter', 'moped', 'car')",
+        "SELECT sequence_id, 'enum:event_type' FROM status_changes WHERE event_type NOT IN ('available', 'reserved', 'unavailable', 'removed')",
+        "SELECT sequence_id, 'enum:event_type_reason' FROM status_changes WHERE event_type_reason NOT IN ('service_start', "
+        "'user_drop_off', 'rebalance_drop_off', 'maintenance_drop_off', 'user_pick_up', 'service_end', 'rebalance_pick_up', "
+        "'low_battery', 'maintenance', 'maintenance_pick_up')",
+        "SELECT sequence_id, 'enum:propulsion_type' FROM status_changes WHERE len(list_filter(propulsion_type, lambda e: "
+        "e IS NULL OR e NOT IN ('human', 'electric_assist', 'electric', 'combustion'))) > 0",
+    ]
+    + [f"SELECT sequence_id, 'uuid:{c}' FROM status_changes WHERE NOT regexp_matches({c}, {_UUID})" for c in
+       ("provider_id", "device_id", "associated_trip")]
+    + [
+        "SELECT sequence_id, 'key' FROM (SELECT sequence_id, count(*) OVER (PARTITION BY provider_id, lower(device_id), "
+        "event_type, event_type_reason, event_time) AS n FROM status_changes) WHERE n > 1"
+    ]
+) + "\n)\n"
+
 REFERENCE_SQL = {
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -589,4 +614,5 @@ REFERENCE_SQL = {
     "daily_availability_report": DAILY_AVAILABILITY_REPORT_SQL,
     "daily_availability_local": DAILY_AVAILABILITY_LOCAL_SQL,
     "order_availability_windows": ORDER_AVAILABILITY_WINDOWS_SQL,
+    "check_status_change_constraints": CHECK_STATUS_CHANGE_CONSTRAINTS_SQL,
 }
