@@ -577,6 +577,132 @@ CHECK_STATUS_CHANGE_CONSTRAINTS_SQL = "SELECT DISTINCT sequence_id, rule FROM (\
     ]
 ) + "\n)\n"
 
+
+# Feed record rules. Field kinds per feed: text, integer, number, object or array of text.
+_FLEET_KINDS = [("provider_id", "str"), ("provider_name", "str"), ("device_id", "str"), ("vehicle_id", "str"),
+                ("vehicle_type", "str"), ("propulsion_type", "arr")]
+_RECORD_KINDS = {
+    "status_changes": _FLEET_KINDS + [
+        ("event_type", "str"), ("event_type_reason", "str"), ("event_time", "int"), ("publication_time", "int"),
+        ("event_location", "obj"), ("battery_pct", "num"), ("associated_trip", "str"), ("associated_ticket", "str")],
+    "trips": _FLEET_KINDS + [
+        ("trip_id", "str"), ("trip_duration", "int"), ("trip_distance", "int"), ("route", "obj"), ("accuracy", "int"),
+        ("start_time", "int"), ("end_time", "int"), ("parking_verification_url", "str"), ("standard_cost", "int"),
+        ("actual_cost", "int"), ("currency", "str"), ("publication_time", "int")],
+}
+_RECORD_REQUIRED = {
+    "status_changes": [f for f, _ in _FLEET_KINDS] + ["event_type", "event_type_reason", "event_time", "event_location"],
+    "trips": [f for f, _ in _FLEET_KINDS] + ["trip_id", "trip_duration", "trip_distance", "route", "accuracy", "start_time", "end_time"],
+}
+_RECORD_ENUMS = {
+    "vehicle_type": ["bicycle", "scooter", "moped", "car"],
+    "event_type": ["available", "reserved", "unavailable", "removed"],
+    "event_type_reason": ["service_start", "user_drop_off", "rebalance_drop_off", "maintenance_drop_off", "user_pick_up",
+                          "service_end", "rebalance_pick_up", "low_battery", "maintenance", "maintenance_pick_up"],
+}
+_UUID_ANY_CASE = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
+
+
+def _record_codes(feed: str) -> str:
+    def jt(f: str) -> str:
+        return f"json_type(rec, '$.{f}')"
+
+    def kind_ok(f: str, kind: str) -> str:
+        return {
+            "str": f"{jt(f)} = 'VARCHAR'",
+            "int": f"{jt(f)} IN ('BIGINT', 'UBIGINT')",
+            "num": f"{jt(f)} IN ('BIGINT', 'UBIGINT', 'DOUBLE')",
+            "obj": f"{jt(f)} = 'OBJECT'",
+            "arr": f"({jt(f)} = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(rec, '$.{f}') AS JSON[]), "
+                   f"lambda e: json_type(e) = 'VARCHAR')), true))",
+        }[kind]
+
+    codes = []
+    for f, kind in _RECORD_KINDS[feed]:
+        present = f"({jt(f)} IS NOT NULL AND {jt(f)} <> 'NULL')"
+        text = f"json_extract_string(rec, '$.{f}')"
+        if f in _RECORD_REQUIRED[feed]:
+            codes.append(f"CASE WHEN NOT {present} THEN 'missing:{f}' END")
+        codes.append(f"CASE WHEN {present} AND NOT {kind_ok(f, kind)} THEN 'type:{f}' END")
+        if f in ("provider_id", "device_id", "trip_id", "associated_trip"):
+            codes.append(f"CASE WHEN {jt(f)} = 'VARCHAR' AND NOT regexp_matches({text}, {_UUID_ANY_CASE}) THEN 'uuid:{f}' END")
+        if f in _RECORD_ENUMS:
+            values = ", ".join(f"'{v}'" for v in _RECORD_ENUMS[f])
+            codes.append(f"CASE WHEN {jt(f)} = 'VARCHAR' AND {text} NOT IN ({values}) THEN 'enum:{f}' END")
+        if f == "propulsion_type":
+            codes.append(
+                f"CASE WHEN {kind_ok(f, kind)} AND len(list_filter(CAST(json_extract(rec, '$.{f}') AS VARCHAR[]), lambda e: e IS NULL OR "
+                f"e NOT IN ('human', 'electric_assist', 'electric', 'combustion'))) > 0 THEN 'enum:propulsion_type' END"
+            )
+    if feed == "status_changes":
+        codes.append(
+            "CASE WHEN json_extract_string(rec, '$.event_type_reason') IN ('user_pick_up', 'user_drop_off') "
+            "AND (json_type(rec, '$.associated_trip') IS NULL OR json_type(rec, '$.associated_trip') = 'NULL') "
+            "THEN 'missing:associated_trip' END"
+        )
+    allowed = ", ".join(f"'{f}'" for f, _ in _RECORD_KINDS[feed])
+    extras = f"list_transform(list_filter(json_keys(rec), lambda k: NOT list_contains([{allowed}], k)), lambda k: 'extra:' || k)"
+    return f"list_concat([{', '.join(codes)}], {extras})"
+
+
+_RECORDS = f"""
+WITH parsed AS (
+    SELECT page_id, provider_id, feed,
+           coalesce(json_extract_string(body, '$.version'), '') AS version,
+           CASE feed WHEN 'status_changes' THEN json_extract(body, '$.data.status_changes')
+                     WHEN 'trips' THEN json_extract(body, '$.data.trips') END AS data
+    FROM feed_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+pages AS (
+    SELECT page_id, provider_id, feed, version = '0.3.2' AND json_type(data) = 'ARRAY' AS page_ok,
+           CASE WHEN json_type(data) = 'ARRAY' THEN CAST(data AS JSON[]) END AS recs
+    FROM parsed
+),
+records AS (
+    SELECT p.page_id, p.provider_id, p.feed, p.page_ok, (i - 1)::INTEGER AS position, p.recs[i] AS rec
+    FROM pages p, range(1, len(p.recs) + 1) AS r(i)
+),
+checked AS (
+    SELECT page_id, provider_id, feed, page_ok, position,
+           CASE WHEN json_type(rec) <> 'OBJECT' THEN ['type:record']
+                ELSE list_sort(list_distinct(list_filter(
+                    CASE feed WHEN 'status_changes' THEN {_record_codes("status_changes")}
+                              ELSE {_record_codes("trips")} END, lambda c: c IS NOT NULL)))
+           END AS errors
+    FROM records
+),
+outcomes AS (
+    SELECT *, CASE WHEN NOT page_ok THEN 'page_failed'
+                   WHEN len(list_filter(errors, lambda c: NOT (c LIKE 'extra:%' OR c = 'missing:associated_trip'))) > 0 THEN 'removed'
+                   ELSE 'kept' END AS outcome
+    FROM checked
+)"""
+
+RECORD_ERRORS_SQL = _RECORDS + """
+SELECT page_id, position, errors FROM outcomes
+"""
+
+SPLIT_VALID_RECORDS_SQL = _RECORDS + """
+SELECT page_id, position, outcome, page_ok FROM outcomes
+"""
+
+# Per operator and feed: every page of the table (an unreadable body is a failed page with no
+# records); an empty page fails too.
+VALIDATE_FEEDS_SQL = _RECORDS + """,
+per_page AS (
+    SELECT f.page_id, f.provider_id, f.feed,
+           NOT coalesce(p.page_ok, false) OR coalesce(len(p.recs), 0) = 0 AS failed,
+           (SELECT count(*) FROM outcomes o WHERE o.page_id = f.page_id) AS seen,
+           (SELECT count(*) FROM outcomes o WHERE o.page_id = f.page_id AND o.outcome = 'kept') AS passed,
+           (SELECT count(*) FROM outcomes o WHERE o.page_id = f.page_id AND o.outcome = 'removed') AS removed
+    FROM feed_pages f LEFT JOIN pages p USING (page_id)
+)
+SELECT provider_id, feed, sum(seen)::BIGINT AS seen, sum(passed)::BIGINT AS passed, sum(removed)::BIGINT AS removed,
+       count(*) FILTER (WHERE failed)::BIGINT AS failed_pages,
+       count(*) FILTER (WHERE failed) = 0 AND sum(removed) = 0 AS ok
+FROM per_page GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -615,4 +741,7 @@ REFERENCE_SQL = {
     "daily_availability_local": DAILY_AVAILABILITY_LOCAL_SQL,
     "order_availability_windows": ORDER_AVAILABILITY_WINDOWS_SQL,
     "check_status_change_constraints": CHECK_STATUS_CHANGE_CONSTRAINTS_SQL,
+    "record_errors": RECORD_ERRORS_SQL,
+    "split_valid_records": SPLIT_VALID_RECORDS_SQL,
+    "validate_feeds": VALIDATE_FEEDS_SQL,
 }
