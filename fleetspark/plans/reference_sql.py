@@ -703,6 +703,78 @@ SELECT provider_id, feed, sum(seen)::BIGINT AS seen, sum(passed)::BIGINT AS pass
 FROM per_page GROUP BY ALL
 """
 
+
+# Kept status-change records typed by name, the batch (one per key, latest page and position
+# winning), stored rows reduced to one per key, and the largest stored load-order id.
+_STATUS_KEY_MATCH = """s.provider_id IS NOT DISTINCT FROM b.provider_id AND lower(s.device_id) IS NOT DISTINCT FROM lower(b.device_id)
+      AND s.event_type IS NOT DISTINCT FROM b.event_type AND s.event_type_reason IS NOT DISTINCT FROM b.event_type_reason
+      AND s.event_time IS NOT DISTINCT FROM b.event_time"""
+
+_LOAD = _RECORDS + f""",
+kept AS (
+    SELECT o.page_id, o.position, r.rec
+    FROM outcomes o JOIN records r USING (page_id, position)
+    WHERE o.outcome = 'kept' AND o.feed = 'status_changes'
+),
+typed AS (
+    SELECT page_id, position,
+           json_extract_string(rec, '$.provider_id') AS provider_id, json_extract_string(rec, '$.device_id') AS device_id,
+           json_extract_string(rec, '$.vehicle_id') AS vehicle_id, json_extract_string(rec, '$.event_type') AS event_type,
+           json_extract_string(rec, '$.event_type_reason') AS event_type_reason,
+           make_timestamp({_epoch_us("rec", "$.event_time")})::TIMESTAMPTZ AS event_time,
+           CAST(json_extract(rec, '$.battery_pct') AS DOUBLE) AS battery_pct,
+           json_extract_string(rec, '$.associated_trip') AS associated_trip
+    FROM kept
+),
+batch AS (
+    SELECT * FROM typed
+    QUALIFY row_number() OVER (PARTITION BY provider_id, lower(device_id), event_type, event_type_reason, event_time
+                               ORDER BY page_id DESC, position DESC) = 1
+),
+stored_max AS (SELECT coalesce(max(sequence_id), 0) AS m FROM status_changes),
+reduced AS (
+    SELECT * FROM status_changes
+    QUALIFY row_number() OVER (PARTITION BY provider_id, lower(device_id), event_type, event_type_reason, event_time
+                               ORDER BY sequence_id DESC, battery_pct DESC NULLS LAST) = 1
+)"""
+
+ASSIGN_SEQUENCE_IDS_SQL = """
+WITH """ + _LOAD.split("WITH ", 1)[1] + """
+SELECT page_id, position, m + row_number() OVER (ORDER BY page_id, position) AS sequence_id FROM kept, stored_max
+"""
+
+INSERT_NEW_STATUS_CHANGES_SQL = _LOAD + f""",
+new AS (SELECT b.* FROM batch b WHERE NOT EXISTS (SELECT 1 FROM status_changes s WHERE {_STATUS_KEY_MATCH}))
+SELECT provider_id, device_id, event_type, event_type_reason, event_time, battery_pct, vehicle_id, sequence_id FROM status_changes
+UNION ALL
+SELECT provider_id, lower(device_id), event_type, event_type_reason, event_time, battery_pct, vehicle_id,
+       m + row_number() OVER (ORDER BY page_id, position)
+FROM new, stored_max
+"""
+
+
+def _merged_status_changes(battery: str, trip: str) -> str:
+    return _LOAD + f"""
+SELECT coalesce(s.provider_id, b.provider_id) AS provider_id, coalesce(lower(s.device_id), lower(b.device_id)) AS device_id,
+       coalesce(s.event_type, b.event_type) AS event_type, coalesce(s.event_type_reason, b.event_type_reason) AS event_type_reason,
+       coalesce(s.event_time, b.event_time) AS event_time,
+       CASE WHEN s.sequence_id IS NOT NULL AND b.page_id IS NOT NULL THEN {battery}
+            WHEN b.page_id IS NOT NULL THEN b.battery_pct ELSE s.battery_pct END AS battery_pct,
+       CASE WHEN s.sequence_id IS NOT NULL THEN s.vehicle_id ELSE b.vehicle_id END AS vehicle_id,
+       CASE WHEN s.sequence_id IS NOT NULL AND b.page_id IS NOT NULL THEN {trip}
+            WHEN b.page_id IS NOT NULL THEN b.associated_trip ELSE s.associated_trip END AS associated_trip
+FROM reduced s FULL OUTER JOIN batch b ON {_STATUS_KEY_MATCH}
+"""
+
+
+# Default update: the incoming battery and trip replace the stored ones, nulls included.
+UPSERT_STATUS_CHANGES_SQL = _merged_status_changes("b.battery_pct", "b.associated_trip")
+# User actions: the larger battery (null only when both are), the incoming trip when present.
+UPSERT_CUSTOM_ACTIONS_SQL = f"""
+SELECT provider_id, device_id, event_type, event_type_reason, event_time, battery_pct, associated_trip
+FROM ({_merged_status_changes("greatest(s.battery_pct, b.battery_pct)", "coalesce(b.associated_trip, s.associated_trip)")})
+"""
+
 REFERENCE_SQL = {
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -744,4 +816,8 @@ REFERENCE_SQL = {
     "record_errors": RECORD_ERRORS_SQL,
     "split_valid_records": SPLIT_VALID_RECORDS_SQL,
     "validate_feeds": VALIDATE_FEEDS_SQL,
+    "assign_sequence_ids": ASSIGN_SEQUENCE_IDS_SQL,
+    "insert_new_status_changes": INSERT_NEW_STATUS_CHANGES_SQL,
+    "upsert_status_changes": UPSERT_STATUS_CHANGES_SQL,
+    "upsert_custom_actions": UPSERT_CUSTOM_ACTIONS_SQL,
 }
