@@ -820,4 +820,5 @@ REFERENCE_SQL = {
     "insert_new_status_changes": INSERT_NEW_STATUS_CHANGES_SQL,
     "upsert_status_changes": UPSERT_STATUS_CHANGES_SQL,
     "upsert_custom_actions": UPSERT_CUSTOM_ACTIONS_SQL,
+    "refresh_availability_tables": AVAILABILITY_WINDOWS_SQL,
 }

@@ -232,3 +232,12 @@ def test_partition_is_the_same_bucketed_or_not(spark):
     for bucket in (7, 60, "auto"):
         split = av.concurrency_partition(w, at(0), at(100), bucket_seconds=bucket).select(*cols).collect()
         assert sorted(tuple(r) for r in split) == plain
+
+
+def test_shortest_decimal_reads_back_like_python(spark):
+    from fleetspark.functions.formatting import shortest_decimal
+
+    values = [0.0, 0.5, 1.0, 2.0, 0.1 + 0.2, 1 / 86400, 1e-05, 1.5e-07, 123.456, 0.0001, 1e16, 12345678901234.5, -0.25]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.s for r in df.select(shortest_decimal(F.col("x")).alias("s")).collect()]
+    assert got == [repr(v) for v in values]
