@@ -775,6 +775,40 @@ SELECT provider_id, device_id, event_type, event_type_reason, event_time, batter
 FROM ({_merged_status_changes("greatest(s.battery_pct, b.battery_pct)", "coalesce(b.associated_trip, s.associated_trip)")})
 """
 
+
+# Typed page records: every record of a parsable page under its feed's key, whatever the
+# version; a value of the wrong JSON type becomes null, text is copied as it is.
+def _typed(f: str, kind: str) -> str:
+    t = f"json_type(rec, '$.{f}')"
+    if kind == "str":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(rec, '$.{f}') END"
+    if kind == "int":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.{f}') AS INTEGER) END"
+    if kind == "num":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(rec, '$.{f}') AS DOUBLE) END"
+    if kind == "time":
+        return f"make_timestamp({_epoch_us('rec', '$.' + f)})"
+    raise ValueError(kind)
+
+
+_PAGE_RECORDS = _RECORDS.split(",\nchecked AS", 1)[0]
+
+PARSE_STATUS_CHANGE_PAGES_SQL = _PAGE_RECORDS + f"""
+SELECT page_id, position, {_typed("provider_id", "str")} AS provider_id, {_typed("device_id", "str")} AS device_id,
+       {_typed("vehicle_type", "str")} AS vehicle_type, {_typed("event_type", "str")} AS event_type,
+       {_typed("event_type_reason", "str")} AS event_type_reason, {_typed("event_time", "time")} AS event_time,
+       {_typed("battery_pct", "num")} AS battery_pct, {_typed("associated_trip", "str")} AS associated_trip
+FROM records WHERE feed = 'status_changes' AND json_type(rec) = 'OBJECT'
+"""
+
+PARSE_TRIP_PAGES_SQL = _PAGE_RECORDS + f"""
+SELECT page_id, position, {_typed("provider_id", "str")} AS provider_id, {_typed("trip_id", "str")} AS trip_id,
+       {_typed("trip_duration", "int")} AS trip_duration, {_typed("trip_distance", "int")} AS trip_distance,
+       {_typed("start_time", "time")} AS start_time, {_typed("end_time", "time")} AS end_time,
+       {_typed("actual_cost", "int")} AS actual_cost, coalesce({_typed("currency", "str")}, 'USD') AS currency
+FROM records WHERE feed = 'trips' AND json_type(rec) = 'OBJECT'
+"""
+
 REFERENCE_SQL = {
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -821,4 +855,6 @@ REFERENCE_SQL = {
     "upsert_status_changes": UPSERT_STATUS_CHANGES_SQL,
     "upsert_custom_actions": UPSERT_CUSTOM_ACTIONS_SQL,
     "refresh_availability_tables": AVAILABILITY_WINDOWS_SQL,
+    "parse_status_change_pages": PARSE_STATUS_CHANGE_PAGES_SQL,
+    "parse_trip_pages": PARSE_TRIP_PAGES_SQL,
 }
