@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, fingerprints, packing, token_files, tokens, toxicity
+from fleetspark.llm import decontamination, fingerprints, line_dedup, packing, similarity, token_files, tokens, toxicity
 from fleetspark.session import work_dir
 
 
@@ -53,3 +53,14 @@ def pack_sequences(spark: SparkSession, folder: str, tokenizers: str | None = No
     """All documents packed into training sequences of up to 2048 tokens."""
     spec = tokens.tokenizer_spec(tokenizers, "byte_bpe_50k.json")
     return packing.pack_documents(table(spark, folder, "documents"), spec, end_id=0)
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with one line left of each group of equal or similar lines in the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.9 or more of their three-word shingles."""
+    return similarity.link_similar(table(spark, folder, "documents"))
