@@ -15,9 +15,10 @@ from fleetspark.llm.graph import components
 from fleetspark.llm.text import byte_codes, chunks, mix
 from fleetspark.session import work_dir
 
-#: Bytes in a shingle of a line. Shorter lines than ``SHORTEST`` bytes (list marks, headings,
+#: Bytes in a shingle of a line: long enough that unrelated lines of one language share hardly
+#: any, so the bands stay selective however many lines there are. Shorter lines than ``SHORTEST`` bytes (list marks, headings,
 #: single words) repeat for good reasons and are always kept.
-SHINGLE, SHORTEST = 5, 40
+SHINGLE, SHORTEST = 10, 40
 #: Of ``BANDS`` bands of ``ROWS`` minima each, lines with a similarity of 0.8 share one with a
 #: probability of 1 - (1 - 0.8 ** 3) ** 7 = 0.993, and lines with 0.9 with 0.99999.
 BANDS, ROWS = 7, 3
@@ -157,7 +158,7 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: Fraction = Fraction(4, 5)) -> DataFrame:
     """Keep one line of each group of equal or similar lines, and every short or empty line.
 
-    Lines are alike when the Jaccard similarity of their sets of five-byte shingles is ``least``
+    Lines are alike when the Jaccard similarity of their sets of ten-byte shingles is ``least``
     or more. The line kept is the first by document id and place. All columns and rows stay;
     only the text changes. A null text stays null, and documents without an id stay whole. Rows
     with equal ids lose the same places.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, fingerprints, line_dedup, packing, similarity, token_files, tokens, toxicity
+from fleetspark.llm import decontamination, fingerprints, html_text, language, line_dedup, packing, similarity, token_files, tokens, toxicity
 from fleetspark.session import work_dir
 
 
@@ -64,3 +64,17 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.9 or more of their three-word shingles."""
     return similarity.link_similar(table(spark, folder, "documents"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_text.extract(table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents, by a field fitted on labelled ones outside the held-out fold."""
+    docs = table(spark, folder, "documents")
+    model = language.learn(docs.filter(fold_of("doc_id", 3) != 1))
+    found = docs.select("doc_id", (fold_of("doc_id", 3) == 1).alias("held_out"), language.predictor(model)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
