@@ -155,17 +155,20 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     return placed.join(kept, "component").filter(spot > F.col("kept")).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: Fraction = Fraction(4, 5)) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: Fraction = Fraction(4, 5), keep_emptied: bool = True) -> DataFrame:
     """Keep one line of each group of equal or similar lines, and every short or empty line.
 
     Lines are alike when the Jaccard similarity of their sets of ten-byte shingles is ``least``
     or more. The line kept is the first by document id and place. All columns and rows stay;
     only the text changes. A null text stays null, and documents without an id stay whole. Rows
-    with equal ids lose the same places.
+    with equal ids lose the same places. Unless ``keep_emptied``, documents go that have nothing
+    but white space left after losing lines.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     found = repeated_lines(rows, least).select(F.col("doc_id").alias("line_dedup_id"), F.col("places").alias("line_dedup_places"))
     joined = docs.join(found, docs[id_col] == found["line_dedup_id"], "left")
     left = F.filter(F.split(docs[text_col], "\n", -1), lambda _, i: ~F.array_contains(found["line_dedup_places"], i))
     text = F.when(found["line_dedup_id"].isNull(), docs[text_col]).otherwise(F.array_join(left, "\n"))
+    if not keep_emptied:
+        joined = joined.filter(found["line_dedup_id"].isNull() | text.rlike(r"\S"))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, fingerprints, html_text, language, line_dedup, packing, similarity, token_files, tokens, toxicity
+from fleetspark.llm import decontamination, fingerprints, html_text, language, line_dedup, packing, quality, similarity, token_files, tokens, toxicity
 from fleetspark.session import work_dir
 
 
@@ -78,3 +78,9 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn(docs.filter(fold_of("doc_id", 3) != 1))
     found = docs.select("doc_id", (fold_of("doc_id", 3) == 1).alias("held_out"), language.predictor(model)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of all documents under a model of those labelled good, and which to keep."""
+    trusted = table(spark, folder, "labels").filter("quality = 1").select("doc_id")
+    return quality.classify(table(spark, folder, "documents"), trusted)
