@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.llm.text import mix
+from fleetspark.llm.text import mix, ragged
 from fleetspark.session import materialize
 
 #: Set elements that one task compares at once, over all texts of a family.
@@ -21,18 +21,15 @@ FILTER_BITS = 26
 
 
 def families(keys: DataFrame) -> DataFrame:
-    """Gather nodes that share a key under the smallest node with that key: ``hub``, ``node``, ``size``.
+    """Gather nodes that share a key under the smallest node with that key: ``hub``, ``node``.
 
-    ``keys`` has ``key``, ``node`` and ``size`` (elements of the node's set). Two nodes with a
-    common key are in the family of that key's hub, so comparing each family within itself
-    misses no pair. Texts that share many keys mostly share their hub too, so a family is
-    written once and not once a key.
+    ``keys`` has ``key`` and ``node``. Two nodes with a common key are in the family of that
+    key's hub, so comparing each family within itself misses no pair. Texts that share many keys
+    mostly share their hub too, so a family is written once and not once a key.
     """
-    first = F.first(F.struct("node", "size")).over(Window.partitionBy("key").orderBy("node"))
-    members = keys.withColumn("hub", first).filter("node > hub.node").select("hub", "node", "size").distinct()
-    members = materialize(members)
-    hubs = members.select(F.col("hub.node").alias("hub"), F.col("hub.node").alias("node"), F.col("hub.size").alias("size")).distinct()
-    return members.select(F.col("hub.node").alias("hub"), "node", "size").unionByName(hubs)
+    first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
+    members = materialize(keys.select("node", first.alias("hub")).filter("node > hub").select("hub", "node").distinct())
+    return members.unionByName(members.select("hub", F.col("hub").alias("node")).distinct())
 
 
 def member_filter(nodes: DataFrame) -> Callable:
@@ -97,7 +94,7 @@ def linked(sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]:
 def links(members: DataFrame, texts: Callable[[Callable], DataFrame], to_sets: Callable[[pa.Array], list[np.ndarray]], least: Fraction) -> DataFrame:
     """Pairs ``a``, ``b`` of nodes that connect all texts as similar as ``least``.
 
-    ``members`` is what ``families`` returns; ``texts`` is given a filter of the members' nodes
+    ``members`` is what ``families`` returns with the ``size`` of each node's set; ``texts`` is given a filter of the members' nodes
     and returns ``node`` and ``text`` of these at least. A family with more elements than one
     task should hold is cut into slices, and each pair of slices is compared in a task of its
     own, so nothing is left out however large it is.
@@ -134,32 +131,47 @@ def segment_keys(elements: np.ndarray, least: Fraction) -> np.ndarray:
 
     A band of sizes hashes all possible elements into one segment more than such sets can
     differ in elements, so at least one segment has the same subset in both. Its hash is a key.
-    A subset of one element or none would be shared with too many other sets: it costs less to
-    give its allowance to the next segment, and to index that one with each element left out in
-    turn. If it is the only equal segment, all others differ by one element exactly; if there
-    are more such segments, each pair of them is a key as well.
+    An empty subset would be shared with too many other sets: it costs less to give its allowance
+    to the next segment, and to index that one with each element left out in turn. Of the runs of
+    equal empty segments, one at least is followed by a segment that differs by no more elements
+    than the run is long. So two in a row go with the next segment without any two elements, and
+    three in a row are a key. Subsets of one element are treated like empty ones in bands where
+    these extra keys are few.
     """
     n = len(elements)
     limits = size_bands(math.ceil(n * 2 / least) + 2, least)
     band = int(np.searchsorted(limits, n, "right")) - 1
     out = []
     for scheme in (band, band + 1):
-        if scheme > band and n < math.ceil(least * limits[scheme]):
+        lowest = math.ceil(least * limits[scheme])
+        if scheme > band and n < lowest:
             continue  # no similar set is that large
         m = segments(limits[scheme + 1] - 1, least)
         if m == 1:
             continue  # only equal sets are that similar
         value = mix(elements + np.uint64(scheme + 1))
         place = (value % np.uint64(m)).astype(np.int64)
-        sums = np.zeros(m, np.uint64)
-        np.add.at(sums, place, mix(value))
-        held = np.bincount(place, minlength=m)
+        order = np.argsort(place, kind="stable")
+        value, held = mix(value)[order], np.bincount(place, minlength=m)
+        ends = np.cumsum(held)
+        starts = ends - held
+        before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value)])
+        sums = before[ends] - before[starts]
         names = mix(sums + np.arange(scheme * 1_000_003, scheme * 1_000_003 + m, dtype=np.uint64))
-        out.append(names[held > 1])
-        sparse = np.flatnonzero(held <= 1)
-        for k, i in enumerate(sparse.tolist()):
-            j = (i + 1) % m
-            without = sums[j] - mix(value[place == j])
-            out.append(mix(np.append(without, sums[j]) + names[i : i + 1] * np.uint64(3)))
-            out.append(mix(names[sparse[k + 1 :]] * np.uint64(5) + names[i : i + 1]))
+        mean = lowest / m
+        sparse = held <= int(math.exp(-mean) * (1 + mean) ** 2 <= 0.25)
+        at = np.flatnonzero(sparse)
+        after = (at + 1) % m
+        owner = np.repeat(np.arange(len(at)), held[after])
+        own = value[ragged(starts[after], held[after])]
+        out += [names[~sparse], mix(sums[after] + names[at] * np.uint64(3)), mix(sums[after][owner] - own + names[at][owner] * np.uint64(3))]
+        for i in at[sparse[after]].tolist():
+            j, k = (i + 1) % m, (i + 2) % m
+            own = value[starts[k] : ends[k]]
+            a, b = np.triu_indices(len(own), 1)
+            less = np.concatenate([np.zeros(1, np.uint64), own, own[a] + own[b]])
+            pair = names[i : i + 1] * np.uint64(5) + names[j : j + 1] * np.uint64(7)
+            out.append(mix(sums[k] - less + pair))
+            if sparse[k]:
+                out.append(mix(names[k : k + 1] * np.uint64(11) + pair))
     return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)

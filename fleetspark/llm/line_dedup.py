@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetspark.llm.families import families, links
 from fleetspark.llm.graph import components
 from fleetspark.llm.text import byte_codes, chunks, mix
-from fleetspark.session import work_dir
+from fleetspark.session import materialize, work_dir
 
 #: Bytes in a shingle of a line: long enough that unrelated lines of one language share hardly
 #: any, so the bands stay selective however many lines there are. Shorter lines than ``SHORTEST`` bytes (list marks, headings,
@@ -144,8 +144,9 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     path = work_dir(spark, "lines")
     docs.select("doc_id", F.inline(inspect_lines()("text"))).write.parquet(path)
     lines = spark.read.parquet(path)
-    keys = lines.select(F.explode("keys").alias("key"), F.col("line").alias("node"), "size")
-    members = families(keys)
+    members = families(lines.select(F.explode("keys").alias("key"), F.col("line").alias("node")))
+    sizes = lines.filter("keys is not null and size(keys) > 0").groupBy(F.col("line").alias("node")).agg(F.max("size").alias("size"))
+    members = materialize(members.join(sizes, "node"))
     near = components(links(members, lambda member: candidate_lines(docs, member), line_sets, least))
 
     placed = lines.select("doc_id", "place", "line").join(near, F.col("line") == F.col("node"), "left")

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from fleetspark.llm.families import families, links, segment_keys
 from fleetspark.llm.graph import components
 from fleetspark.llm.text import chunks, mix, shingles, spaced_words
-from fleetspark.session import work_dir
+from fleetspark.session import materialize, work_dir
 
-SET = "struct<size:int,low:long,high:long,keys:array<long>>"
+def set_sums(elements: np.ndarray) -> tuple[int, int]:
+    """Two 64-bit sums over a set of hashes, that tell it from other sets."""
+    return int(elements.sum(dtype=np.uint64)), int(mix(elements).sum(dtype=np.uint64))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -39,34 +41,41 @@ def link_similar(
     linked with nothing. Rows are kept as they are; rows with equal ids count as one document
     for links, and a null id has a null component. Other columns are left out.
 
-    Equal sets are joined by two 64-bit sums over them, and only one document of each is looked
-    at further. ``families.segment_keys`` finds every similar pair of the rest; the candidates'
+    Equal sets are joined by their size and two 64-bit sums over them, and only one document of
+    each is looked at further. ``families.segment_keys`` finds every similar pair of the rest; the candidates'
     n-grams are then compared exactly.
     """
     spark = docs.sparkSession
 
-    @F.arrow_udf(SET)
-    def inspect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<size:int,low:long,high:long>")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, sums, keys = [], [], []
-            for own in shingle_sets(texts, words):
-                sizes.append(len(own))
-                sums.append((own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)))
-                keys.append(segment_keys(own, least).view(np.int64))
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            pair = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-            held = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(np.ascontiguousarray(pair[:, 0])), pa.array(np.ascontiguousarray(pair[:, 1])), held], ["size", "low", "high", "keys"])
+            found = [(len(own), *set_sums(own)) for own in shingle_sets(texts, words)]
+            table = np.array(found, np.uint64).reshape(-1, 3).view(np.int64)
+            columns = [pa.array(np.ascontiguousarray(table[:, k])) for k in range(3)]
+            yield pa.StructArray.from_arrays([columns[0].cast(pa.int32()), *columns[1:]], ["size", "low", "high"])
+
+    @F.arrow_udf("array<struct<key:long,node:long>>")
+    def index(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sets = [(set_sums(own)[0], segment_keys(own, least)) for own in shingle_sets(texts, words) if len(own)]
+            counts = np.zeros(len(texts), np.int64)
+            counts[0] = sum(len(keys) for _, keys in sets)  # the rows are the batch's, whichever text they stand with
+            nodes = np.repeat(np.array([low for low, _ in sets], np.uint64), [len(keys) for _, keys in sets])
+            keys = np.concatenate([*(keys for _, keys in sets), np.zeros(0, np.uint64)])
+            pairs = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes.view(np.int64))], ["key", "node"])
+            yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pairs)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     path = work_dir(spark, "shingle-sets")
-    rows.select("doc_id", inspect("text").alias("set")).select("doc_id", "set.*").write.parquet(path)
+    rows.select("doc_id", identify("text").alias("set")).select("doc_id", "set.*").write.parquet(path)
     sets = spark.read.parquet(path)
 
     identity = ["size", "low", "high"]
     known = sets.filter((F.col("size") > 0) & F.col("doc_id").isNotNull())
-    distinct = known.groupBy(*identity).agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("node"))
-    members = families(distinct.select(F.explode("keys").alias("key"), "node", "size"))
+    distinct = known.groupBy(*identity).agg(F.min("doc_id").alias("doc_id"))
+    members = families(rows.filter("doc_id is not null").select(F.inline(index("text"))))
+    members = materialize(members.join(distinct, F.col("node") == F.col("low")).select("hub", F.col("doc_id").alias("node"), "size"))
     texts = rows.select(F.col("doc_id").alias("node"), "text")
     found = links(members, lambda member: texts.filter(member(F.col("node"))), lambda batch: list(shingle_sets(batch, words)), least)
 

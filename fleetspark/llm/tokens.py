@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fleetspark.llm.text import chunks
+from fleetspark.llm.text import chunks, ragged
 
 
 def tokenizer_spec(folder: str | None, name: str) -> str:
@@ -22,12 +22,6 @@ def tokenizer_spec(folder: str | None, name: str) -> str:
         return f.read()
 
 
-def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Indices of the runs that begin at ``starts`` and are ``counts`` long, one after the other."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
-
-
 def byte_letters() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte."""
     kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
