@@ -28,8 +28,14 @@ def families(keys: DataFrame) -> DataFrame:
     mostly share their hub too, so a family is written once and not once a key.
     """
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    members = materialize(keys.select("node", first.alias("hub")).filter("node > hub").select("hub", "node").distinct())
-    return members.unionByName(members.select("hub", F.col("hub").alias("node")).distinct())
+    members = keys.select("node", first.alias("hub")).filter("node > hub").select("hub", "node").distinct()
+    members = materialize(members)
+    members = materialize(members.unionByName(members.select("hub", F.col("hub").alias("node")).distinct()))
+    smaller = members.filter("node > hub").groupBy(F.col("node").alias("hub")).agg(F.min("hub").alias("smaller"))
+    there = members.select(F.col("hub").alias("smaller"), "node", F.lit(1).alias("there"))
+    nested = members.join(smaller, "hub").join(there, ["smaller", "node"], "left")
+    nested = nested.groupBy("hub").agg(F.count("*").alias("n"), F.count("there").alias("there")).filter("n = there")
+    return members.join(nested, "hub", "left_anti")
 
 
 def member_filter(nodes: DataFrame) -> Callable:
