@@ -25,7 +25,8 @@ def families(keys: DataFrame) -> DataFrame:
 
     ``keys`` has ``key`` and ``node``. Two nodes with a common key are in the family of that
     key's hub, so comparing each family within itself misses no pair. Texts that share many keys
-    mostly share their hub too, so a family is written once and not once a key.
+    mostly share their hub too, so a family is written once and not once a key. A family whose
+    nodes are all in that of a smaller hub is left out, as their pairs are compared there.
     """
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
     members = keys.select("node", first.alias("hub")).filter("node > hub").select("hub", "node").distinct()
