@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,6 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.geojson import bind
 
-# The zones table is configuration: a handful of polygons. It is read to the driver only
-# after these bounds are checked.
-MAX_ZONE_ROWS = 10_000
-MAX_ZONE_GEOMETRY_CHARS = 64 * 1024 * 1024
-
 _BANDS_SCHEMA = "array<array<struct<a:double,b:double,c:double,d:double>>>"
 
 
@@ -147,16 +143,13 @@ def polygons_of(geometry: dict) -> list[Polygon]:
     raise ValueError(f"unsupported zone geometry type {kind!r}")
 
 
-def load_zones(zones: DataFrame) -> dict[str, Zone]:
-    """Zones by name from a ``zone_id, zone_name, geometry`` table of GeoJSON polygons.
+def load_zones(zones: DataFrame, names: Sequence[str] | None = None) -> dict[str, Zone]:
+    """The named zones (default: all) of a ``zone_id, zone_name, geometry`` table of polygons.
 
-    The table is small configuration; its size is checked before it is read to the driver.
+    Only these zones' polygons are read, however many others the table holds.
     """
-    stats = zones.agg(F.count("*").alias("n"), F.sum(F.length("geometry")).alias("chars")).first()
-    if stats["n"] > MAX_ZONE_ROWS or (stats["chars"] or 0) > MAX_ZONE_GEOMETRY_CHARS:
-        raise ValueError(
-            f"zones table too large to fold into a plan ({stats['n']} rows, {stats['chars']} chars)"
-        )
+    if names is not None:
+        zones = zones.filter(F.col("zone_name").isin(*names))
     out: dict[str, list[Polygon]] = {}
     for row in zones.select("zone_name", "geometry").orderBy("zone_id").collect():
         out.setdefault(row["zone_name"], []).extend(polygons_of(json.loads(row["geometry"])))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def rounded_ratio(num: Column, den: Column) -> Column:
     """``round(num / den, 2)`` half up for non-negative integers, in exact integer arithmetic."""
-    hundredths = F.floor((F.lit(200) * num + den).cast("decimal(38,0)") / (F.lit(2) * den).cast("decimal(38,0)"))
+    hundredths = F.call_function("div", F.lit(200) * num + den, F.lit(2) * den)
     return F.when(den > 0, hundredths.cast("double") / F.lit(100.0))
 
 

@@ -54,7 +54,7 @@ def overlapping(
     keep = window_passes(F.col(sc), F.col(ec), S, E, cutoff)
     if cutoff <= 0:
         # A plain conjunct the scan can use as a pushed-down filter.
-        keep = (F.col(sc) < E) & keep
+        keep = (F.col(sc) <= E) & keep
     else:
         keep = (F.col(sc) <= E) & keep
     return windows.filter(keep)
@@ -148,7 +148,7 @@ def windows_by_day(
     last_closed = F.floor((e_us - F.lit(s0)) / F.lit(_DAY_US))
     last_open = F.lit(n - 1) if cutoff <= 0 else F.floor((s_us + F.lit(cutoff * _DAY_US) - F.lit(s0)) / F.lit(_DAY_US))
     last = F.least(F.coalesce(last_closed, last_open), F.lit(n - 1))
-    df = windows.filter(F.col(sc).isNotNull() & (s_us < F.lit(s0 + n * _DAY_US))).withColumn(
+    df = windows.filter(F.col(sc).isNotNull() & (s_us <= F.lit(s0 + n * _DAY_US))).withColumn(
         "_day", F.explode(F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>")))
     )
     day_start_us = F.lit(s0) + F.col("_day") * F.lit(_DAY_US)

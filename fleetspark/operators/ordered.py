@@ -53,6 +53,13 @@ def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
     return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(seconds * 1_000_000))
 
 
+def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each row with its bucket's summary; null keys are groups too, as in a window."""
+    named = summary.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = [df[k].eqNullSafe(named[f"_key_{k}"]) for k in keys]
+    return df.join(named, same, "inner").drop(*(f"_key_{k}" for k in keys))
+
+
 def number_and_lead(
     df: DataFrame,
     group: Sequence[str],
@@ -101,7 +108,7 @@ def number_and_lead(
     if lead_cols:
         summary = summary.withColumn("_next_first", F.lead("_first").over(wb))
         cols.append("_next_first")
-    out = out.join(summary.select(*cols), keys, "inner")
+    out = join_summary(out, summary.select(*cols), keys)
     if number:
         out = out.withColumn(number, F.col("_offset") + F.col("_rn_local")).drop("_offset", "_rn_local")
     if lead_cols:
@@ -130,5 +137,5 @@ def running_sum(
     summary = out.groupBy(*keys).agg(F.sum(value).alias("_bucket_total"))
     before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)))
-    out = out.join(summary.select(*keys, "_offset"), keys, "inner")
+    out = join_summary(out, summary.select(*keys, "_offset"), keys)
     return out.withColumn(name, F.col("_offset") + F.col("_cum_local")).drop("_offset", "_cum_local")

@@ -18,6 +18,7 @@ from fleetspark.functions.zones import Zone
 from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, POINT_FEATURE, TRIP_KEY
 
 _ROUTE_SCHEMA = T.StructType([T.StructField("features", T.ArrayType(POINT_FEATURE))])
+_RAW_ROUTE = T.StructType([T.StructField("features", T.ArrayType(T.StringType()))])
 
 
 def latest_trips(trips: DataFrame) -> DataFrame:
@@ -28,9 +29,15 @@ def latest_trips(trips: DataFrame) -> DataFrame:
 
 
 def route_features(route: Column) -> Column:
-    """Distinct parsed features of a route; identity ignores key order and white space."""
-    feats = F.from_json(route, _ROUTE_SCHEMA)["features"]
-    return F.array_distinct(F.coalesce(feats, F.array().cast(T.ArrayType(POINT_FEATURE))))
+    """Distinct parsed features of a route; identity ignores key order and white space.
+
+    Features that differ in any property are kept apart: each is written in one canonical form
+    (a variant has its keys in order) before repeats are dropped.
+    """
+    written = F.transform(F.from_json(route, _RAW_ROUTE)["features"], lambda f: F.to_json(F.try_parse_json(f)))
+    distinct = F.concat(F.lit("["), F.array_join(F.array_distinct(written), ","), F.lit("]"))
+    feats = F.from_json(distinct, T.ArrayType(POINT_FEATURE))
+    return F.coalesce(feats, F.array().cast(T.ArrayType(POINT_FEATURE)))
 
 
 def _point(f: Column, city: Zone | None, district: Zone | None, threshold: int) -> Column:

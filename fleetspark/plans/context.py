@@ -43,6 +43,10 @@ class FleetTables:
 
     @cached_property
     def zones(self) -> dict[str, Zone]:
+        return load_zones(self.table("zones"), [self.city_name, self.district_name])
+
+    @cached_property
+    def all_zones(self) -> dict[str, Zone]:
         return load_zones(self.table("zones"))
 
     @property

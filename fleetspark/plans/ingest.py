@@ -13,6 +13,7 @@ from fleetspark.operators import load, routes, validate
 from fleetspark.plans.context import FleetTables
 from fleetspark.schemas import FEED_VERSION, STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES, TRIP_KEY, TRIP_UPDATES
 from fleetspark.session import work_dir
+from fleetspark.sources.snapshots import write_snapshot
 from fleetspark.sources import feeds, pages, snapshots
 from fleetspark.sources.pages import render_page, typed_records
 
@@ -125,7 +126,7 @@ def split_pages(feed_pages: DataFrame, expected_version: str = FEED_VERSION) ->
     )
     parsed = pages.with_page_verdict(pages.parse_pages(feed_pages), expected_version).filter(F.col("parsed"))
     kinds = parsed.select(
-        "page_id", "version", "feed", "page_ok",
+        "page_id", "version", F.coalesce("data_key", "feed").alias("feed"), "page_ok",
         F.explode(F.when(F.col("page_ok"), F.array(F.lit("original"), F.lit("valid"), F.lit("rejected"))).otherwise(F.array(F.lit("original")))).alias("kind"),
     )
     out = kinds.join(grouped.drop("version", "feed", "page_ok"), ["page_id", "kind"], "left")
@@ -178,9 +179,10 @@ def merged_status_changes(stored: DataFrame, feed_pages: DataFrame, updates=STAT
 
 
 def upsert_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Page records merged into stored status changes on the natural key."""
+    """Page records merged into stored status changes on the natural key, as a new snapshot."""
     t = FleetTables(spark, folder)
-    out = merged_status_changes(t.status_changes, t.table("feed_pages"))
+    merged = merged_status_changes(t.status_changes, t.table("feed_pages"))
+    out = spark.read.parquet(write_snapshot(merged, work_dir(spark, "status-changes")))
     return out.select("provider_id", "device_id", "event_type", "event_type_reason", "event_time", "battery_pct", "vehicle_id", "associated_trip")
 
 

@@ -78,7 +78,7 @@ def register_sql_functions(spark: SparkSession, zones: dict[str, Zone], tz: str
 def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes located, timed and zone-tested through the SQL functions."""
     t = FleetTables(spark, folder)
-    register_sql_functions(spark, t.zones, t.tz)
+    register_sql_functions(spark, t.all_zones, t.tz)
     t.status_changes.createOrReplaceTempView("status_changes")
     return spark.sql(
         """

@@ -10,6 +10,7 @@ from fleetspark.functions.timeutil import from_local_time, local_time, time_rang
 from fleetspark.operators import deployments as dep
 from fleetspark.operators import geofence, routes, timeline
 from fleetspark.plans.context import FleetTables
+from fleetspark.session import work_dir
 from fleetspark.sources.zones import zone_summary
 
 
@@ -47,10 +48,14 @@ def sequence_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """In-city events reduced to alternating available / not available, last of each run kept."""
-    return FleetTables(spark, folder).device_timeline.select(
+    """In-city events reduced to alternating available / not available, last of each run kept;
+    written as a table and read back."""
+    rows = FleetTables(spark, folder).device_timeline.select(
         *timeline.DEVICE, "sequence_id", "event_time", "event_type", "event_type_reason", "row_num"
     )
+    path = work_dir(spark, "device-timeline")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def idle_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,14 +134,14 @@ TRIP_KEY = ["provider_id", "trip_id"]
 VEHICLE_KEY = ["provider_id", "device_id", "last_updated"]
 AVAILABILITY_KEY = ["provider_name", "vehicle_type", "start_time", "end_time", "cutoff"]
 
-# Columns an upsert overwrites on a key conflict, per feed; the rest keep the stored value.
+# Columns an upsert overwrites on a key conflict, per feed, for feeds before version 0.4.0; later
+# ones also overwrite associated_ticket and currency. The rest keep the stored value.
 STATUS_CHANGE_UPDATES = [
     "event_type",
     "event_type_reason",
     "event_location",
     "battery_pct",
     "associated_trip",
-    "associated_ticket",
     "sequence_id",
 ]
 TRIP_UPDATES = [
@@ -154,7 +154,6 @@ TRIP_UPDATES = [
     "parking_verification_url",
     "standard_cost",
     "actual_cost",
-    "currency",
     "sequence_id",
 ]
 VEHICLE_UPDATES = [

@@ -158,7 +158,7 @@ def table_transport(pages: DataFrame) -> Transport:
     return fetch
 
 
-def read_feeds(requests: DataFrame, transport: Transport, max_rounds: int = 100) -> DataFrame:
+def read_feeds(requests: DataFrame, transport: Transport) -> DataFrame:
     """Fetch every request's pages and follow ``next`` links until none is left.
 
     Each round is one distributed join of the open URLs with the transport; pages already
@@ -171,7 +171,7 @@ def read_feeds(requests: DataFrame, transport: Transport, max_rounds: int = 100)
     meta = reqs.select("request_id", "provider_id", "feed")
     frontier = reqs.select("request_id", "url", F.lit(False).alias("follow"))
     got: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:
         fetched = transport(frontier)
         if got is not None:
             fetched = fetched.join(got.select("request_id", "page_id"), ["request_id", "page_id"], "left_anti")

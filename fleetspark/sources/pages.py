@@ -96,7 +96,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Page-level view: parse state, version, data keys and the raw records of its feed.
 
     Adds ``parsed`` (the body is a JSON object), ``version`` ('' when absent), ``data_keys``,
-    ``records`` (raw JSON text of ``data[feed]``), ``next_url`` and ``page_failed``: a page fails
+    ``data_key`` (the page's feed, or the first key of a page that lacks it), ``records`` (raw JSON
+    text of the records under that key), ``next_url`` and ``page_failed``: a page fails
     when its body does not parse, its data lacks its feed's key, or the version is unexpected
     (checked by :func:`with_page_verdict`).
     """
@@ -109,12 +110,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     p = F.from_json("body", PAGE_SCHEMA)
     out = parsed.withColumn("_p", F.when(F.col("parsed"), p))
+    keys = F.map_keys("_p.data")
+    data_key = F.when(F.array_contains(keys, F.col("feed")), F.col("feed")).otherwise(F.get(keys, F.lit(0)))
     return out.select(
         *pages.columns,
         "parsed",
         F.when(F.col("parsed"), F.coalesce(F.col("_p.version"), F.lit(""))).alias("version"),
         F.map_keys("_p.data").alias("data_keys"),
-        F.col("_p.data")[F.col("feed")].alias("records"),
+        data_key.alias("data_key"),
+        F.col("_p.data")[data_key].alias("records"),
         F.col("_p.links")["next"].alias("next_url"),
         F.col("_p.last_updated").alias("page_last_updated"),
         F.col("_p.ttl").alias("page_ttl"),
@@ -123,10 +127,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def with_page_verdict(pages: DataFrame, expected_version: str) -> DataFrame:
     """Adds ``page_ok``: parsed, expected version and a data array under the feed's own key."""
-    ok = F.col("parsed") & (F.col("version") == F.lit(expected_version)) & F.col("records").isNotNull()
+    ok = F.col("parsed") & (F.col("version") == F.lit(expected_version)) & (F.col("data_key") == F.col("feed")) & F.col("records").isNotNull()
     return pages.withColumn("page_ok", F.coalesce(ok, F.lit(False)))
 
 
+def feed_pages_only(pages: DataFrame) -> DataFrame:
+    """The parsed pages that have their records under their own feed's key."""
+    return pages.filter(F.col("data_key") == F.col("feed")).drop("data_key")
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of each parsed page: page columns, ``position`` from 0 and ``record``."""
     keep = [F.col(c).alias("page_provider_id") if c == "provider_id" else F.col(c) for c in pages.columns if c not in ("body", "records")]
@@ -194,19 +203,19 @@ def typed_records(records: DataFrame, feed: str, threshold: int = EPOCH_MILLIS_T
 
 def parse_status_changes(pages: DataFrame) -> DataFrame:
     """Status-change pages (and the events feed) to typed rows, one per record."""
-    recs = page_records(parse_pages(pages.filter(F.col("feed").isin("status_changes", "events"))))
+    recs = page_records(feed_pages_only(parse_pages(pages.filter(F.col("feed").isin("status_changes", "events")))))
     return typed_records(recs, "status_changes")
 
 
 def parse_trips(pages: DataFrame) -> DataFrame:
     """Trip pages to typed rows; a missing or null currency becomes 'USD'."""
-    recs = page_records(parse_pages(pages.filter(F.col("feed") == "trips")))
+    recs = page_records(feed_pages_only(parse_pages(pages.filter(F.col("feed") == "trips"))))
     return typed_records(recs, "trips").withColumn("currency", F.coalesce("currency", F.lit("USD")))
 
 
 def parse_vehicles(pages: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> DataFrame:
     """Vehicle pages to typed snapshots; ``last_updated`` and ``ttl`` come from the page."""
-    recs = page_records(parse_pages(pages.filter(F.col("feed") == "vehicles")))
+    recs = page_records(feed_pages_only(parse_pages(pages.filter(F.col("feed") == "vehicles"))))
     out = typed_records(recs, "vehicles", threshold)
     return out.withColumn("last_updated", epoch_timestamp("page_last_updated", threshold)).withColumn(
         "ttl", F.col("page_ttl").cast("int")
