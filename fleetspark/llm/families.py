@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.text import mix, ragged
@@ -16,6 +16,8 @@ from fleetspark.session import materialize
 
 #: Set elements that one task compares at once, over all texts of a family.
 ELEMENTS_AT_ONCE = 3_000_000
+#: Counters in a sketch of a set, and sketches that one task compares with each other.
+COUNTERS, SKETCHES_AT_ONCE = 256, 4000
 #: Bits of the filter that spares rows without a family the shuffle; 8 MB whatever the input.
 FILTER_BITS = 26
 
@@ -98,6 +100,40 @@ def linked(sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]:
     return out
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """How many elements of a set of hashes fall to each of ``COUNTERS`` places, up to 255."""
+    places = (elements >> np.uint64(20)) % np.uint64(COUNTERS)
+    return np.bincount(places.astype(np.int64), minlength=COUNTERS).clip(max=255).astype(np.uint8).tobytes()
+
+
+def cells(members: DataFrame, slices: Column) -> DataFrame:
+    """Add ``cell`` to the members: each pair of a family's slices is a cell that both are in."""
+    counts = members.groupBy("hub").agg(F.ceil(slices).cast("int").alias("slices"))
+    own = F.pmod(F.xxhash64("node"), F.col("slices"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.struct(F.least(own, k.cast("long")).alias("low"), F.greatest(own, k.cast("long")).alias("high")))
+    return members.join(counts, "hub").withColumn("cell", F.explode(pairs)).drop("slices")
+
+
+def sifted(members: DataFrame, least: Fraction) -> DataFrame:
+    """The members that may be similar to another of their family, by their ``sketch``.
+
+    Two sets differ in as many elements at least as their counters do in sum, so no similar
+    pair is lost, while most that share a key by chance go before any text is moved.
+    """
+
+    def sift(table: pa.Table) -> pa.Table:
+        held = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
+        sizes, kept = table["size"].to_numpy().astype(np.int64), np.zeros(table.num_rows, bool)
+        for i in range(len(held)):
+            near = np.abs(held - held[i]).sum(1) * (least.denominator + least.numerator) <= (sizes + sizes[i]) * (least.denominator - least.numerator)
+            near[i] = False
+            kept[i] = near.any()
+        return table.select(["hub", "node", "size"]).filter(pa.array(kept))
+
+    dealt = cells(members, F.count("*") / SKETCHES_AT_ONCE)
+    return dealt.groupBy("hub", "cell").applyInArrow(sift, "hub long, node long, size int").distinct()
+
+
 def links(members: DataFrame, texts: Callable[[Callable], DataFrame], to_sets: Callable[[pa.Array], list[np.ndarray]], least: Fraction) -> DataFrame:
     """Pairs ``a``, ``b`` of nodes that connect all texts as similar as ``least``.
 
@@ -106,10 +142,7 @@ def links(members: DataFrame, texts: Callable[[Callable], DataFrame], to_sets: C
     task should hold is cut into slices, and each pair of slices is compared in a task of its
     own, so nothing is left out however large it is.
     """
-    slices = members.groupBy("hub").agg(F.ceil(F.sum("size") / ELEMENTS_AT_ONCE).cast("int").alias("slices"))
-    own = F.pmod(F.xxhash64("node"), F.col("slices"))
-    cells = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.struct(F.least(own, k.cast("long")).alias("low"), F.greatest(own, k.cast("long")).alias("high")))
-    dealt = members.join(slices, "hub").select("hub", "node", F.explode(cells).alias("cell"))
+    dealt = cells(members, F.sum("size") / ELEMENTS_AT_ONCE).select("hub", "node", "cell")
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()

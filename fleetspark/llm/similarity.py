@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.families import families, links, segment_keys
+from fleetspark.llm.families import families, links, segment_keys, sifted, sketch
 from fleetspark.llm.graph import components
 from fleetspark.llm.text import chunks, mix, shingles, spaced_words
 from fleetspark.session import materialize, work_dir
@@ -47,13 +47,16 @@ def link_similar(
     """
     spark = docs.sparkSession
 
-    @F.arrow_udf("struct<size:int,low:long,high:long>")
+    @F.arrow_udf("struct<size:int,low:long,high:long,sketch:binary>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [(len(own), *set_sums(own)) for own in shingle_sets(texts, words)]
+            found, sketches = [], []
+            for own in shingle_sets(texts, words):
+                found.append((len(own), *set_sums(own)))
+                sketches.append(sketch(own))
             table = np.array(found, np.uint64).reshape(-1, 3).view(np.int64)
             columns = [pa.array(np.ascontiguousarray(table[:, k])) for k in range(3)]
-            yield pa.StructArray.from_arrays([columns[0].cast(pa.int32()), *columns[1:]], ["size", "low", "high"])
+            yield pa.StructArray.from_arrays([columns[0].cast(pa.int32()), *columns[1:], pa.array(sketches, pa.binary())], ["size", "low", "high", "sketch"])
 
     @F.arrow_udf("array<struct<key:long,node:long>>")
     def index(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -73,9 +76,10 @@ def link_similar(
 
     identity = ["size", "low", "high"]
     known = sets.filter((F.col("size") > 0) & F.col("doc_id").isNotNull())
-    distinct = known.groupBy(*identity).agg(F.min("doc_id").alias("doc_id"))
+    distinct = known.groupBy(*identity).agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
     members = families(rows.filter("doc_id is not null").select(F.inline(index("text"))))
-    members = materialize(members.join(distinct, F.col("node") == F.col("low")).select("hub", F.col("doc_id").alias("node"), "size"))
+    members = members.join(distinct, F.col("node") == F.col("low")).select("hub", F.col("doc_id").alias("node"), "size", "sketch")
+    members = materialize(sifted(members, least))
     texts = rows.select(F.col("doc_id").alias("node"), "text")
     found = links(members, lambda member: texts.filter(member(F.col("node"))), lambda batch: list(shingle_sets(batch, words)), least)
 
