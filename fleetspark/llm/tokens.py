@@ -123,7 +123,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def encoded_texts(encoder: PieceEncoder, texts: pa.Array, end_id: int):
     """The ids of each text in order, with ``end_id`` after them."""
-    for data, offsets in chunks(texts, 8 << 20):
+    for data, offsets in chunks(texts, 2 << 20):
         ids, before = encoder.encode(data, offsets)
         for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):
             own = np.empty(b - a + 1, "<u4")
