@@ -2,7 +2,7 @@
 
 Parquet has no MERGE, so every load is a plan over the stored table and the batch whose
 result is written as a new snapshot; the stored input is never overwritten. Reducing rows to
-one per key is an aggregate (``max_by``), which combines map-side, so a key that arrives very
+one per key is an aggregate (``max``), which combines map-side, so a key that arrives very
 many times costs no more than a few rows in the shuffle.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.operators.ordered import number_and_lead
+from fleetspark.operators.windows import order_results
 from fleetspark.schemas import STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES
 
 # Key of status changes with the device id compared as a UUID (case-insensitive).
@@ -37,12 +37,10 @@ def dedupe_records(
     (a value beats a null), so the choice never depends on arrival order. Running it again
     gives the same rows.
     """
-    others = [c for c in df.columns if c not in key]
-    row = F.struct(*[F.col(c) for c in others])
-    rank = F.struct(*[F.col(c) for c in order], row.alias("_row"))
+    others = [*order, *(c for c in df.columns if c not in key and c not in order)]
     return (
         df.groupBy(*key_columns(key, fold))
-        .agg(F.max_by(row, rank).alias("_row"))
+        .agg(F.max(F.struct(*others)).alias("_row"))
         .select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
         .select(*df.columns)
     )
@@ -57,11 +55,11 @@ def max_value(df: DataFrame, col: str) -> int:
 def assign_sequence(batch: DataFrame, start: int, order: Sequence[str] = ("page_id", "position"), name: str = "sequence_id") -> DataFrame:
     """Increasing load-order ids ``start + 1, start + 2, ...`` in ``order``.
 
-    Rows are numbered within each page and shifted by the counts of the pages before it, so
-    the numbering runs in parallel over pages; only the per-page counts are ordered as a whole.
+    Rows are sorted over all tasks and numbered within each partition, so only one count per
+    partition is ordered as a whole.
     """
-    numbered = number_and_lead(batch.drop(name) if name in batch.columns else batch, [], list(order), order[0], number="_rank")
-    return numbered.withColumn(name, F.lit(start) + F.col("_rank")).drop("_rank")
+    numbered = order_results(batch.drop(name), [F.col(c) for c in order], name)
+    return numbered.withColumn(name, F.lit(start) + F.col(name))
 
 
 def insert_new(

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from fleetspark.functions.geojson import feature_point
 from fleetspark.functions.timeutil import local_time
 from fleetspark.schemas import CITY_TZ, VEHICLE_TYPES
+from fleetspark.session import materialize
 
 WINDOW_COLUMNS = [
     "provider_id",
@@ -74,11 +75,8 @@ def order_results(df: DataFrame, order: Sequence[Column], name: str = "position"
     shifted by the row counts of the partitions before it. The tagged rows are checkpointed
     so that counting and numbering see the same partitions.
     """
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+    tagged = materialize(
+        df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
