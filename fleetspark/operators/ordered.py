@@ -139,3 +139,16 @@ def running_sum(
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)))
     out = join_summary(out, summary.select(*keys, "_offset"), keys)
     return out.withColumn(name, F.col("_offset") + F.col("_cum_local")).drop("_offset", "_cum_local")
+
+
+def latest_so_far(df: DataFrame, group: Sequence[str], ts: str, bucket: str | None, value: str, name: str) -> DataFrame:
+    """Largest ``value`` per group among the rows up to and at each row's ``ts``, bucketed as above."""
+    keys = [*group, bucket] if bucket else [*group]
+    w = Window.partitionBy(*keys).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df.withColumn(name, F.max(value).over(w))
+    if bucket is None:
+        return out
+    before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    summary = df.groupBy(*keys).agg(F.max(value).alias("_largest")).withColumn("_before", F.max("_largest").over(before))
+    out = join_summary(out, summary.select(*keys, "_before"), keys)
+    return out.withColumn(name, F.greatest(name, "_before")).drop("_before")

@@ -106,9 +106,14 @@ def record_errors(records: DataFrame) -> DataFrame:
     return df.withColumn("errors", F.array_sort(F.array_distinct(F.array_compact(codes)))).drop("_rv")
 
 
+def is_tolerated(code: Column) -> Column:
+    """Extra properties, and what ``TOLERATED`` lists, don't remove a record."""
+    return code.startswith("extra:") | code.isin(TOLERATED)
+
+
 def is_removed(errors: Column) -> Column:
-    """Any code other than extra properties and the tolerated ones removes a record."""
-    return F.exists(errors, lambda c: ~(c.startswith("extra:") | c.isin(TOLERATED)))
+    """Any code other than a tolerated one removes a record."""
+    return F.exists(errors, lambda c: ~is_tolerated(c))
 
 
 def strip_unexpected(records: DataFrame) -> DataFrame:
@@ -150,6 +155,19 @@ def kept_records(pages: DataFrame, feed: str, expected_version: str = FEED_VERSI
     return strip_unexpected(recs.filter(F.col("outcome") == "kept"))
 
 
+def kept_vehicles(pages: DataFrame, least_version: str = "0.4.1") -> DataFrame:
+    """Kept records of vehicle pages of ``least_version`` or later, as raw JSON text.
+
+    ``last_updated`` and ``ttl`` of a page apply to all its records, so a page without whole
+    numbers there fails like one without its records.
+    """
+    pp = parse_pages(pages.filter(F.col("feed") == "vehicles"))
+    recent = _version_key(F.col("version")) >= F.array(*[F.lit(int(n)) for n in least_version.split(".")])
+    whole = F.col("page_last_updated").isNotNull() & F.col("page_ttl").isNotNull()
+    recs = record_errors(page_records(pp.filter(recent & whole & (F.col("data_key") == F.col("feed")))))
+    return recs.filter(~is_removed(F.col("errors")))
+
+
 def _version_key(v: Column) -> Column:
     return F.transform(F.split(v, r"\."), lambda p: p.try_cast("int"))
 
@@ -178,8 +196,8 @@ def validation_report(pages: DataFrame, expected_version: str = FEED_VERSION) ->
     """Per (provider_id, feed): records seen, passed and removed, failed pages, verdict.
 
     ``seen`` counts records of every page, failed ones included; ``passed`` and ``removed`` only
-    surviving pages. An empty page counts as failed. ``tolerated`` counts records kept despite a
-    tolerated error or stripped properties, so that forgiven problems are reported too.
+    surviving pages. An empty page counts as failed. ``tolerated`` counts the tolerated errors of
+    all records in surviving pages, so that forgiven problems are reported too.
     """
     pp = with_page_verdict(parse_pages(pages), expected_version)
     page_level = pp.select(
@@ -193,7 +211,7 @@ def validation_report(pages: DataFrame, expected_version: str = FEED_VERSION) ->
         F.count(F.lit(1)).alias("_seen"),
         F.count_if(F.col("outcome") == "kept").alias("_passed"),
         F.count_if(F.col("outcome") == "removed").alias("_removed"),
-        F.count_if((F.col("outcome") == "kept") & (F.size("errors") > 0)).alias("_tolerated"),
+        F.sum(F.when(F.col("page_ok"), F.size(F.filter("errors", is_tolerated))).otherwise(0)).alias("_tolerated"),
     )
     joined = page_level.join(rec_level, "page_id", "left").fillna(0, subset=["_seen", "_passed", "_removed", "_tolerated"])
     return joined.groupBy("provider_id", "feed").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import load, routes, validate
 from fleetspark.plans.context import FleetTables
-from fleetspark.schemas import FEED_VERSION, STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES, TRIP_KEY, TRIP_UPDATES
+from fleetspark.schemas import FEED_VERSION, STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES, TRIP_KEY, TRIP_UPDATES, VEHICLE_KEY, VEHICLE_UPDATES
 from fleetspark.session import work_dir
 from fleetspark.sources.snapshots import write_snapshot
 from fleetspark.sources import feeds, pages, snapshots
@@ -212,6 +212,24 @@ def upsert_trips(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("provider_id", "trip_id", "trip_duration", "actual_cost", "standard_cost", "currency", "end_time")
 
 
+def merged_vehicles(stored: DataFrame, feed_pages: DataFrame) -> DataFrame:
+    """Stored vehicle snapshots with the pages' kept ones upserted; ids match in any case."""
+    ids = {"provider_id", "device_id"}
+    batch = pages.typed_vehicles(validate.kept_vehicles(feed_pages).select("page_id", "position", "record", "page_last_updated", "page_ttl"))
+    batch = _with_new_ids(load.dedupe_records(batch, VEHICLE_KEY, _BATCH_ORDER, ids), stored)
+    return load.upsert(stored, batch.select(*stored.columns), VEHICLE_KEY, VEHICLE_UPDATES, ids)
+
+
+def upsert_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle snapshots of newer feed pages merged into the stored ones, as a new snapshot."""
+    t = FleetTables(spark, folder)
+    merged = merged_vehicles(t.table("vehicles"), t.table("newer_feed_pages"))
+    return spark.read.parquet(write_snapshot(merged, work_dir(spark, "vehicles"))).select(
+        "provider_id", "device_id", "last_updated", "vehicle_id", "last_event_time", "last_event_type",
+        "last_event_type_reason", "last_event_location", "current_location", "battery_pct", "ttl", "sequence_id",
+    )
+
+
 def assign_sequence_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Load-order ids for every kept status-change record, continuing the stored table."""
     t = FleetTables(spark, folder)

@@ -215,10 +215,14 @@ def parse_trips(pages: DataFrame) -> DataFrame:
 
 def parse_vehicles(pages: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> DataFrame:
     """Vehicle pages to typed snapshots; ``last_updated`` and ``ttl`` come from the page."""
-    recs = page_records(feed_pages_only(parse_pages(pages.filter(F.col("feed") == "vehicles"))))
-    out = typed_records(recs, "vehicles", threshold)
+    return typed_vehicles(page_records(feed_pages_only(parse_pages(pages.filter(F.col("feed") == "vehicles")))), threshold)
+
+
+def typed_vehicles(records: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> DataFrame:
+    """Typed snapshots of raw vehicle records, with ``last_updated`` and ``ttl`` of their page."""
+    out = typed_records(records, "vehicles", threshold)
     return out.withColumn("last_updated", epoch_timestamp("page_last_updated", threshold)).withColumn(
-        "ttl", F.col("page_ttl").cast("int")
+        "ttl", F.col("page_ttl").try_cast("int")
     ).drop("page_last_updated", "page_ttl")
 
 
