@@ -24,7 +24,7 @@ SWEEP_CUTOFFS = (-1, 2, 3, 5, 7, 10, 14, 21, 30, 60, 90)
 def availability_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct union of idle and trip windows with wall-clock start and end."""
     t = FleetTables(spark, folder)
-    return t.availability_windows.select(
+    return t.planned_windows.select(
         "provider_id", "provider_name", "device_id", "vehicle_type", "start_event_type", "start_reason",
         "end_event_type", "end_reason", "start_time", "end_time", "start_time_local", "end_time_local",
     )
@@ -35,7 +35,7 @@ def overlapping_windows(
 ) -> DataFrame:
     """Availability windows meeting a range, open windows included."""
     t = FleetTables(spark, folder)
-    return intervals.overlapping(t.availability_windows, start, end).select(
+    return intervals.overlapping(t.planned_windows, start, end).select(
         "device_id", "start_time", "end_time", "start_reason"
     )
 
@@ -49,7 +49,7 @@ def overlapping_windows_cutoff(
 ) -> DataFrame:
     """Overlapping windows without over-long closed or stale open ones."""
     t = FleetTables(spark, folder)
-    return intervals.overlapping(t.availability_windows, start, end, cutoff).select("device_id", "start_time", "end_time")
+    return intervals.overlapping(t.planned_windows, start, end, cutoff).select("device_id", "start_time", "end_time")
 
 
 def query_availability(
@@ -66,7 +66,7 @@ def query_availability(
     """Windows of one operator and vehicle types meeting a range, by start and end event type."""
     t = FleetTables(spark, folder)
     out = intervals.query_availability(
-        t.availability_windows, start, end, provider_name, vehicle_types, start_types, end_types, cutoff
+        t.planned_windows, start, end, provider_name, vehicle_types, start_types, end_types, cutoff
     )
     return out.select("device_id", "start_time", "end_time", "end_event_type")
 
@@ -76,7 +76,7 @@ def filter_fleet(
 ) -> DataFrame:
     """Windows of one operator name in any case and a list of vehicle types."""
     t = FleetTables(spark, folder)
-    return intervals.filter_fleet(t.availability_windows, provider_name, vehicle_types).select(
+    return intervals.filter_fleet(t.planned_windows, provider_name, vehicle_types).select(
         "provider_name", "vehicle_type", "device_id", "start_time", "end_time"
     )
 

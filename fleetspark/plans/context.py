@@ -73,14 +73,16 @@ class FleetTables:
     def _timeline_input(self) -> DataFrame:
         """In-city events with the columns the timeline needs, computed once and checkpointed.
 
-        The zone test is a projected flag, filtered only after the checkpoint: a filter would
-        be pushed below the spreading exchange into a possibly single-task scan, while a
-        projection runs after it on every core.
+        Only events in the city are stored. Of a table that has to be spread first, all are: the
+        zone test is then a projected flag, since a filter would be pushed below the spreading
+        exchange into a possibly single-task scan.
         """
         cols = [*timeline.DEVICE, "provider_name", "event_location", "sequence_id", "event_time", "event_type", "event_type_reason"]
-        flagged = spread(self.status_changes.select(*cols)).withColumn(
-            "_in_city", geofence.in_zone_flag(F.col("event_location"), self.city)
-        )
+        events = self.status_changes.select(*cols)
+        dealt = spread(events)
+        flagged = dealt.withColumn("_in_city", geofence.in_zone_flag(F.col("event_location"), self.city))
+        if dealt is events:
+            return materialize(flagged.filter(F.col("_in_city")).drop("_in_city"))
         return materialize(flagged).filter(F.col("_in_city")).drop("_in_city")
 
     @cached_property
@@ -103,6 +105,12 @@ class FleetTables:
     def trip_windows(self) -> DataFrame:
         return routes.trip_windows(self.city_trips)
 
+    @cached_property
+    def planned_windows(self) -> DataFrame:
+        """The availability windows as a plan, for jobs that read them once."""
+        return windows.availability_windows(self.idle_windows, self.trip_windows, self.tz)
+
     @cached_property
     def availability_windows(self) -> DataFrame:
-        return materialize(windows.availability_windows(self.idle_windows, self.trip_windows, self.tz))
+        """The availability windows computed once, for jobs that read them several times."""
+        return materialize(self.planned_windows)

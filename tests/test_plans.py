@@ -8,7 +8,7 @@ from fleetspark.operators import availability as av
 from fleetspark.operators import routes, timeline, windows
 from fleetspark.plans.availability import PERIOD_END, PERIOD_START
 from fleetspark.plans.context import FleetTables
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 
 # Operators that would mean row-at-a-time Python, an all-pairs join, or one task for all rows.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "ArrowEvalPython", "BatchEvalPython", "SinglePartition")
@@ -45,3 +45,10 @@ def test_plain_timeline_uses_one_exchange(spark):
     plan = _executed(timeline.device_timeline(t.in_city, bucket_seconds=None))
     # Run detection and renumbering share one partitioning by device.
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_timeline_is_the_same_however_many_tasks_read_the_events(spark):
+    narrow, wide = (FleetTables(spark, data_dir("sf0.001")) for _ in range(2))
+    wide.status_changes = wide.status_changes.repartition(2 * spark.sparkContext.defaultParallelism)
+    columns = ["provider_id", "device_id", "event_time", "event_type", "row_num"]
+    assert rows_of(wide.device_timeline, columns) == rows_of(narrow.device_timeline, columns) != []
