@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.families import families, links
 from fleetspark.llm.graph import components
-from fleetspark.llm.text import byte_codes, chunks, mix
+from fleetspark.llm.text import byte_codes, chunks, mix, ragged
 from fleetspark.session import materialize, work_dir
 
-#: Bytes in a shingle of a line: long enough that unrelated lines of one language share hardly
-#: any, so the bands stay selective however many lines there are. Shorter lines than ``SHORTEST`` bytes (list marks, headings,
+#: Bytes in a shingle of a line. Shorter lines than ``SHORTEST`` bytes (list marks, headings,
 #: single words) repeat for good reasons and are always kept.
-SHINGLE, SHORTEST = 10, 40
+SHINGLE, SHORTEST = 5, 40
 #: Of ``BANDS`` bands of ``ROWS`` minima each, lines with a similarity of 0.8 share one with a
-#: probability of 1 - (1 - 0.8 ** 3) ** 7 = 0.993, and lines with 0.9 with 0.99999.
-BANDS, ROWS = 7, 3
+#: probability of 1 - (1 - 0.8 ** 5) ** 13 = 0.994. Lines of one language share a tenth of their
+#: shingles or more by chance; five minima a band keep most of these apart.
+BANDS, ROWS = 13, 5
 
 _CODES = byte_codes()
+_EMPTY = np.uint32(0xFFFFFFFF)
+#: For each minimum of a line the others in an order of its own.
+_OTHERS = np.stack([k + 1 + np.random.default_rng(k).permutation(BANDS * ROWS - 1) for k in range(BANDS * ROWS)]) % (BANDS * ROWS)
 LINES = "array<struct<place:int,line:long,size:int,keys:array<long>>>"
 
 
@@ -46,20 +49,35 @@ def line_shingles(data: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
+def minima(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``BANDS * ROWS`` minima for each span: its shingles are dealt to as many places by their hash.
+
+    A place without shingles takes the minimum of the first other one that has some, in the same
+    order for every span, so two spans have as many minima in common as their sets are similar.
+    """
+    n = BANDS * ROWS
+    counts = ends - starts - SHINGLE + 1
+    own = mix(hashes[ragged(starts, counts)])
+    place = ((own >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+    dealt = np.full(len(starts) * n, _EMPTY, np.uint32)
+    np.minimum.at(dealt, np.repeat(np.arange(len(starts)) * n, counts) + place, own.astype(np.uint32))
+    lowest = dealt.copy()
+    row, place = np.divmod(np.flatnonzero(dealt == _EMPTY), n)
+    for k in range(n - 1):
+        if not len(row):
+            break
+        found = dealt[row * n + _OTHERS[place, k]]
+        lowest[row * n + place] = found
+        row, place = row[found == _EMPTY], place[found == _EMPTY]
+    return lowest.reshape(-1, n)
+
+
 def band_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """``BANDS`` keys for each span, equal for two spans where all minima of a band are."""
-    small = (hashes >> np.uint64(16)).astype(np.uint32)
-    small = np.append(small, np.uint32(0xFFFFFFFF))
-    cuts = np.stack([starts, ends - SHINGLE + 1], 1).ravel()
-    keys = np.empty((len(starts), BANDS), np.uint64)
-    seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32)
-    for band in range(BANDS):
-        key = np.full(len(starts), band + 1, np.uint64)
-        for row in range(ROWS):
-            k = 2 * (band * ROWS + row)
-            lowest = np.minimum.reduceat((small ^ seeds[k]) * (seeds[k + 1] | np.uint32(1)), cuts)[::2]
-            key = mix(key * np.uint64(0xD6E8FEB86659FD93) + lowest)
-        keys[:, band] = key
+    lowest = minima(hashes, starts, ends)
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(starts), 1))
+    for row in range(ROWS):
+        keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + lowest[:, row::ROWS])
     return keys
 
 
@@ -159,7 +177,7 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: Fraction = Fraction(4, 5), keep_emptied: bool = True) -> DataFrame:
     """Keep one line of each group of equal or similar lines, and every short or empty line.
 
-    Lines are alike when the Jaccard similarity of their sets of ten-byte shingles is ``least``
+    Lines are alike when the Jaccard similarity of their sets of five-byte shingles is ``least``
     or more. The line kept is the first by document id and place. All columns and rows stay;
     only the text changes. A null text stays null, and documents without an id stay whole. Rows
     with equal ids lose the same places. Unless ``keep_emptied``, documents go that have nothing

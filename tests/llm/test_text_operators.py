@@ -161,6 +161,22 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(table(spark, odd_rows())).count() == len(odd_rows())
 
 
+def test_lines_with_changed_words_are_alike(spark):
+    rng = random.Random(14)
+    rows, alike = [], set()
+    for i in range(0, 600, 2):
+        line = sentence(rng, 24).split()
+        edited = [*line]
+        for at in rng.sample(range(24), 2):
+            edited[at] = f"q{at}"
+        a, b = ({x[k : k + 5] for k in range(len(x) - 4)} for x in (" ".join(line), " ".join(edited)))
+        alike |= {i + 1} if len(a & b) >= 0.8 * len(a | b) else set()
+        rows += [(i, " ".join(line)), (i + 1, " ".join(edited))]
+    left = {r["doc_id"] for r in line_dedup.drop_repeated_lines(table(spark, rows), keep_emptied=False).collect()}
+    gone = {i for i, _ in rows} - left
+    assert len(alike) > 50 and gone <= alike and len(gone) >= 0.97 * len(alike)
+
+
 def test_fingerprints_of_edits(spark):
     rng = random.Random(5)
     rows = [(i * 7 % 31, sentence(rng, 5 + 20 * i)) for i in range(31)] + [(40, None), (41, "é" * 9)]
