@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.families import families, links
 from fleetspark.llm.graph import components
-from fleetspark.llm.text import byte_codes, chunks, mix, ragged
+from fleetspark.llm.text import byte_codes, chunks, mix, ragged, spaced_words
 from fleetspark.session import materialize, work_dir
 
-#: Bytes in a shingle of a line. Shorter lines than ``SHORTEST`` bytes (list marks, headings,
-#: single words) repeat for good reasons and are always kept.
-SHINGLE, SHORTEST = 5, 40
+#: Bytes in a shingle of a line; shorter lines are alike only if they are equal.
+SHINGLE = 5
 #: Of ``BANDS`` bands of ``ROWS`` minima each, lines with a similarity of 0.8 share one with a
 #: probability of 1 - (1 - 0.8 ** 5) ** 13 = 0.994. Lines of one language share a tenth of their
 #: shingles or more by chance; five minima a band keep most of these apart.
 BANDS, ROWS = 13, 5
 
 _CODES = byte_codes()
+_WORDS = spaced_words()
 _EMPTY = np.uint32(0xFFFFFFFF)
 #: For each minimum of a line the others in an order of its own.
 _OTHERS = np.stack([k + 1 + np.random.default_rng(k).permutation(BANDS * ROWS - 1) for k in range(BANDS * ROWS)]) % (BANDS * ROWS)
@@ -82,9 +82,10 @@ def band_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def inspect_lines() -> F.arrow_udf:
-    """A UDF from whole texts to their lines of ``SHORTEST`` bytes or more: place, hash, size, keys.
+    """A UDF from whole texts to their lines that are not blank: place, hash, size, keys.
 
-    The keys of a line stand with its first copy in a batch only.
+    The keys of a line stand with its first copy in a chunk of text only; lines without a shingle
+    have none.
     """
 
     @F.arrow_udf(LINES)
@@ -93,16 +94,17 @@ def inspect_lines() -> F.arrow_udf:
             parts, counts = [], [np.zeros(1, np.int64)]
             for data, offsets in chunks(texts):
                 starts, ends, before = line_spans(data, offsets)
-                long = np.flatnonzero(ends - starts >= SHORTEST)
-                counts.append(np.diff(np.searchsorted(long, before)))
-                place = long - np.repeat(before[:-1], counts[-1])
-                hashes = line_shingles(data)
-                names = line_names(hashes, starts[long], ends[long])
+                inked = np.concatenate([[0], np.cumsum(_WORDS.word_bytes[data])])
+                full = np.flatnonzero(inked[ends] > inked[starts])
+                counts.append(np.diff(np.searchsorted(full, before)))
+                place = full - np.repeat(before[:-1], counts[-1])
+                starts, ends = starts[full], ends[full]
+                names = _WORDS.hashes(data, starts, ends)
                 _, first = np.unique(names, return_index=True)
-                keyed = np.zeros(len(long), bool)
+                keyed = np.zeros(len(full), bool)
                 keyed[first] = True
-                keys = band_keys(hashes, starts[long[keyed]], ends[long[keyed]]) if len(first) else np.zeros((0, BANDS), np.uint64)
-                parts.append((place, names, (ends - starts)[long], keyed, keys))
+                keyed &= ends - starts >= SHINGLE
+                parts.append((place, names, ends - starts, keyed, band_keys(line_shingles(data), starts[keyed], ends[keyed])))
             if not parts:
                 yield pa.array([[]] * len(texts), KIND)
                 continue
@@ -117,17 +119,6 @@ def inspect_lines() -> F.arrow_udf:
 KIND = pa.list_(pa.struct([("place", pa.int32()), ("line", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64()))]))
 
 
-def line_names(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each line from its shingles and where in the line they stand."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts - SHINGLE + 1
-    at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
-    within = (at - np.repeat(starts, lengths)).astype(np.uint64)
-    sums = np.add.reduceat((hashes[at] + within) * (hashes[at] | np.uint64(1)), np.cumsum(lengths) - lengths)
-    return mix(sums + lengths.astype(np.uint64))
-
-
 def line_sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each line."""
     out = []
@@ -144,9 +135,9 @@ def candidate_lines(docs: DataFrame, member) -> DataFrame:
         for batch in batches:
             for data, offsets in chunks(batch.column(0)):
                 starts, ends, _ = line_spans(data, offsets)
-                long = ends - starts >= SHORTEST
+                long = ends - starts >= SHINGLE
                 starts, ends = starts[long], ends[long]
-                names, first = np.unique(line_names(line_shingles(data), starts, ends), return_index=True)
+                names, first = np.unique(_WORDS.hashes(data, starts, ends), return_index=True)
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array([raw[starts[i] : ends[i]].decode() for i in first.tolist()], pa.string())], ["node", "text"])
 
@@ -175,13 +166,13 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: Fraction = Fraction(4, 5), keep_emptied: bool = True) -> DataFrame:
-    """Keep one line of each group of equal or similar lines, and every short or empty line.
+    """Keep one line of each group of equal or similar lines, and every blank line.
 
-    Lines are alike when the Jaccard similarity of their sets of five-byte shingles is ``least``
-    or more. The line kept is the first by document id and place. All columns and rows stay;
-    only the text changes. A null text stays null, and documents without an id stay whole. Rows
-    with equal ids lose the same places. Unless ``keep_emptied``, documents go that have nothing
-    but white space left after losing lines.
+    Lines are alike when they are equal but for the case of A-Z, or the Jaccard similarity of
+    their sets of five-byte shingles is ``least`` or more. The line kept is the first by document
+    id and place. All columns and rows stay; only the text changes. A null text stays null, and
+    documents without an id stay whole. Rows with equal ids lose the same places. Unless
+    ``keep_emptied``, documents go that have nothing but white space left after losing lines.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     found = repeated_lines(rows, least).select(F.col("doc_id").alias("line_dedup_id"), F.col("places").alias("line_dedup_places"))

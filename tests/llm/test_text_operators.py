@@ -153,7 +153,7 @@ def test_repeated_lines(spark):
     near = shared + "!"
     rows = [(2, f"{shared}\nshort\n\n{other}"), (1, f"begin\n{shared}\nshort"), (3, near), (4, None), (5, ""), (None, shared), (6, f"{other} x\nown")]
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()}
-    assert left == {1: f"begin\n{shared}\nshort", 2: f"short\n\n{other}", 3: "", 4: None, 5: "", None: shared, 6: "own"}
+    assert left == {1: f"begin\n{shared}\nshort", 2: f"\n{other}", 3: "", 4: None, 5: "", None: shared, 6: "own"}
     full = line_dedup.drop_repeated_lines(table(spark, rows), keep_emptied=False)
     assert full.columns == table(spark, rows).columns
     assert {r["doc_id"] for r in full.collect()} == {1, 2, 4, 5, None, 6}
@@ -161,6 +161,12 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(table(spark, odd_rows())).count() == len(odd_rows())
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "Title\n \t\n漢字\nab"), (2, "title\n \t\n漢字\nac\n\nAB"), (3, "All rights reserved.\nab"), (4, "All rights reserved.")]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()}
+    assert left == {1: rows[0][1], 2: " \t\nac\n", 3: "All rights reserved.", 4: ""}
+
+
 def test_lines_with_changed_words_are_alike(spark):
     rng = random.Random(14)
     rows, alike = [], set()
