@@ -103,22 +103,23 @@ def styles(pages: DataFrame) -> DataFrame:
 
     The importance is the entropy of what pages show there, as a share of the most it could be:
     0 where all pages of the site have the same blocks, 1 where each has its own. Presentation
-    (how many blocks) and content (their text) count for what differs more.
+    (how many blocks) and content (their text) count for what differs more. Copies of a page count
+    as one, or an article with many copies would pass for what the site's pages share.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for host, page, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 merged: dict[str, list[str]] = {}
                 for b in blocks(html):
                     merged.setdefault(b.path, []).append(b.text)
-                rows += [(host, path, len(found), "\n".join(found)) for path, found in merged.items()]
-            columns = [*zip(*rows, strict=True)] or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.string()), strict=True)], ["host", "path", "count", "text"])
+                rows += [(host, page, path, len(found), "\n".join(found)) for path, found in merged.items()]
+            columns = [*zip(*rows, strict=True)] or [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.string()), strict=True)], ["host", "page", "path", "count", "text"])
 
-    shown = pages.select("host", "html").mapInArrow(read, "host string, path string, count int, text string")
-    shown = shown.select("host", "path", "count", F.xxhash64("text").alias("text"))
+    shown = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(read, "host string, page long, path string, count int, text string")
+    shown = shown.select("host", "page", "path", "count", F.xxhash64("text").alias("text")).distinct()
     same = shown.groupBy("host", "path", "text", "count").agg(F.count("*").alias("c"))
     looks = same.groupBy("host", "path", "count").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.log("c")).alias("texts"))
     own = looks.groupBy("host", "path").agg(F.sum("c").alias("n"), F.sum("texts").alias("texts"), F.sum(F.col("c") * F.log("c")).alias("counts"))

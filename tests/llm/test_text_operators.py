@@ -289,6 +289,18 @@ def test_page_text(spark):
     assert html_text.extract(df.limit(0)).count() == 0
 
 
+def page_texts(spark, pages: list[str]) -> list[str]:
+    """Main text of pages of one site."""
+    df = spark.createDataFrame([(i, "https://site.test/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in html_text.extract(df).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_do_not_hide_its_text(spark):
+    pages = [f"<p>Story {max(i, 30)}</p><div>Menu</div>" for i in range(40)]
+    assert page_texts(spark, pages) == [f"Story {max(i, 30)}" for i in range(40)]
+
+
+
 def labelled(spark):
     """Made-up insults for the test: 'zorgle' with endings, and 'zorglemint', a harmless plant."""
     rng = random.Random(9)
