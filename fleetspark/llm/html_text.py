@@ -17,6 +17,8 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: What a class says that an element has or lacks, not what it is.
+_TRAIT = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]*")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 #: Elements that begin and end a block of text.
@@ -50,15 +52,25 @@ class Block:
 
 
 def blocks(html: str) -> list[Block]:
-    """The blocks of text of a page in order; references decoded, white space made single."""
+    """The blocks of text of a page in order; references decoded, white space made single.
+
+    A word in a class, id or role marks an element as not the article, unless the element contains
+    the article or most of the page's text: then the word tells of a part or a trait of the page.
+    """
     out: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    held: list[int] = []  # characters in each element marked by a word
+    around: set[int] = set()  # of these, the ones that contain the article
+    above: list[tuple[int, ...]] = []  # for each block, the ones it stands in
     text: list[str] = []
 
     def close() -> None:
         if words := " ".join(unescape("".join(text)).split()):
-            _, path, article, aside = next((x for x in reversed(stack) if x[0] in BLOCKS), stack[0])
+            _, path, article, aside, marked = next((x for x in reversed(stack) if x[0] in BLOCKS), stack[0])
             out.append(Block(path, words, article, aside))
+            above.append(marked)
+            for k in marked:
+                held[k] += 0 if aside else len(words)
         text.clear()
 
     at = 0
@@ -86,15 +98,21 @@ def blocks(html: str) -> list[Block]:
                 if stack[k][0] in BLOCKS:
                     break
         if name not in EMPTY:
-            _, path, article, aside = stack[-1]
+            _, path, article, aside, marked = stack[-1]
             marks = " ".join(x.strip("\"'") for x in _MARKED.findall(m[4])).lower() if m[4] else ""
-            article = article or name in ("article", "main") or marks == "main"
-            aside = aside or name in ASIDE or (name == "header" and not article) or bool(m[4]) and (
-                not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks)) or _HIDDEN.search(m[4]) is not None
-            )
-            stack.append((name, f"{path}/{name}.{marks}" if name in BLOCKS else path, article, aside))
+            if marks and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", _TRAIT.sub("", marks))):
+                marked = (*marked, len(held))
+                held.append(0)
+            if not article and (name in ("article", "main") or marks == "main"):
+                article = True
+                around.update(marked)
+            aside = aside or name in ASIDE or (name == "header" and not article) or bool(m[4]) and _HIDDEN.search(m[4]) is not None
+            stack.append((name, f"{path}/{name}.{marks}" if name in BLOCKS else path, article, aside, marked))
     text.append(html[at:])
     close()
+    most = sum(len(b.text) for b in out if not b.aside) / 2
+    for b, marked in zip(out, above, strict=True):
+        b.aside = b.aside or any(held[k] <= most and k not in around for k in marked)
     return out
 
 

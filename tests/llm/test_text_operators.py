@@ -301,6 +301,13 @@ def test_copies_of_a_page_do_not_hide_its_text(spark):
 
 
 
+def test_words_in_the_class_of_a_wrapper_drop_no_article(spark):
+    story = "<p>A story of some length</p>"
+    pages = [f'<body class="post no-sidebar">{story}', f'<div class="content banner">{story}<div class="share">Share</div></div>', f'<body class="social"><div>{"Much else " * 9}</div><article>{story}</article>']
+    assert [page_texts(spark, [p]) for p in pages] == [["A story of some length"]] * 3
+
+
+
 def labelled(spark):
     """Made-up insults for the test: 'zorgle' with endings, and 'zorglemint', a harmless plant."""
     rng = random.Random(9)
