@@ -35,8 +35,11 @@ ASIDE_WORDS = frozenset(
     "nav navbar navigation newsletter notice popup promo promoted related replies reply respond share sharing sidebar signup social sponsor sponsored "
     "subscribe widget".split()
 )
-#: A style seen on fewer pages of a site than this says nothing about the site.
-PAGES = 8
+#: Pages with text of their own that each style is taken to have been seen on besides: the fewer
+#: pages a site has, the less a repeat says.
+PRIOR = 0.5
+#: Parts of classes and ids with a digit mostly name one page, as in ``post-17``.
+_NUMBERED = re.compile(r"[a-z]*\d\w*")
 #: Least importance of what is kept: in the article, where only plain repeats go, and elsewhere.
 IN_ARTICLE, ELSEWHERE = 0.1, 0.5
 
@@ -107,7 +110,7 @@ def blocks(html: str) -> list[Block]:
                 article = True
                 around.update(marked)
             aside = aside or name in ASIDE or (name == "header" and not article) or bool(m[4]) and _HIDDEN.search(m[4]) is not None
-            stack.append((name, f"{path}/{name}.{marks}" if name in BLOCKS else path, article, aside, marked))
+            stack.append((name, f"{path}/{name}.{_NUMBERED.sub('', marks)}" if name in BLOCKS else path, article, aside, marked))
     text.append(html[at:])
     close()
     most = sum(len(b.text) for b in out if not b.aside) / 2
@@ -120,7 +123,7 @@ def styles(pages: DataFrame) -> DataFrame:
     """The merged tree of each site: ``host``, ``path``, ``n`` pages and ``importance`` of each style.
 
     The importance is the entropy of what pages show there, as a share of the most it could be:
-    0 where all pages of the site have the same blocks, 1 where each has its own. Presentation
+    near 0 where many pages of the site have the same blocks, 1 where each has its own. Presentation
     (how many blocks) and content (their text) count for what differs more. Copies of a page count
     as one, or an article with many copies would pass for what the site's pages share.
     """
@@ -142,7 +145,8 @@ def styles(pages: DataFrame) -> DataFrame:
     looks = same.groupBy("host", "path", "count").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.log("c")).alias("texts"))
     own = looks.groupBy("host", "path").agg(F.sum("c").alias("n"), F.sum("texts").alias("texts"), F.sum(F.col("c") * F.log("c")).alias("counts"))
     entropy = lambda part: 1 - F.col(part) / F.col("n") / F.log("n")
-    return own.filter(F.col("n") >= PAGES).select("host", "path", "n", F.greatest(entropy("texts"), entropy("counts")).alias("importance"))
+    importance = (F.col("n") * F.greatest(entropy("texts"), entropy("counts")) + PRIOR) / (F.col("n") + PRIOR)
+    return own.filter("n > 1").select("host", "path", "n", importance.alias("importance"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

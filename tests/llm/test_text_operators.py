@@ -308,6 +308,13 @@ def test_words_in_the_class_of_a_wrapper_drop_no_article(spark):
 
 
 
+def test_menus_of_small_sites_and_numbered_elements(spark):
+    pages = [f'<div id="post-{i}"><div class="top">Always here</div><p>Story {i}</p></div>' for i in range(12)]
+    assert page_texts(spark, pages[:2]) == ["Story 0", "Story 1"]
+    assert page_texts(spark, pages) == [f"Story {i}" for i in range(12)]
+
+
+
 def labelled(spark):
     """Made-up insults for the test: 'zorgle' with endings, and 'zorglemint', a harmless plant."""
     rng = random.Random(9)
