@@ -18,9 +18,9 @@ from fleetspark.session import materialize, work_dir
 #: Bytes in a shingle of a line; shorter lines are alike only if they are equal.
 SHINGLE = 5
 #: Of ``BANDS`` bands of ``ROWS`` minima each, lines with a similarity of 0.8 share one with a
-#: probability of 1 - (1 - 0.8 ** 5) ** 13 = 0.994. Lines of one language share a tenth of their
-#: shingles or more by chance; five minima a band keep most of these apart.
-BANDS, ROWS = 13, 5
+#: probability of 1 - (1 - 0.8 ** 6) ** 17 = 0.994. Lines of one language share a tenth of their
+#: shingles or more by chance; six minima a band keep most of these apart.
+BANDS, ROWS = 17, 6
 
 _CODES = byte_codes()
 _WORDS = spaced_words()
@@ -81,11 +81,11 @@ def band_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return keys
 
 
-def inspect_lines() -> F.arrow_udf:
+def inspect_lines(with_keys: bool) -> F.arrow_udf:
     """A UDF from whole texts to their lines that are not blank: place, hash, size, keys.
 
-    The keys of a line stand with its first copy in a chunk of text only; lines without a shingle
-    have none.
+    Only ``with_keys`` lines have keys, and then with their first copy in a chunk of text only;
+    lines without a shingle have none.
     """
 
     @F.arrow_udf(LINES)
@@ -100,11 +100,12 @@ def inspect_lines() -> F.arrow_udf:
                 place = full - np.repeat(before[:-1], counts[-1])
                 starts, ends = starts[full], ends[full]
                 names = _WORDS.hashes(data, starts, ends)
-                _, first = np.unique(names, return_index=True)
-                keyed = np.zeros(len(full), bool)
-                keyed[first] = True
-                keyed &= ends - starts >= SHINGLE
-                parts.append((place, names, ends - starts, keyed, band_keys(line_shingles(data), starts[keyed], ends[keyed])))
+                keyed, keys = np.zeros(len(full), bool), np.zeros((0, BANDS), np.uint64)
+                if with_keys:
+                    keyed[np.unique(names, return_index=True)[1]] = True
+                    keyed &= ends - starts >= SHINGLE
+                    keys = band_keys(line_shingles(data), starts[keyed], ends[keyed])
+                parts.append((place, names, ends - starts, keyed, keys))
             if not parts:
                 yield pa.array([[]] * len(texts), KIND)
                 continue
@@ -151,10 +152,11 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     """
     spark = docs.sparkSession
     path = work_dir(spark, "lines")
-    docs.select("doc_id", F.inline(inspect_lines()("text"))).write.parquet(path)
+    docs.select("doc_id", F.inline(inspect_lines(False)("text"))).drop("keys").write.parquet(path)
     lines = spark.read.parquet(path)
-    members = families(lines.select(F.explode("keys").alias("key"), F.col("line").alias("node")))
-    sizes = lines.filter("keys is not null and size(keys) > 0").groupBy(F.col("line").alias("node")).agg(F.max("size").alias("size"))
+    keyed = docs.select(F.inline(inspect_lines(True)("text")))  # written nowhere: the keys outweigh the lines
+    members = families(keyed.select(F.explode("keys").alias("key"), F.col("line").alias("node")))
+    sizes = lines.groupBy(F.col("line").alias("node")).agg(F.max("size").alias("size"))
     members = materialize(members.join(sizes, "node"))
     near = components(links(members, lambda member: candidate_lines(docs, member), line_sets, least))
 
