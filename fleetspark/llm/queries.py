@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, fingerprints, html_text, language, line_dedup, packing, quality, similarity, token_files, tokens, toxicity
+from fleetspark.llm import collocations, decontamination, fingerprints, html_text, language, line_dedup, packing, quality, repeated_spans, similarity, token_files, tokens, toxicity
 from fleetspark.session import work_dir
 
 
@@ -84,3 +84,14 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of all documents under a model of those labelled good, and which to keep."""
     trusted = table(spark, folder, "labels").filter("quality = 1").select("doc_id")
     return quality.classify(table(spark, folder, "documents"), trusted)
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without runs of 13 words that an earlier document has, as a digest of what is left."""
+    left = repeated_spans.drop_repeated_spans(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
