@@ -14,7 +14,7 @@ from fleetspark.llm.text import Words, chunks, mix, ragged
 from fleetspark.session import work_dir
 
 #: Bytes of text that a task indexes at once.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 7 << 20
 #: Phrases whose text is written out at once.
 PHRASES_AT_ONCE = 200_000
 
@@ -102,7 +102,7 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.uint64,
             key = (lang, own.column(1)[0].as_py())
             for data, offsets in chunks(own.column(2)):
                 held.setdefault(key, Shard()).add(finder, data, offsets)
-                if sum(s.size for s in held.values()) > 2 * SHARD_BYTES or held[key].size > SHARD_BYTES:
+                if sum(s.size for s in held.values()) > 3 * SHARD_BYTES // 2 or held[key].size > SHARD_BYTES:
                     yield closed(max(held, key=lambda x: held[x].size))
     for key in list(held):
         yield closed(key)
