@@ -86,7 +86,7 @@ def grow(leaves: DataFrame) -> Forest:
         sizes = nodes.groupBy("tree").agg(F.count("*").alias("n"))
         path = work_dir(spark, "tree-nodes")
         block = F.floor(F.col("rank") / SPAN).alias("block")
-        dealt = nodes.join(sizes, "tree").select("tree", block, "rank", "digest", "n")
+        dealt = nodes.join(sizes, "tree").select("tree", block, "rank", "digest", "n").repartition("tree", "block")  # the join may have put a tree in one task
         dealt.groupBy("tree", "block").applyInArrow(fold, "tree string, block long, digest string, children array<string>, top boolean").write.parquet(path)
         layer = spark.read.parquet(path)
         layers.append(layer.filter("not top").drop("top"))
