@@ -14,6 +14,9 @@ from fleetspark.llm.membership import maybe_members, share_members
 from fleetspark.llm.text import Words, chunks, mix
 from fleetspark.session import work_dir
 
+#: Most keys that a join sends to every task.
+COMMON = 1000
+
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -73,6 +76,18 @@ class Edges:
         return before, after
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Join a written table with one row a key, whose ``n`` says how many rows of the table have it.
+
+    Keys that hold over 1/``COMMON`` of the rows are fewer than ``COMMON``, whatever the data. They
+    are sent to all tasks, so the rows of a common key stay spread; the others meet by key.
+    """
+    least = rows.count() // COMMON
+    common, others = keys.filter(F.col("n") > least), keys.filter(F.col("n") <= least)
+    rest = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(others, key)
+    return rows.join(F.broadcast(common), key).unionByName(rest)
+
+
 def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     """Spans of words that also stand in a row in a document with a smaller id.
 
@@ -139,8 +154,8 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     path = work_dir(spark, "paths")
     docs.select("doc_id", "version", "text").mapInArrow(find_paths, "doc_id long, version long, path binary, place int, words int").write.parquet(path)
     paths = spark.read.parquet(path)
-    sources = paths.groupBy("path").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter("source < last").select("path", "source")
-    later = paths.join(sources, "path").filter("doc_id > source")
+    sources = paths.groupBy("path").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    later = join_counted(paths, sources.filter("source < last"), "path").filter("doc_id > source")
     return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "words")).alias("spans"))
 
 
