@@ -40,8 +40,8 @@ class PieceEncoder:
     def __init__(self, spec: str, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         parts = json.loads(spec)
+        self.added = [x["content"].encode() for x in parts["added_tokens"]]
         # A tokenizer of lower-cased words drops white space; the others keep it before the word.
         self.words_only = "Lowercase" in json.dumps(parts["normalizer"])
         self.same = np.arange(256, dtype=np.uint8)
@@ -99,6 +99,19 @@ class PieceEncoder:
         return self.ids[ragged(self.at[own], counts)], before[np.searchsorted(starts, offsets)]
 
 
+    def whole(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[int]]:
+        """The ids of the texts that contain an added token, such as an end mark: no piece may cut it."""
+        raw, found = data.tobytes(), {}
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                k = int(np.searchsorted(offsets, at, "right")) - 1
+                if at + len(token) <= offsets[k + 1] and k not in found:
+                    found[k] = self.tokenizer.encode(raw[offsets[k] : offsets[k + 1]].decode(), add_special_tokens=False).ids
+                at = raw.find(token, offsets[k + 1] if k in found else at + 1)
+        return found
+
+
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """First bytes of the pieces.
 
@@ -125,8 +138,10 @@ def encoded_texts(encoder: PieceEncoder, texts: pa.Array, end_id: int):
     """The ids of each text in order, with ``end_id`` after them."""
     for data, offsets in chunks(texts, 2 << 20):
         ids, before = encoder.encode(data, offsets)
-        for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):
-            own = np.empty(b - a + 1, "<u4")
-            own[:-1] = ids[a:b]
+        whole = encoder.whole(data, offsets)
+        for k, (a, b) in enumerate(zip(before[:-1].tolist(), before[1:].tolist(), strict=True)):
+            found = whole.get(k, ids[a:b])
+            own = np.empty(len(found) + 1, "<u4")
+            own[:-1] = found
             own[-1] = end_id
             yield own

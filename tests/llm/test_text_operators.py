@@ -220,10 +220,9 @@ def test_word_packing_round_trip():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_the_tokenizers(name):
-    texts = ["", "  lead  two\n\n x  y  é q\x1c!\x1c ", "it's 12 'LL's  a.b,C É", "日本 語 a　 b  c  ", "á É ﬁ İI ΑΣ", "<|endoftext|> a<|endoftext|>b", "x" * 3000, " \n"]
+    texts = ["", "  lead  two\n\n x  y  é q\x1c!\x1c ", "it's 12 'LL's  a.b,C É", "日本 語 a　 b  c  ", "á É ﬁ İI ΑΣ", "<|endoftext|> a<|endoftext|>b", "plain <|endof", "text|> text", "A <|startoftext|>", "x" * 3000, " \n"]
     encoder = tokens.PieceEncoder(tokens.tokenizer_spec(None, name), most=20)
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    plain.encode_special_tokens = True
     for _ in range(2):
         found = list(tokens.encoded_texts(encoder, pa.array([*texts, None]), 7))
         assert [x[:-1].tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
