@@ -16,6 +16,8 @@ from fleetspark.session import materialize
 
 #: Set elements that one task compares at once, over all texts of a family.
 ELEMENTS_AT_ONCE = 3_000_000
+#: Sets of small families that are compared in one go, each with those of its own family.
+SETS_AT_ONCE = 600
 #: Counters in a sketch of a set, and sketches that one task compares with each other.
 COUNTERS, SKETCHES_AT_ONCE = 256, 4000
 #: Bits of the filter that spares rows without a family the shuffle; 8 MB whatever the input.
@@ -130,7 +132,7 @@ def sifted(members: DataFrame, least: Fraction) -> DataFrame:
             kept[i] = near.any()
         return table.select(["hub", "node", "size"]).filter(pa.array(kept))
 
-    dealt = cells(members, F.count("*") / SKETCHES_AT_ONCE)
+    dealt = cells(members, F.count("*") / SKETCHES_AT_ONCE).repartition("hub", "cell")  # or a family's cells share a task
     return dealt.groupBy("hub", "cell").applyInArrow(sift, "hub long, node long, size int").distinct()
 
 
@@ -144,13 +146,46 @@ def links(members: DataFrame, texts: Callable[[Callable], DataFrame], to_sets: C
     """
     dealt = cells(members, F.sum("size") / ELEMENTS_AT_ONCE).select("hub", "node", "cell")
 
-    def compare(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
-        found = linked(to_sets(table["text"].combine_chunks()), least) if len(nodes) > 1 else []
-        pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for family, nodes, found in whole_groups(batches, SETS_AT_ONCE):
+            sets = to_sets(found)
+            if family[0] != family[-1]:  # no element of one family equals any of another
+                sets = [mix(own ^ key) for own, key in zip(sets, mix(family.astype(np.uint64)), strict=True)]
+            pairs = nodes[np.array(linked(sets, least), np.int64).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return dealt.join(texts(member_filter(members)), "node").groupBy("hub", "cell").applyInArrow(compare, "a long, b long")
+    rows = dealt.join(texts(member_filter(members)), "node").select("hub", "cell", "node", "text")
+    return rows.repartition("hub", "cell").sortWithinPartitions("hub", "cell").mapInArrow(compare, "a long, b long")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Rows sorted by ``hub`` and ``cell`` in runs of whole groups with ``least`` rows or more.
+
+    Gives each row's group number, its ``node`` and its ``text``.
+    """
+    held: pa.Table | None = None
+
+    def groups(table: pa.Table) -> np.ndarray:
+        hub, cell = table["hub"].to_numpy(), table["cell"].combine_chunks()
+        low, high = cell.field("low").to_numpy(), cell.field("high").to_numpy()
+        new = (hub[1:] != hub[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        return np.concatenate([[0], np.cumsum(new)])
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        if held.num_rows < least:
+            continue
+        number = groups(held)
+        starts = np.flatnonzero(np.diff(number, prepend=-1))
+        first = 0
+        while (k := int(np.searchsorted(starts, first + least))) < len(starts):
+            own = held.slice(first, starts[k] - first)
+            yield number[first : starts[k]], own["node"].to_numpy(), own["text"].combine_chunks()
+            first = int(starts[k])
+        held = held.slice(first)
+    if held is not None and held.num_rows:
+        yield groups(held), held["node"].to_numpy(), held["text"].combine_chunks()
 
 
 def segments(size: int, least: Fraction) -> int:

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.families import families, links
+from fleetspark.llm.families import families, links, member_filter
 from fleetspark.llm.graph import components
-from fleetspark.llm.text import byte_codes, chunks, mix, ragged, spaced_words
+from fleetspark.llm.joins import join_counted
+from fleetspark.llm.text import CHUNK_BYTES, byte_codes, chunks, mix, ragged, spaced_words
 from fleetspark.session import materialize, work_dir
 
 #: Bytes in a shingle of a line; shorter lines are alike only if they are equal.
@@ -27,7 +28,6 @@ _WORDS = spaced_words()
 _EMPTY = np.uint32(0xFFFFFFFF)
 #: For each minimum of a line the others in an order of its own.
 _OTHERS = np.stack([k + 1 + np.random.default_rng(k).permutation(BANDS * ROWS - 1) for k in range(BANDS * ROWS)]) % (BANDS * ROWS)
-LINES = "array<struct<place:int,line:long,size:int,keys:array<long>>>"
 
 
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,43 +81,47 @@ def band_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return keys
 
 
-def inspect_lines(with_keys: bool) -> F.arrow_udf:
-    """A UDF from whole texts to their lines that are not blank: place, hash, size, keys.
+class Lines:
+    """The lines of a chunk of texts that are not blank: text, place in it, bytes and hash."""
 
-    Only ``with_keys`` lines have keys, and then with their first copy in a chunk of text only;
-    lines without a shingle have none.
-    """
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        starts, ends, before = line_spans(data, offsets)
+        inked = np.concatenate([[0], np.cumsum(_WORDS.word_bytes[data])])
+        full = np.flatnonzero(inked[ends] > inked[starts])
+        self.data, self.starts, self.ends = data, starts[full], ends[full]
+        self.text = np.searchsorted(before, full, "right") - 1
+        self.place = full - before[self.text]
+        self.names = _WORDS.hashes(data, self.starts, self.ends)
+
+
+def find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``place``, hash ``line`` and ``size`` of every line."""
+    for batch in batches:
+        row = 0
+        for data, offsets in chunks(batch.column(1)):
+            own = Lines(data, offsets)
+            columns = [batch.column(0).take(pa.array(own.text + row)), pa.array(own.place.astype(np.int32)), pa.array(own.names.view(np.int64)), pa.array((own.ends - own.starts).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "line", "size"])
+            row += len(offsets) - 1
 
-    @F.arrow_udf(LINES)
-    def inspect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts, counts = [], [np.zeros(1, np.int64)]
-            for data, offsets in chunks(texts):
-                starts, ends, before = line_spans(data, offsets)
-                inked = np.concatenate([[0], np.cumsum(_WORDS.word_bytes[data])])
-                full = np.flatnonzero(inked[ends] > inked[starts])
-                counts.append(np.diff(np.searchsorted(full, before)))
-                place = full - np.repeat(before[:-1], counts[-1])
-                starts, ends = starts[full], ends[full]
-                names = _WORDS.hashes(data, starts, ends)
-                keyed, keys = np.zeros(len(full), bool), np.zeros((0, BANDS), np.uint64)
-                if with_keys:
-                    keyed[np.unique(names, return_index=True)[1]] = True
-                    keyed &= ends - starts >= SHINGLE
-                    keys = band_keys(line_shingles(data), starts[keyed], ends[keyed])
-                parts.append((place, names, ends - starts, keyed, keys))
-            if not parts:
-                yield pa.array([[]] * len(texts), KIND)
-                continue
-            place, names, sizes, keyed, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
-            held = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(keyed * BANDS)]).astype(np.int32)), pa.array(keys.ravel().view(np.int64)))
-            lines = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(names.view(np.int64)), pa.array(sizes.astype(np.int32)), held], ["place", "line", "size", "keys"])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), lines)
-
-    return inspect
-
-
-KIND = pa.list_(pa.struct([("place", pa.int32()), ("line", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64()))]))
+
+def index_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key`` and ``node`` for every band of every line with a shingle.
+
+    A task remembers lines that it has indexed, so one that many of its texts repeat is indexed
+    once as long as it is remembered; more copies of a key change nothing.
+    """
+    known = np.zeros(1 << 20, np.uint64)
+    for batch in batches:
+        for data, offsets in chunks(batch.column(0), CHUNK_BYTES // 2):
+            own = Lines(data, offsets)
+            names, first = np.unique(own.names, return_index=True)
+            at = (names >> np.uint64(44)).astype(np.int64)
+            new = (known[at] != names) & (own.ends[first] - own.starts[first] >= SHINGLE)
+            names, first = names[new], first[new]
+            known[at[new]] = names
+            keys = band_keys(line_shingles(data), own.starts[first], own.ends[first])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(names, BANDS).view(np.int64))], ["key", "node"])
 
 
 def line_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -152,19 +156,28 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     """
     spark = docs.sparkSession
     path = work_dir(spark, "lines")
-    docs.select("doc_id", F.inline(inspect_lines(False)("text"))).drop("keys").write.parquet(path)
-    lines = spark.read.parquet(path)
-    keyed = docs.select(F.inline(inspect_lines(True)("text")))  # written nowhere: the keys outweigh the lines
-    members = families(keyed.select(F.explode("keys").alias("key"), F.col("line").alias("node")))
-    sizes = lines.groupBy(F.col("line").alias("node")).agg(F.max("size").alias("size"))
-    members = materialize(members.join(sizes, "node"))
+    docs.select("doc_id", "text").mapInArrow(find_lines, "doc_id long, place int, line long, size int").write.parquet(path)
+    lines, spot = spark.read.parquet(path), F.struct("doc_id", "place")
+    path = work_dir(spark, "distinct-lines")
+    lines.groupBy("line").agg(F.min(spot).alias("kept"), F.count("*").alias("n"), F.max("size").alias("size")).write.parquet(path)
+    distinct = spark.read.parquet(path)
+
+    members = families(docs.select("text").mapInArrow(index_lines, "key long, node long"))
+    members = materialize(members.join(distinct.select(F.col("line").alias("node"), "size"), "node"))
     near = components(links(members, lambda member: candidate_lines(docs, member), line_sets, least))
 
-    placed = lines.select("doc_id", "place", "line").join(near, F.col("line") == F.col("node"), "left")
-    placed = placed.select("doc_id", "place", F.coalesce("component", "line").alias("component"))
-    spot = F.struct("doc_id", "place")
-    kept = placed.groupBy("component").agg(F.min(spot).alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    return placed.join(kept, "component").filter(spot > F.col("kept")).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    linked = distinct.join(near.withColumnRenamed("node", "line"), "line")
+    first = linked.groupBy("component").agg(F.min("kept").alias("kept"))
+    linked = linked.drop("kept").join(first, "component").select("line", "kept", "n")
+    repeated = distinct.filter("n > 1").join(linked, "line", "left_anti").select("line", "kept", "n").unionByName(linked)
+    path = work_dir(spark, "repeated-lines")
+    repeated.write.parquet(path)
+    repeated = spark.read.parquet(path)
+    member = member_filter(repeated.select(F.col("line").alias("node")))  # spares most lines the shuffle
+    path = work_dir(spark, "repeated-places")
+    lines.select("doc_id", "place", "line").filter(member(F.col("line"))).write.parquet(path)
+    later = join_counted(spark.read.parquet(path), repeated, "line").filter(spot > F.col("kept"))
+    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: Fraction = Fraction(4, 5), keep_emptied: bool = True) -> DataFrame:
