@@ -15,7 +15,7 @@ from fleetspark.session import work_dir
 
 #: Bytes of text that a task indexes at once.
 SHARD_BYTES = 7 << 20
-#: Phrases whose text is written out at once.
+#: Phrases that a task hands on at once.
 PHRASES_AT_ONCE = 200_000
 
 _BREAKS = np.zeros(256, bool)
@@ -126,7 +126,9 @@ def count_phrases(docs: DataFrame, most: int, least: int) -> DataFrame:
     def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, seed, shard in shards(batches):
             for words, first, counts in intervals(shard.ids, shard.joined, 2):
-                yield pa.RecordBatch.from_arrays([pa.array(phrase_keys(shard, seed, first, words).view(np.int64)), pa.array(counts)], ["key", "n"])
+                for k in range(0, len(first), PHRASES_AT_ONCE):
+                    keys = phrase_keys(shard, seed, first[k : k + PHRASES_AT_ONCE], words)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts[k : k + PHRASES_AT_ONCE])], ["key", "n"])
 
     path = work_dir(spark, "frequent-pairs")
     short = docs.mapInArrow(count_short, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))

@@ -18,6 +18,8 @@ from fleetspark.session import materialize
 ELEMENTS_AT_ONCE = 3_000_000
 #: Sets of small families that are compared in one go, each with those of its own family.
 SETS_AT_ONCE = 600
+#: Sets that share an element from which on a family counts as large.
+MANY = 50
 #: Counters in a sketch of a set, and sketches that one task compares with each other.
 COUNTERS, SKETCHES_AT_ONCE = 256, 4000
 #: Bits of the filter that spares rows without a family the shuffle; 8 MB whatever the input.
@@ -32,7 +34,7 @@ def families(keys: DataFrame) -> DataFrame:
     mostly share their hub too, so a family is written once and not once a key. A family whose
     nodes are all in that of a smaller hub is left out, as their pairs are compared there.
     """
-    first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
+    first = F.min("node").over(Window.partitionBy("key"))
     members = keys.select("node", first.alias("hub")).filter("node > hub").select("hub", "node").distinct()
     members = materialize(members)
     members = materialize(members.unionByName(members.select("hub", F.col("hub").alias("node")).distinct()))
@@ -68,7 +70,31 @@ def member_filter(nodes: DataFrame) -> Callable:
     return lambda column: member(F.shiftrightunsigned(F.xxhash64(column), 64 - FILTER_BITS))
 
 
-def linked(sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]:
+def linked_within(sets: list[np.ndarray], family: np.ndarray, least: Fraction) -> np.ndarray:
+    """Links like those of ``linked``, between sets of the same family; all of them in small families."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    element = mix(np.concatenate(sets) ^ mix(family.astype(np.uint64))[owner])  # no family shares any with another
+    order = np.argsort(element, kind="stable")
+    element, owner = element[order], owner[order]
+    codes, at = [], np.arange(len(order))
+    for lag in range(1, MANY):
+        at = at[: np.searchsorted(at, len(order) - lag)]
+        at = at[element[at] == element[at + lag]]
+        if not len(at):
+            break
+        codes.append(owner[at] * len(sets) + owner[at + lag])
+    else:  # an element that so many sets share
+        starts = np.flatnonzero(np.diff(family, prepend=-1))
+        parts = [linked(sets[a:b], least) + a for a, b in zip(starts, [*starts[1:], len(sets)], strict=True)]
+        return np.concatenate(parts)
+    pairs, common = np.unique(np.concatenate([*codes, np.zeros(0, np.int64)]), return_counts=True)
+    a, b = np.divmod(pairs, len(sets))
+    near = least.denominator * common >= least.numerator * (sizes[a] + sizes[b] - common)
+    return np.stack([a[near], b[near]], 1)
+
+
+def linked(sets: list[np.ndarray], least: Fraction) -> np.ndarray:
     """Links that join all sets which are connected by a Jaccard similarity of ``least`` or more.
 
     Each set counts its common elements with all later ones at once, through lists of the sets
@@ -99,7 +125,7 @@ def linked(sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]:
                 out.append((i, j))
                 group[group == group[j]] = group[i]
                 left -= 1
-    return out
+    return np.array(out, np.int64).reshape(-1, 2)
 
 
 def sketch(elements: np.ndarray) -> bytes:
@@ -149,9 +175,7 @@ def links(members: DataFrame, texts: Callable[[Callable], DataFrame], to_sets: C
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for family, nodes, found in whole_groups(batches, SETS_AT_ONCE):
             sets = to_sets(found)
-            if family[0] != family[-1]:  # no element of one family equals any of another
-                sets = [mix(own ^ key) for own, key in zip(sets, mix(family.astype(np.uint64)), strict=True)]
-            pairs = nodes[np.array(linked(sets, least), np.int64).reshape(-1, 2)]
+            pairs = nodes[linked(sets, least) if family[0] == family[-1] else linked_within(sets, family, least)]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     rows = dealt.join(texts(member_filter(members)), "node").select("hub", "cell", "node", "text")

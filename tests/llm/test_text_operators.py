@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetspark.llm import decontamination, fingerprints, html_text, language, line_dedup, packing, quality, similarity, token_files, tokens, toxicity
+from fleetspark.llm import decontamination, families, fingerprints, html_text, language, line_dedup, packing, quality, similarity, token_files, tokens, toxicity
 from fleetspark.llm.families import linked, segment_keys
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "vo") for b in ("n", "sta", "rim", "pel", "dou")]
@@ -147,6 +147,24 @@ def test_links_join_each_component_once():
     assert {frozenset(x) for x in found} >= {frozenset((3, 4))}
 
 
+@pytest.mark.parametrize("many", [3, 50])
+def test_families_are_compared_within_themselves(many, monkeypatch):
+    monkeypatch.setattr(families, "MANY", many)
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 12, 8).astype(np.uint64)) for _ in range(60)]
+    family, least = np.sort(rng.integers(0, 9, 60)), Fraction(3, 5)
+    joined = lambda links: {frozenset(np.flatnonzero(c == k).tolist()) for c in [components_of(links, 60)] for k in set(c.tolist())}
+    pairs = [(i, j) for i in range(60) for j in range(i) if family[i] == family[j] and len(np.intersect1d(sets[i], sets[j])) * 5 >= len(np.union1d(sets[i], sets[j])) * 3]
+    assert joined(families.linked_within(sets, family, least)) == joined(pairs)
+
+
+def components_of(links, n: int) -> np.ndarray:
+    group = np.arange(n)
+    for a, b in links:
+        group[group == group[a]] = group[b]
+    return group
+
+
 def test_repeated_lines(spark):
     rng = random.Random(4)
     shared, other = sentence(rng, 20), sentence(rng, 30)
