@@ -97,27 +97,37 @@ def linked_within(sets: list[np.ndarray], family: np.ndarray, least: Fraction) -
 def linked(sets: list[np.ndarray], least: Fraction) -> np.ndarray:
     """Links that join all sets which are connected by a Jaccard similarity of ``least`` or more.
 
-    Each set counts its common elements with all later ones at once, through lists of the sets
-    that hold an element. Of the links found, those within a component so far are left out.
+    Each set counts its common elements with all others at once, through lists of the sets that
+    hold an element. Of the links found, those within a component so far are left out; now and
+    then the largest component gets lists without itself, as its sets need no more of each other.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(n), sizes)
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(element, kind="stable")
-    lists, ends = owner[order], np.cumsum(np.bincount(element))
-    starts = np.concatenate([[0], ends[:-1]])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     group, left, out = np.arange(n), n, []
+
+    def listed(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = order[kept[owner[order]]]
+        counts = np.bincount(element[own], minlength=len(order))
+        return owner[own], np.cumsum(counts) - counts, counts
+
+    everyone = listed(np.ones(n, bool))
+    inside, outside = np.zeros(n, bool), everyone
     for i in range(n):
-        own = element[bounds[i] : bounds[i + 1]]
-        own = own[ends[own] - starts[own] > 1]
         if left == 1:
             break
-        if not len(own):
+        if i & (i - 1) == 0 and i > 15:
+            inside = group == np.bincount(group).argmax()
+            outside = listed(~inside)
+        lists, starts, held = outside if inside[i] else everyone
+        own = element[bounds[i] : bounds[i + 1]]
+        counts = held[own]
+        at = ragged(starts[own], counts)
+        if not len(at):
             continue
-        counts = ends[own] - starts[own]
-        at = np.repeat(starts[own] - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
         common = np.bincount(lists[at], minlength=n)
         near = least.denominator * common >= least.numerator * (sizes + sizes[i] - common)
         for j in np.flatnonzero(near & (group != group[i])).tolist():

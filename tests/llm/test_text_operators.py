@@ -156,6 +156,9 @@ def test_families_are_compared_within_themselves(many, monkeypatch):
     joined = lambda links: {frozenset(np.flatnonzero(c == k).tolist()) for c in [components_of(links, 60)] for k in set(c.tolist())}
     pairs = [(i, j) for i in range(60) for j in range(i) if family[i] == family[j] and len(np.intersect1d(sets[i], sets[j])) * 5 >= len(np.union1d(sets[i], sets[j])) * 3]
     assert joined(families.linked_within(sets, family, least)) == joined(pairs)
+    for least in (Fraction(2, 5), Fraction(3, 5), Fraction(4, 5)):
+        pairs = [(i, j) for i in range(60) for j in range(i) if len(np.intersect1d(sets[i], sets[j])) >= least * len(np.union1d(sets[i], sets[j]))]
+        assert joined(linked(sets, least)) == joined(pairs)
 
 
 def components_of(links, n: int) -> np.ndarray:
