@@ -74,7 +74,7 @@ def insert_new(
     return stored.unionByName(new.select(*stored.columns))
 
 
-def _merge(
+def merge(
     stored: DataFrame,
     batch: DataFrame,
     key: Sequence[str],
@@ -115,7 +115,7 @@ def upsert(
     are inserted; unmatched stored rows stay. One row per key.
     """
     reduced = dedupe_records(stored, key, stored_order, fold)
-    return _merge(reduced, batch, key, {c: F.col(f"excluded.{c}") for c in updates}, fold)
+    return merge(reduced, batch, key, {c: F.col(f"excluded.{c}") for c in updates}, fold)
 
 
 def upsert_custom(
@@ -130,7 +130,7 @@ def upsert_custom(
     ``excluded.*`` (the incoming row); columns without an action keep the stored value."""
     reduced = dedupe_records(stored, key, stored_order, fold)
     on_match = {c: (F.expr(a) if isinstance(a, str) else a) for c, a in actions.items()}
-    return _merge(reduced, batch, key, on_match, fold)
+    return merge(reduced, batch, key, on_match, fold)
 
 
 def upgrade_legacy(legacy: DataFrame, current: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from fleetspark.schemas import (
     UUID_PATTERN_ANY_CASE,
     VEHICLE_TYPES,
 )
+from fleetspark.sources.feeds import version_at_least, version_key
 from fleetspark.sources.pages import FIELD_KINDS, kind_ok, page_records, parse_pages, present, with_page_verdict
 
 REQUIRED = {
@@ -135,12 +136,12 @@ def strip_unexpected(records: DataFrame) -> DataFrame:
     )
 
 
-def feed_records(pages: DataFrame, expected_version: str = FEED_VERSION) -> DataFrame:
+def feed_records(pages: DataFrame, expected_version: str = FEED_VERSION, or_later: bool = False) -> DataFrame:
     """Every record of every parsed page with page verdict, errors and outcome.
 
     ``outcome``: 'page_failed' when its page failed, else 'removed' or 'kept'.
     """
-    pp = with_page_verdict(parse_pages(pages), expected_version)
+    pp = with_page_verdict(parse_pages(pages), expected_version, or_later)
     recs = record_errors(page_records(pp))
     outcome = F.when(~F.col("page_ok"), F.lit("page_failed")).when(is_removed(F.col("errors")), F.lit("removed")).otherwise(
         F.lit("kept")
@@ -162,16 +163,12 @@ def kept_vehicles(pages: DataFrame, least_version: str = "0.4.1") -> DataFrame:
     numbers there fails like one without its records.
     """
     pp = parse_pages(pages.filter(F.col("feed") == "vehicles"))
-    recent = _version_key(F.col("version")) >= F.array(*[F.lit(int(n)) for n in least_version.split(".")])
+    recent = version_at_least(F.col("version"), least_version)
     whole = F.col("page_last_updated").isNotNull() & F.col("page_ttl").isNotNull()
     recs = record_errors(page_records(pp.filter(recent & whole & (F.col("data_key") == F.col("feed")))))
     return recs.filter(~is_removed(F.col("errors")))
 
 
-def _version_key(v: Column) -> Column:
-    return F.transform(F.split(v, r"\."), lambda p: p.try_cast("int"))
-
-
 def check_versions(pages: DataFrame, expected: str = FEED_VERSION) -> DataFrame:
     """Per (provider_id, feed): sorted distinct versions and whether they mix or differ.
 
@@ -180,7 +177,7 @@ def check_versions(pages: DataFrame, expected: str = FEED_VERSION) -> DataFrame:
     pp = parse_pages(pages).filter(F.col("parsed"))
     g = pp.groupBy("provider_id", "feed").agg(F.collect_set("version").alias("_vs"))
     ordered = F.transform(
-        F.array_sort(F.transform("_vs", lambda v: F.struct(_version_key(v).alias("k"), v.alias("v")))),
+        F.array_sort(F.transform("_vs", lambda v: F.struct(version_key(v).alias("k"), v.alias("v")))),
         lambda s: s["v"],
     )
     return g.select(

@@ -6,6 +6,7 @@ windows plans the timeline once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,18 @@ class FleetTables:
         tz: str = CITY_TZ,
         city: str = CITY,
         district: str = DISTRICT,
+        instead: Mapping[str, DataFrame] | None = None,
     ):
+        """``instead`` gives tables that take the place of the folder's ones with these names."""
         self.spark = spark
         self.folder = folder
         self.tz = tz
         self.city_name = city
         self.district_name = district
+        self.instead = instead or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self.instead[name] if name in self.instead else read_table(self.spark, self.folder, name)
 
     @cached_property
     def zones(self) -> dict[str, Zone]:

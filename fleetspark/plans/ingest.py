@@ -6,11 +6,14 @@ under a work folder inside the shared checkpoint folder (or ``warehouse`` when g
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import load, routes, validate
 from fleetspark.plans.context import FleetTables
+from fleetspark.plans.loads import checked_records, rejected_pages, status_change_rows, trip_rows
 from fleetspark.schemas import FEED_VERSION, STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES, TRIP_KEY, TRIP_UPDATES, VEHICLE_KEY, VEHICLE_UPDATES
 from fleetspark.session import work_dir
 from fleetspark.sources.snapshots import write_snapshot
@@ -31,18 +34,7 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_change_batch(feed_pages: DataFrame, expected_version: str = FEED_VERSION) -> DataFrame:
     """Kept status-change records, typed, one per key: the largest (page_id, position) wins."""
-    kept = validate.kept_records(feed_pages, "status_changes", expected_version)
-    typed = typed_records(kept.select("page_id", "position", "feed", "record"), "status_changes")
-    return load.dedupe_records(typed, STATUS_CHANGE_KEY, _BATCH_ORDER)
-
-
-def trip_batch(feed_pages: DataFrame, expected_version: str = FEED_VERSION) -> DataFrame:
-    """Kept trip records, typed, one per (provider_id, trip_id): the largest page wins."""
-    kept = validate.kept_records(feed_pages, "trips", expected_version)
-    typed = typed_records(kept.select("page_id", "position", "feed", "record"), "trips").withColumn(
-        "currency", F.coalesce("currency", F.lit("USD"))
-    )
-    return load.dedupe_records(typed, TRIP_KEY, _BATCH_ORDER, fold=set())
+    return status_change_rows(checked_records(feed_pages.filter(F.col("feed").isin("status_changes", "events")), expected_version))
 
 
 def parse_status_change_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,16 +164,18 @@ def insert_new_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("provider_id", "device_id", "event_type", "event_type_reason", "event_time", "battery_pct", "vehicle_id", "sequence_id")
 
 
-def merged_status_changes(stored: DataFrame, feed_pages: DataFrame, updates=STATUS_CHANGE_UPDATES) -> DataFrame:
-    """Stored status changes with the pages' kept records upserted, new ids for loaded rows."""
-    batch = _with_new_ids(status_change_batch(feed_pages), stored)
-    return load.upsert(stored, batch.select(*[c for c in stored.columns]), updates=updates)
+def merged_status_changes(stored: DataFrame, batch: DataFrame, updates: Sequence[str] = STATUS_CHANGE_UPDATES) -> DataFrame:
+    """Stored status changes with a batch (one row per key) upserted, new ids for loaded rows."""
+    return load.upsert(stored, _with_new_ids(batch, stored).select(*stored.columns), updates=updates)
 
 
 def upsert_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Page records merged into stored status changes on the natural key, as a new snapshot."""
+    """Page records merged into stored status changes on the natural key, as a new snapshot.
+
+    A stored event takes the record's ticket too, which a load of the older feed leaves alone.
+    """
     t = FleetTables(spark, folder)
-    merged = merged_status_changes(t.status_changes, t.table("feed_pages"))
+    merged = merged_status_changes(t.status_changes, status_change_batch(t.table("feed_pages")), [*STATUS_CHANGE_UPDATES, "associated_ticket"])
     out = spark.read.parquet(write_snapshot(merged, work_dir(spark, "status-changes")))
     return out.select("provider_id", "device_id", "event_type", "event_type_reason", "event_time", "battery_pct", "vehicle_id", "associated_trip")
 
@@ -199,16 +193,21 @@ def upsert_custom_actions(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("provider_id", "device_id", "event_type", "event_type_reason", "event_time", "battery_pct", "associated_trip")
 
 
-def merged_trips(stored: DataFrame, feed_pages: DataFrame) -> DataFrame:
-    """Stored trips with the pages' kept trips upserted; stored repeats reduce to the latest."""
-    batch = _with_new_ids(trip_batch(feed_pages), stored)
-    return load.upsert(stored, batch.select(*stored.columns), key=TRIP_KEY, updates=TRIP_UPDATES, fold=set())
+def merged_trips(stored: DataFrame, batch: DataFrame, updates: Sequence[str] = TRIP_UPDATES, ids: set[str] = frozenset()) -> DataFrame:
+    """Stored trips with a batch (one row per key) upserted; stored repeats reduce to the latest."""
+    return load.upsert(stored, _with_new_ids(batch, stored).select(*stored.columns), key=TRIP_KEY, updates=updates, fold=ids)
 
 
 def upsert_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept trip records merged into stored trips on provider and trip id."""
+    """Trip records of the newer pages merged into stored trips, as a new snapshot.
+
+    Provider and trip ids match, and are returned, in lower case. A stored trip takes the record's
+    currency too, which a load of the older feed leaves alone.
+    """
     t = FleetTables(spark, folder)
-    out = merged_trips(t.trips, t.table("feed_pages"))
+    records = checked_records(t.table("newer_feed_pages").filter(F.col("feed") == "trips"))
+    merged = merged_trips(t.trips, trip_rows(records, {*TRIP_KEY}), [*TRIP_UPDATES, "currency"], {*TRIP_KEY})
+    out = spark.read.parquet(write_snapshot(merged, work_dir(spark, "trips")))
     return out.select("provider_id", "trip_id", "trip_duration", "actual_cost", "standard_cost", "currency", "end_time")
 
 
@@ -255,10 +254,9 @@ def ingest_status_change_pages(spark: SparkSession, folder: str, warehouse: str
     """
     t = FleetTables(spark, folder)
     wh = warehouse or work_dir(spark, "ingest-status-changes")
-    feed_pages = t.table("feed_pages").filter(F.col("feed") == "status_changes")
-    rejected = split_pages(feed_pages).filter(F.col("kind") == "rejected")
-    rejected.select("body").write.mode("errorifexists").text(f"{wh}/rejected_pages")
-    merged = merged_status_changes(t.status_changes, feed_pages)
+    records = checked_records(t.table("feed_pages").filter(F.col("feed") == "status_changes"))
+    rejected_pages(records).select("body").write.mode("errorifexists").text(f"{wh}/rejected_pages")
+    merged = merged_status_changes(t.status_changes, status_change_rows(records))
     path = snapshots.write_snapshot(merged, f"{wh}/status_changes")
     out = spark.read.parquet(path)
     return out.select("provider_id", "device_id", "event_type", "event_type_reason", "event_time", "battery_pct", "associated_trip", "event_location")
@@ -272,11 +270,11 @@ def ingest_trip_pages(spark: SparkSession, folder: str, warehouse: str | None =
     """
     t = FleetTables(spark, folder)
     wh = warehouse or work_dir(spark, "ingest-trips")
-    feed_pages = t.table("feed_pages").filter(F.col("feed") == "trips")
-    merged = merged_trips(t.trips, feed_pages)
+    batch = trip_rows(checked_records(t.table("feed_pages").filter(F.col("feed") == "trips")))
+    merged = merged_trips(t.trips, batch)
     trips_path = snapshots.write_snapshot(merged, f"{wh}/trips")
     merged = spark.read.parquet(trips_path)
-    touched = trip_batch(feed_pages).select(*TRIP_KEY)
+    touched = batch.select(*TRIP_KEY)
     old_routes = routes.route_summary(t.trips, t.city, t.district)
     kept_routes = old_routes.join(touched, TRIP_KEY, "left_anti")
     new_routes = routes.route_summary(merged.join(touched, TRIP_KEY, "left_semi"), t.city, t.district, deduplicate=False)

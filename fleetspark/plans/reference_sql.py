@@ -81,7 +81,7 @@ idle AS (
     SELECT provider_id, provider_name, device_id, vehicle_type,
            event_type AS start_event_type, event_type_reason AS start_reason,
            nxt_type AS end_event_type, nxt_reason AS end_reason,
-           event_time AS start_time, nxt_time AS end_time, [lon, lat] AS event_location
+           event_time AS start_time, nxt_time AS end_time, [lon, lat] AS event_location, event_location AS location
     FROM (
         SELECT *, lead(event_time) OVER w AS nxt_time, lead(event_type) OVER w AS nxt_type, lead(event_type_reason) OVER w AS nxt_reason
         FROM timeline WINDOW w AS (PARTITION BY provider_id, vehicle_type, device_id ORDER BY row_num)
@@ -89,7 +89,7 @@ idle AS (
 )"""
 
 SEQUENCE_EVENTS_SQL = _IN_CITY + _TIMELINE + """
-SELECT provider_id, vehicle_type, device_id, sequence_id, event_time, event_type, rn AS row_num FROM numbered
+SELECT provider_id, vehicle_type, device_id, sequence_id, event_time, event_type, event_type_reason, rn AS row_num FROM numbered
 """
 
 DEVICE_TIMELINE_SQL = _IN_CITY + _TIMELINE + """
@@ -97,7 +97,9 @@ SELECT provider_id, vehicle_type, device_id, sequence_id, event_time, event_type
 """
 
 IDLE_WINDOWS_SQL = _IN_CITY + _TIMELINE + """
-SELECT provider_id, vehicle_type, device_id, start_time, start_reason, end_time, end_event_type, end_reason FROM idle
+SELECT provider_id, provider_name, vehicle_type, device_id, start_time, start_event_type, start_reason, location AS event_location,
+       end_time, end_event_type, end_reason
+FROM idle
 """
 
 # Route points: distinct features per trip row, judged on the parsed feature.
@@ -367,10 +369,7 @@ SELECT sequence_id, provider_name, vehicle_type, device_id, lon, lat, event_time
 FROM city_events
 """
 
-DEPLOYMENTS_SQL = _CITY_EVENTS + """
-SELECT sequence_id, provider_name, device_id, event_time_local, downtown
-FROM city_events WHERE event_type = 'available' AND event_type_reason IS DISTINCT FROM 'user_drop_off'
-"""
+DEPLOYMENTS_SQL = f"SELECT * FROM ({CITY_STATUS_CHANGES_SQL}) WHERE is_deployment"
 
 TRIP_WINDOWS_SQL = _ROUTES + """
 SELECT provider_id, provider_name, device_id, vehicle_type, make_timestamp(epoch_us(start_time)) AS start_time,
@@ -645,16 +644,19 @@ def _record_codes(feed: str) -> str:
     return f"list_concat([{', '.join(codes)}], {extras})"
 
 
-_RECORDS = f"""
+
+
+def _records(pages: str, page_ok: str) -> str:
+    """CTEs with the records of ``pages`` and what becomes of them; ``page_ok`` tests a page's version."""
+    return f"""
 WITH parsed AS (
     SELECT page_id, provider_id, feed,
            coalesce(json_extract_string(body, '$.version'), '') AS version,
-           CASE feed WHEN 'status_changes' THEN json_extract(body, '$.data.status_changes')
-                     WHEN 'trips' THEN json_extract(body, '$.data.trips') END AS data
-    FROM feed_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+           json_extract(body, '$.data.' || feed) AS data
+    FROM {pages} WHERE json_valid(body) AND json_type(body) = 'OBJECT'
 ),
 pages AS (
-    SELECT page_id, provider_id, feed, version = '0.3.2' AND json_type(data) = 'ARRAY' AS page_ok,
+    SELECT page_id, provider_id, feed, {page_ok} AND json_type(data) = 'ARRAY' AS page_ok,
            CASE WHEN json_type(data) = 'ARRAY' THEN CAST(data AS JSON[]) END AS recs
     FROM parsed
 ),
@@ -666,8 +668,8 @@ checked AS (
     SELECT page_id, provider_id, feed, page_ok, position,
            CASE WHEN json_type(rec) <> 'OBJECT' THEN ['type:record']
                 ELSE list_sort(list_distinct(list_filter(
-                    CASE feed WHEN 'status_changes' THEN {_record_codes("status_changes")}
-                              ELSE {_record_codes("trips")} END, lambda c: c IS NOT NULL)))
+                    CASE feed WHEN 'trips' THEN {_record_codes("trips")}
+                              ELSE {_record_codes("status_changes")} END, lambda c: c IS NOT NULL)))
            END AS errors
     FROM records
 ),
@@ -678,6 +680,9 @@ outcomes AS (
     FROM checked
 )"""
 
+
+_RECORDS = _records("feed_pages", "version = '0.3.2'")
+
 RECORD_ERRORS_SQL = _RECORDS + """
 SELECT page_id, position, errors FROM outcomes
 """
@@ -776,6 +781,62 @@ FROM ({_merged_status_changes("greatest(s.battery_pct, b.battery_pct)", "coalesc
 """
 
 
+def _latest_records(time: str | None, key: str) -> str:
+    """CTEs ``kept`` and ``batch``: the kept records, and of each key the one on the last page."""
+    when = f", make_timestamp({_epoch_us('rec', '$.' + time)})::TIMESTAMPTZ AS {time}" if time else ""
+    ids = ", ".join(f"lower(json_extract_string(rec, '$.{c}')) AS {c}" for c in ("provider_id", "device_id", "trip_id"))
+    return f""",
+kept AS (
+    SELECT o.page_id, o.position, r.rec, {ids}, json_extract_string(rec, '$.event_type') AS event_type,
+           json_extract_string(rec, '$.event_type_reason') AS event_type_reason{when}
+    FROM outcomes o JOIN records r USING (page_id, position) WHERE o.outcome = 'kept'
+),
+batch AS (SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY page_id DESC, position DESC) = 1)"""
+
+
+# Of rows with one key and load-order id, the one with the largest values in this order counts.
+_EVENT_VALUES = ["provider_name", "vehicle_id", "vehicle_type", "propulsion_type", "publication_time", "event_location", "battery_pct",
+                 "associated_trip", "associated_ticket"]
+
+# Pages of the events feed from version 0.4.0 on, merged into one stored row per key.
+INGEST_EVENT_PAGES_SQL = (
+    _records("(SELECT * FROM newer_feed_pages WHERE feed = 'events')", "list_transform(string_split(version, '.'), lambda x: TRY_CAST(x AS INTEGER)) >= [0, 4, 0]")
+    + _latest_records("event_time", "provider_id, device_id, event_type, event_type_reason, event_time")
+    + f""",
+stored AS (
+    SELECT * REPLACE (lower(provider_id) AS provider_id, lower(device_id) AS device_id) FROM status_changes
+    QUALIFY row_number() OVER (PARTITION BY lower(provider_id), lower(device_id), event_type, event_type_reason, event_time
+                               ORDER BY sequence_id DESC, {", ".join(f"{c} DESC NULLS LAST" for c in _EVENT_VALUES)}) = 1
+)
+SELECT provider_id, device_id, event_type, event_type_reason, event_time,
+       CASE WHEN s.sequence_id IS NULL THEN json_extract_string(rec, '$.vehicle_id') ELSE s.vehicle_id END AS vehicle_id,
+       CASE WHEN s.sequence_id IS NULL THEN make_timestamp({_epoch_us("rec", "$.publication_time")})::TIMESTAMPTZ ELSE s.publication_time END AS publication_time,
+       CASE WHEN page_id IS NULL THEN s.battery_pct ELSE CAST(json_extract(rec, '$.battery_pct') AS DOUBLE) END AS battery_pct,
+       lower(CASE WHEN page_id IS NULL THEN s.associated_trip ELSE json_extract_string(rec, '$.associated_trip') END) AS associated_trip,
+       CASE WHEN page_id IS NULL THEN s.associated_ticket ELSE json_extract_string(rec, '$.associated_ticket') END AS associated_ticket
+FROM stored s FULL JOIN batch b USING (provider_id, device_id, event_type, event_type_reason, event_time)
+"""
+)
+
+# Trip records merged into one stored trip per provider and trip id.
+UPSERT_TRIPS_SQL = (
+    _records("(SELECT * FROM newer_feed_pages WHERE feed = 'trips')", "version = '0.3.2'")
+    + _latest_records(None, "provider_id, trip_id")
+    + f""",
+stored AS (
+    SELECT * REPLACE (lower(provider_id) AS provider_id, lower(trip_id) AS trip_id) FROM trips
+    QUALIFY row_number() OVER (PARTITION BY lower(provider_id), lower(trip_id) ORDER BY sequence_id DESC) = 1
+)
+SELECT provider_id, trip_id,
+       CASE WHEN page_id IS NULL THEN s.trip_duration ELSE CAST(json_extract(rec, '$.trip_duration') AS INTEGER) END AS trip_duration,
+       CASE WHEN page_id IS NULL THEN s.actual_cost ELSE CAST(json_extract(rec, '$.actual_cost') AS INTEGER) END AS actual_cost,
+       CASE WHEN page_id IS NULL THEN s.standard_cost ELSE CAST(json_extract(rec, '$.standard_cost') AS INTEGER) END AS standard_cost,
+       CASE WHEN page_id IS NULL THEN s.currency ELSE coalesce(json_extract_string(rec, '$.currency'), 'USD') END AS currency,
+       CASE WHEN page_id IS NULL THEN s.end_time ELSE make_timestamp({_epoch_us("rec", "$.end_time")})::TIMESTAMPTZ END AS end_time
+FROM stored s FULL JOIN batch b USING (provider_id, trip_id)
+"""
+)
+
 # Typed page records: every record of a parsable page under its feed's key, whatever the
 # version; a value of the wrong JSON type becomes null, text is copied as it is.
 def _typed(f: str, kind: str) -> str:
@@ -853,6 +914,8 @@ REFERENCE_SQL = {
     "assign_sequence_ids": ASSIGN_SEQUENCE_IDS_SQL,
     "insert_new_status_changes": INSERT_NEW_STATUS_CHANGES_SQL,
     "upsert_status_changes": UPSERT_STATUS_CHANGES_SQL,
+    "upsert_trips": UPSERT_TRIPS_SQL,
+    "ingest_event_pages": INGEST_EVENT_PAGES_SQL,
     "upsert_custom_actions": UPSERT_CUSTOM_ACTIONS_SQL,
     "refresh_availability_tables": AVAILABILITY_WINDOWS_SQL,
     "parse_status_change_pages": PARSE_STATUS_CHANGE_PAGES_SQL,

@@ -13,6 +13,11 @@ from fleetspark.plans.context import FleetTables
 from fleetspark.session import work_dir
 from fleetspark.sources.zones import zone_summary
 
+CITY_EVENT_COLUMNS = [
+    "sequence_id", "provider_name", "vehicle_type", "device_id", "lon", "lat", "event_time_local",
+    "publication_time_local", "is_deployment", "is_user_drop_off", "downtown",
+]
+
 
 def in_city_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes strictly inside the city zone: their id, device, time and type."""
@@ -21,16 +26,13 @@ def in_city_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """In-city status changes with lon/lat, wall-clock times and report flags."""
-    return FleetTables(spark, folder).city_events.select(
-        "sequence_id", "provider_name", "vehicle_type", "device_id", "lon", "lat", "event_time_local",
-        "publication_time_local", "is_deployment", "is_user_drop_off", "downtown",
-    )
+    return FleetTables(spark, folder).city_events.select(*CITY_EVENT_COLUMNS)
 
 
 def deployments(spark: SparkSession, folder: str) -> DataFrame:
     """In-city available events that are not rider drop-offs."""
     out = geofence.deployments(FleetTables(spark, folder).city_events)
-    return out.select("sequence_id", "provider_name", "device_id", "event_time_local", "downtown")
+    return out.select(*CITY_EVENT_COLUMNS)
 
 
 def deployments_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +46,7 @@ def deployments_daily(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's in-city status changes numbered in time order."""
     out = timeline.sequence_events(FleetTables(spark, folder).in_city)
-    return out.select(*timeline.DEVICE, "sequence_id", "event_time", "event_type", "row_num")
+    return out.select(*timeline.DEVICE, "sequence_id", "event_time", "event_type", "event_type_reason", "row_num")
 
 
 def device_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +63,8 @@ def device_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def idle_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows a vehicle stood available in the city."""
     return FleetTables(spark, folder).idle_windows.select(
-        "provider_id", "vehicle_type", "device_id", "start_time", "start_reason", "end_time", "end_event_type", "end_reason"
+        "provider_id", "provider_name", "vehicle_type", "device_id", "start_time", "start_event_type", "start_reason",
+        "event_location", "end_time", "end_event_type", "end_reason",
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from fleetspark.functions.geojson import epoch_timestamp
 from fleetspark.session import spread
-from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, FEED_PAGES, STATUS_CHANGES, TRIPS, VEHICLES
+from fleetspark.sources.feeds import version_at_least
+from fleetspark.schemas import EPOCH_MILLIS_THRESHOLD, STATUS_CHANGES, TRIPS, VEHICLES
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -77,19 +78,42 @@ TIME_FIELDS = {"event_time", "publication_time", "start_time", "end_time", "last
 FEED_TABLES = {"status_changes": STATUS_CHANGES, "events": STATUS_CHANGES, "trips": TRIPS, "vehicles": VEHICLES}
 
 
-def read_payloads(spark: SparkSession, paths: str | list[str], feed: str, provider_id: str | None = None) -> DataFrame:
-    """Pages from JSON files (one payload per file), as feed-page rows."""
-    raw = spark.read.option("wholetext", True).text(paths).select(
-        F.col("value").alias("body"), F.col("_metadata.file_path").alias("url"), F.col("_metadata.file_modification_time").alias("fetched_at")
+#: Stands between the pages of a file, as in JSON text sequences; JSON text can't contain it.
+SEPARATOR = "\x1e"
+
+
+def write_page_files(pages: DataFrame, path: str) -> None:
+    """Write page bodies as they are to files in a folder per feed, each after a line with its ``page_id``.
+
+    Many pages share a file. A raw separator, which no JSON text has, is written as its escape.
+    """
+    body = F.replace(F.col("body"), F.lit(SEPARATOR), F.lit("\\u001e"))
+    rows = pages.select("feed", F.concat(F.col("page_id").cast("string"), F.lit("\n"), F.coalesce(body, F.lit(""))).alias("value"))
+    rows.write.partitionBy("feed").option("lineSep", SEPARATOR).text(path)
+
+
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``page_id``, ``feed`` and ``body`` of every page in the files below a folder.
+
+    Spark cuts large files between pages, so one file is read by many tasks. Line breaks and broken
+    JSON are part of a body like any other text.
+    """
+    files = spark.read.schema("value string, feed string").option("lineSep", SEPARATOR).text(path)
+    end = F.locate("\n", F.col("value"))
+    return files.select(F.expr("substring(value, 1, locate('\n', value) - 1)").try_cast("long").alias("page_id"), "feed", F.substring("value", end + 1, F.length("value")).alias("body"))
+
+
+def page_summary(pages: DataFrame, threshold: int = EPOCH_MILLIS_THRESHOLD) -> DataFrame:
+    """What each page says of itself: ``version``, number of ``records`` of its feed, ``last_updated``.
+
+    A body that is not whole JSON has no version and no records.
+    """
+    found = parse_pages(pages)
+    own = F.when(F.col("data_key") == F.col("feed"), F.size("records"))
+    return found.select(
+        "page_id", "feed", F.when(F.col("version") != "", F.col("version")).alias("version"), F.coalesce(F.greatest(own, F.lit(0)), F.lit(0)).alias("records"),
+        epoch_timestamp("page_last_updated", threshold).alias("last_updated"),
     )
-    return raw.select(
-        F.xxhash64("url").alias("page_id"),
-        F.lit(provider_id).cast("string").alias("provider_id"),
-        F.lit(feed).alias("feed"),
-        "url",
-        F.col("fetched_at").cast("timestamp"),
-        "body",
-    ).select(*[F.col(f.name).cast(f.dataType) for f in FEED_PAGES.fields])
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -125,9 +149,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_page_verdict(pages: DataFrame, expected_version: str) -> DataFrame:
-    """Adds ``page_ok``: parsed, expected version and a data array under the feed's own key."""
-    ok = F.col("parsed") & (F.col("version") == F.lit(expected_version)) & (F.col("data_key") == F.col("feed")) & F.col("records").isNotNull()
+def with_page_verdict(pages: DataFrame, expected_version: str, or_later: bool = False) -> DataFrame:
+    """Adds ``page_ok``: parsed, expected version (``or_later``) and a data array under the feed's own key."""
+    version = F.col("version") == F.lit(expected_version)
+    if or_later:
+        version = version_at_least(F.col("version"), expected_version)
+    ok = F.col("parsed") & version & (F.col("data_key") == F.col("feed")) & F.col("records").isNotNull()
     return pages.withColumn("page_ok", F.coalesce(ok, F.lit(False)))
 
 

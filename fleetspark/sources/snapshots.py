@@ -16,17 +16,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def snapshot_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Complete snapshot numbers of a table folder (those with a ``_SUCCESS`` marker)."""
-    fs, p, jvm = _fs(spark, table_dir)
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` that were written to the end (those with a ``_SUCCESS`` marker)."""
+    fs, p, jvm = _fs(spark, parent)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        m = _NAME.match(st.getPath().getName())
-        if st.isDirectory() and m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    inside = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(path.getName() for path in inside if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+
+
+def snapshot_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Complete snapshot numbers of a table folder."""
+    return sorted(int(m.group(1)) for name in complete_folders(spark, table_dir) if (m := _NAME.match(name)))
 
 
 def snapshot_path(table_dir: str, version: int) -> str:

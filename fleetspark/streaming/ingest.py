@@ -1,101 +1,100 @@
-"""Feed pages read as a stream and upserted batch by batch.
+"""Feed pages and trips read as streams into stored tables.
 
-Every micro-batch reads the newest stored snapshot, merges the batch into it and writes the
-result as the snapshot numbered after the batch, so a batch replayed after a restart rewrites
-the same snapshot from the same input and leaves the same table. There is no watermark: late
-rows are kept, since backfills deliver older data after newer.
+Every micro-batch is validated and reduced to one row a key, and only these rows are written, as a
+change log (``fleetspark.sources.changes``): no batch reads or rewrites the table. What counts is told
+by page and position, or by the load order of trips, so batches may arrive in any order and run again.
+There is no watermark: late rows are kept, since backfills deliver older data after newer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetspark.functions.zones import Zone
-from fleetspark.operators import routes
-from fleetspark.schemas import FEED_PAGES, TRIP_KEY, TRIPS
-from fleetspark.sources import snapshots
+from fleetspark.operators import load, routes
+from fleetspark.plans.loads import checked_records, status_change_rows, trip_rows
+from fleetspark.schemas import FEED_PAGES, FEED_VERSION, STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES, TRIP_KEY, TRIP_UPDATES, TRIPS
+from fleetspark.sources.changes import ChangeLog
+
+#: Ids that a batch may give to its rows.
+IDS_A_BATCH = 1 << 32
 
 
-def _apply_each(table_dir: str, merge):
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = [v for v in snapshots.snapshot_versions(spark, table_dir) if v <= epoch_id]
-        base = snapshots.read_snapshot(spark, table_dir, versions[-1])
-        merged = merge(base, batch)
-        snapshots.write_snapshot(merged, table_dir, version=epoch_id + 1, replace=True)
+def run_stream(
+    spark: SparkSession, schema: T.StructType, path: str, log: ChangeLog, changes: Callable[[DataFrame, int], DataFrame], checkpoint: str, max_files_per_trigger: int
+) -> DataFrame:
+    """Log the changes of every file that has arrived under ``path``; returns the table with them.
+
+    It stops after the last file and goes on from there when started on the same checkpoint. A new
+    checkpoint is a new stream, whose batches don't take the place of the others' ones.
+    """
 
-    return run
+    def run(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        log.append(changes(batch, number), stream, number)
+
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    query = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return log.read(spark)
 
 
 def stream_ingest_status_changes(
-    spark: SparkSession,
-    pages_path: str,
-    stored: DataFrame,
-    table_dir: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
+    spark: SparkSession, pages_path: str, stored: DataFrame, table_dir: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Ingest status-change pages arriving as Parquet files under ``pages_path``.
 
-    ``stored`` seeds snapshot 0 when the table folder is empty. Runs until the available
-    files are processed (``availableNow``) and can be started again with the same checkpoint.
-    Returns the newest snapshot.
+    ``stored`` fills the table when its folder is empty. Returns the merged table; its rows also tell
+    the page and position that they were last changed by.
     """
-    from fleetspark.plans.ingest import merged_status_changes
-
-    if not snapshots.snapshot_versions(spark, table_dir):
-        snapshots.write_snapshot(stored, table_dir, version=0)
-    stream = (
-        spark.readStream.schema(FEED_PAGES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(pages_path)
-        .filter(F.col("feed") == "status_changes")
-    )
-    q = (
-        stream.writeStream.foreachBatch(_apply_each(table_dir, lambda base, batch: merged_status_changes(base, batch)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return snapshots.read_snapshot(spark, table_dir)
-
-
-def _merge_routes(city: Zone, district: Zone):
-    def merge(base: DataFrame, batch: DataFrame) -> DataFrame:
-        latest = routes.latest_trips(batch.select(*TRIP_KEY, "sequence_id", "route"))
-        fresh = routes.with_summary(latest, city, district).drop("route")
-        both = base.unionByName(fresh)
-        row = F.struct(*[F.col(c) for c in both.columns if c not in TRIP_KEY])
-        return both.groupBy(*TRIP_KEY).agg(F.max_by(row, F.col("sequence_id")).alias("_r")).select(*TRIP_KEY, "_r.*")
-
-    return merge
+    log = ChangeLog(table_dir, STATUS_CHANGE_KEY, ["page_id", "position"], STATUS_CHANGE_UPDATES)
+    log.create(load.dedupe_records(stored))
+    first_id = log.last_id(spark) + 1
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        rows = status_change_rows(checked_records(batch.filter(F.col("feed") == "status_changes")))
+        return load.assign_sequence(rows, first_id + number * IDS_A_BATCH)
+
+    return run_stream(spark, FEED_PAGES, pages_path, log, changes, checkpoint, max_files_per_trigger)
+
+
+def stream_ingest_trips(
+    spark: SparkSession, pages_path: str, stored: DataFrame, table_dir: str, checkpoint: str, city: Zone, district: Zone, version: str = FEED_VERSION, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Ingest trip pages arriving as Parquet files under ``pages_path``, with route summaries.
+
+    Of the ``stored`` trips, which fill the table when its folder is empty, the routes are summed up
+    once; after that only those of the trips in a batch. Returns the merged trips with the summaries
+    of their routes.
+    """
+    log = ChangeLog(table_dir, TRIP_KEY, ["page_id", "position"], [*TRIP_UPDATES, *routes.SUMMARY_FIELDS])
+    log.create(routes.with_summary(load.dedupe_records(stored, TRIP_KEY, fold={*TRIP_KEY}), city, district))
+    first_id = log.last_id(spark) + 1
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        rows = trip_rows(checked_records(batch.filter(F.col("feed") == "trips"), version), {*TRIP_KEY})
+        return load.assign_sequence(routes.with_summary(rows, city, district), first_id + number * IDS_A_BATCH)
+
+    return run_stream(spark, FEED_PAGES, pages_path, log, changes, checkpoint, max_files_per_trigger)
 
 
 def stream_route_summaries(
-    spark: SparkSession,
-    trips_path: str,
-    table_dir: str,
-    checkpoint: str,
-    city: Zone,
-    district: Zone,
-    max_files_per_trigger: int = 1,
+    spark: SparkSession, trips_path: str, table_dir: str, checkpoint: str, city: Zone, district: Zone, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Keep a route summary per trip as trip rows arrive; later deliveries replace it.
 
     A summary is replaced only by one from a row with a larger ``sequence_id``, so the final
     table equals the summary of each trip's latest row whatever the arrival order.
     """
-    if not snapshots.snapshot_versions(spark, table_dir):
-        empty = routes.with_summary(spark.createDataFrame([], TRIPS).select(*TRIP_KEY, "sequence_id", "route"), city, district).drop("route")
-        snapshots.write_snapshot(empty, table_dir, version=0)
-    stream = spark.readStream.schema(TRIPS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(trips_path)
-    q = (
-        stream.writeStream.foreachBatch(_apply_each(table_dir, _merge_routes(city, district)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return snapshots.read_snapshot(spark, table_dir)
+
+    def summaries(trips: DataFrame, number: int = 0) -> DataFrame:
+        latest = routes.latest_trips(trips.select(*TRIP_KEY, "sequence_id", "route"))
+        return routes.with_summary(latest, city, district).drop("route")
+
+    log = ChangeLog(table_dir, TRIP_KEY, ["sequence_id"], routes.SUMMARY_FIELDS)
+    log.create(summaries(spark.createDataFrame([], TRIPS)))
+    return run_stream(spark, TRIPS, trips_path, log, summaries, checkpoint, max_files_per_trigger)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fleetspark.operators import routes
+from fleetspark.operators import load, routes
 from fleetspark.plans.context import FleetTables
-from fleetspark.plans.ingest import merged_status_changes
-from fleetspark.streaming.ingest import stream_ingest_status_changes, stream_route_summaries
+from fleetspark.plans.ingest import merged_status_changes, status_change_batch
+from fleetspark.plans.loads import checked_records, trip_rows
+from fleetspark.schemas import TRIP_KEY, TRIP_UPDATES
+from fleetspark.sources.changes import ChangeLog
+from fleetspark.streaming.ingest import stream_ingest_status_changes, stream_ingest_trips, stream_route_summaries
 from tests.conftest import data_dir, rows_of
 
 KEY = ["provider_id", "device_id", "event_type", "event_type_reason", "event_time"]
@@ -28,7 +31,7 @@ def test_status_change_stream_resumes_and_equals_batch(spark, tmp_path):
     replayed = stream_ingest_status_changes(spark, f"{landing}/*", t.status_changes, table, ckpt)
 
     cols = [*KEY, "battery_pct", "associated_trip", "event_location"]
-    batch = merged_status_changes(t.status_changes, pages.filter(F.col("feed") == "status_changes"))
+    batch = merged_status_changes(t.status_changes, status_change_batch(pages))
     assert rows_of(resumed, cols) == rows_of(batch, cols)
     assert rows_of(replayed, [*cols, "sequence_id"]) == rows_of(resumed, [*cols, "sequence_id"])
     assert resumed.groupBy(*KEY).count().filter(F.col("count") > 1).count() == 0
@@ -46,3 +49,29 @@ def test_route_stream_keeps_the_latest_delivery(spark, tmp_path):
     out = stream_route_summaries(spark, f"{landing}/*", table, ckpt, t.city, t.district)
     cols = ["provider_id", "trip_id", "num_points", "num_city_points", "first_city_time", "last_city_time"]
     assert rows_of(out, cols) == rows_of(routes.route_summary(t.trips, t.city, t.district), cols)
+
+
+def test_trip_stream_writes_changes_only_and_ends_the_same_in_any_order(spark, tmp_path):
+    t = FleetTables(spark, data_dir("odd"))
+    # Good records of these pages, also put on later pages with another cost: made up for the test.
+    good = t.table("newer_feed_pages").filter("feed = 'trips'").withColumn("body", F.regexp_replace("body", r'"version": "[0-9.]+"', '"version": "0.3.2"'))
+    later = good.withColumn("page_id", F.col("page_id") + 1000).withColumn("body", F.regexp_replace("body", r'"actual_cost": [0-9]+', '"actual_cost": 7'))
+    cols = ["provider_id", "trip_id", "trip_duration", "actual_cost", "currency", "num_points", "num_city_points", "first_city_time"]
+    found = []
+    for name, parts in (("forward", [good, later]), ("backward", [later, good])):
+        landing, table = str(tmp_path / f"{name}-pages"), str(tmp_path / name)
+        for k, part in enumerate(parts):  # the second part through a new checkpoint
+            part.coalesce(1).write.parquet(f"{landing}/{k}")
+            out = stream_ingest_trips(spark, f"{landing}/{k}", t.trips, table, str(tmp_path / f"{name}-{k}"), t.city, t.district)
+        found.append(rows_of(out, cols))
+    assert found[0] == found[1]
+    rows = trip_rows(checked_records(good.unionByName(later)), {*TRIP_KEY}).withColumn("sequence_id", F.lit(0))
+    batch = load.upsert(t.trips, rows, TRIP_KEY, [c for c in TRIP_UPDATES if c != "sequence_id"], {*TRIP_KEY})
+    assert found[0] == rows_of(routes.with_summary(batch, t.city, t.district), cols)
+
+    changes = [p for p in (tmp_path / "forward" / "changes").iterdir() if p.is_dir()]
+    assert len(changes) == 2 and len(list((tmp_path / "forward" / "rows").glob("v=*"))) == 1
+    assert all(0 < spark.read.parquet(str(p)).count() < t.trips.count() for p in changes)
+    log = ChangeLog(str(tmp_path / "forward"), TRIP_KEY, ["page_id", "position"], [*TRIP_UPDATES, *routes.SUMMARY_FIELDS])
+    log.compact(spark)
+    assert rows_of(log.read(spark), cols) == found[0]
