@@ -184,7 +184,7 @@ def city_trips(trips: DataFrame, city: Zone, district: Zone, routes: DataFrame |
     else:
         joined = latest.select(*CITY_TRIP_COLUMNS).join(routes, TRIP_KEY, "inner")
     return joined.filter(F.col("num_city_points") > 0).select(
-        *CITY_TRIP_COLUMNS, "first_city_time", "last_city_time", "first_city_point"
+        *CITY_TRIP_COLUMNS, "first_city_time", "last_city_time", "first_city_point", "last_city_point"
     )
 
 

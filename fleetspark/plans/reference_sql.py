@@ -141,7 +141,7 @@ summary AS (
 city_trips AS (
     SELECT t.provider_id, t.provider_name, t.device_id, t.vehicle_type, t.trip_id, t.start_time, t.end_time,
            t.trip_duration, t.trip_distance, make_timestamp(s.first_us) AS first_city_time,
-           make_timestamp(s.last_us) AS last_city_time, s.first_city_point, s.num_city_points
+           make_timestamp(s.last_us) AS last_city_time, s.first_city_point, s.last_city_point, s.num_city_points
     FROM latest_trips t JOIN summary s USING (provider_id, trip_id) WHERE s.num_city_points > 0
 ),
 trip_w AS (
@@ -870,7 +870,74 @@ SELECT page_id, position, {_typed("provider_id", "str")} AS provider_id, {_typed
 FROM records WHERE feed = 'trips' AND json_type(rec) = 'OBJECT'
 """
 
+# Successive timed points of each trip, and the great-circle distance between them.
+AUDIT_TRIP_DISTANCES_SQL = _ROUTES + """,
+steps AS (
+    SELECT provider_id, trip_id, radians(lat) AS y, radians(lon) AS x, lag(radians(lat)) OVER w AS y0, lag(radians(lon)) OVER w AS x0
+    FROM route_pts WHERE ts_us IS NOT NULL WINDOW w AS (PARTITION BY provider_id, trip_id ORDER BY ts_us, lon, lat)
+),
+paths AS (
+    SELECT provider_id, trip_id, count(*)::INTEGER AS timed_points,
+           CASE WHEN count(*) > 1 THEN sum(2 * 6371000 * asin(sqrt(pow(sin((y - y0) / 2), 2) + cos(y) * cos(y0) * pow(sin((x - x0) / 2), 2)))) END AS route_distance
+    FROM steps GROUP BY ALL
+)
+SELECT provider_id, trip_id, trip_distance, coalesce(timed_points, 0) AS timed_points, route_distance
+FROM latest_trips LEFT JOIN paths USING (provider_id, trip_id)
+"""
+
+_FLOW_CELLS = ["start_x", "start_y", "end_x", "end_y"]
+
+
+def _flows() -> str:
+    """One pair of CTEs a cell size: the flows published, and what is left for the next size."""
+    parts, before = [], "flow_0"
+    for size in (1, 2, 4, 8):
+        cells = ", ".join(f"(floor({c} / {size}.0) * {size})::INTEGER AS {c}" for c in _FLOW_CELLS)
+        parts.append(f"flow_{size} AS (SELECT {cells}, sum(trips)::BIGINT AS trips FROM {before} WHERE trips < {5 if size > 1 else 1 << 60} GROUP BY ALL)")
+        before = f"flow_{size}"
+    published = " UNION ALL ".join(f"SELECT {size} AS cell_size, * FROM flow_{size} WHERE trips >= 5" for size in (1, 2, 4, 8))
+    return ",\n".join(parts) + f",\npublished AS ({published})"
+
+
+PUBLISH_TRIP_FLOWS_SQL = _ROUTES + f""",
+flow_0 AS (
+    SELECT {", ".join(f"floor(CAST({p}[{k}] AS DECIMAL(20, 12)) * 100)::INTEGER AS {c}" for c, (p, k) in zip(_FLOW_CELLS, [("first_city_point", 1), ("first_city_point", 2), ("last_city_point", 1), ("last_city_point", 2)], strict=True))},
+           count(*) AS trips
+    FROM city_trips WHERE first_city_point IS NOT NULL GROUP BY ALL
+),
+{_flows()}
+SELECT * FROM published
+UNION ALL
+SELECT 0, NULL, NULL, NULL, NULL, n FROM (SELECT (SELECT count(*) FROM city_trips) - coalesce(sum(trips), 0)::BIGINT AS n FROM published) WHERE n > 0
+"""
+
+# Idle windows in each zone, cut at local midnights.
+DAILY_ZONE_PARKING_SQL = _IN_CITY + _TIMELINE + """,
+idle_pts AS (SELECT event_location[1] AS lon, event_location[2] AS lat FROM idle),""" + _inside("idle_pts", "downtown").lstrip("\n") + "," + _inside("idle_pts", "no_parking") + """,
+stays AS (
+    SELECT zone_name, i.* REPLACE (least(coalesce(end_time, TIMESTAMPTZ '2025-04-01 07:00:00+00'), TIMESTAMPTZ '2025-04-01 07:00:00+00') AS end_time)
+    FROM idle i JOIN (
+        SELECT 'city' AS zone_name, lon, lat FROM (SELECT DISTINCT lon, lat FROM idle_pts)
+        UNION ALL SELECT 'downtown', lon, lat FROM downtown_flags WHERE inside
+        UNION ALL SELECT 'no_parking', lon, lat FROM no_parking_flags WHERE inside
+    ) z ON z.lon = i.event_location[1] AND z.lat = i.event_location[2]
+),
+days AS (
+    SELECT d AS day, timezone('America/Los_Angeles', d) AS s, timezone('America/Los_Angeles', d + INTERVAL 1 DAY) AS e
+    FROM generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2025-03-31', INTERVAL 1 DAY) AS g(d)
+),
+cut AS (
+    SELECT zone_name, provider_name, vehicle_type, day, start_time >= s AS began, epoch_us(least(end_time, e)) - epoch_us(greatest(start_time, s)) AS us
+    FROM stays JOIN days ON start_time < e AND end_time >= s
+)
+SELECT zone_name, provider_name, vehicle_type, day, count(*) FILTER (WHERE began) AS arrivals, sum(us) / 3600000000.0 AS vehicle_hours
+FROM cut WHERE began OR us > 0 GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "audit_trip_distances": AUDIT_TRIP_DISTANCES_SQL,
+    "publish_trip_flows": PUBLISH_TRIP_FLOWS_SQL,
+    "daily_zone_parking": DAILY_ZONE_PARKING_SQL,
     "in_city_status_changes": IN_CITY_STATUS_CHANGES_SQL,
     "sequence_events": SEQUENCE_EVENTS_SQL,
     "device_timeline": DEVICE_TIMELINE_SQL,

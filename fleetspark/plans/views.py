@@ -87,7 +87,7 @@ def route_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips with an in-city route point, with their route summary."""
-    return FleetTables(spark, folder).city_trips
+    return FleetTables(spark, folder).city_trips.drop("last_city_point")
 
 
 def trip_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from fleetspark.functions.zones import Zone
 from fleetspark.operators import load, routes
 from fleetspark.plans.loads import checked_records, status_change_rows, trip_rows
-from fleetspark.schemas import FEED_PAGES, FEED_VERSION, STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES, TRIP_KEY, TRIP_UPDATES, TRIPS
+from fleetspark.schemas import FEED_PAGES, FEED_VERSION, STATUS_CHANGE_KEY, STATUS_CHANGE_UPDATES, STATUS_CHANGES, TRIP_KEY, TRIP_UPDATES, TRIPS
 from fleetspark.sources.changes import ChangeLog
 
 #: Ids that a batch may give to its rows.
@@ -98,3 +98,19 @@ def stream_route_summaries(
     log = ChangeLog(table_dir, TRIP_KEY, ["sequence_id"], routes.SUMMARY_FIELDS)
     log.create(summaries(spark.createDataFrame([], TRIPS)))
     return run_stream(spark, TRIPS, trips_path, log, summaries, checkpoint, max_files_per_trigger)
+
+
+def stream_current_fleet(spark: SparkSession, events_path: str, table_dir: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Keep a list of the vehicles on the street as status changes arrive: those not removed last.
+
+    A vehicle's latest event is the largest by ``event_time``, then ``sequence_id``. The list also
+    remembers removed vehicles, so a late event brings none back. Ids match in any case.
+    """
+    key = ["provider_id", "device_id"]
+
+    def latest(events: DataFrame, number: int = 0) -> DataFrame:
+        return load.dedupe_records(events, key, ["event_time", "sequence_id"], {*key})
+
+    log = ChangeLog(table_dir, key, ["event_time", "sequence_id"], [c for c in STATUS_CHANGES.names if c not in (*key, "event_time", "sequence_id")])
+    log.create(latest(spark.createDataFrame([], STATUS_CHANGES)))
+    return run_stream(spark, STATUS_CHANGES, events_path, log, latest, checkpoint, max_files_per_trigger).filter("event_type <> 'removed'")
