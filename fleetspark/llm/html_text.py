@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Quotes count in an attribute's value only, and what is never closed goes on to the end of the page.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*+>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.S | re.I,
 )
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -40,8 +43,8 @@ ASIDE_WORDS = frozenset(
 PRIOR = 0.5
 #: Parts of classes and ids with a digit mostly name one page, as in ``post-17``.
 _NUMBERED = re.compile(r"[a-z]*\d\w*")
-#: Least importance of what is kept: in the article, where only plain repeats go, and elsewhere.
-IN_ARTICLE, ELSEWHERE = 0.1, 0.5
+#: Least importance of what is kept on pages that mark no article.
+LEAST = 0.5
 
 
 @dataclass
@@ -65,6 +68,7 @@ def blocks(html: str) -> list[Block]:
     held: list[int] = []  # characters in each element marked by a word
     around: set[int] = set()  # of these, the ones that contain the article
     above: list[tuple[int, ...]] = []  # for each block, the ones it stands in
+    opened: Counter[str] = Counter()
     text: list[str] = []
 
     def close() -> None:
@@ -76,6 +80,10 @@ def blocks(html: str) -> list[Block]:
                 held[k] += 0 if aside else len(words)
         text.clear()
 
+    def leave(first: int) -> None:
+        opened.subtract(x[0] for x in stack[first:])
+        del stack[first:]
+
     at = 0
     for m in _TOKEN.finditer(html):
         text.append(html[at : m.start()])
@@ -88,15 +96,13 @@ def blocks(html: str) -> list[Block]:
         elif name == "br":
             text.append(" ")
         if m[2]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == name:
-                    del stack[k:]
-                    break
+            if opened[name]:
+                leave(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name))
             continue
         if name in BLOCKS and name != "hr":  # a paragraph ends where another block begins
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == "p" or stack[k][0] == name == "li":
-                    del stack[k:]
+                    leave(k)
                     break
                 if stack[k][0] in BLOCKS:
                     break
@@ -110,7 +116,10 @@ def blocks(html: str) -> list[Block]:
                 article = True
                 around.update(marked)
             aside = aside or name in ASIDE or (name == "header" and not article) or bool(m[4]) and _HIDDEN.search(m[4]) is not None
-            stack.append((name, f"{path}/{name}.{_NUMBERED.sub('', marks)}" if name in BLOCKS else path, article, aside, marked))
+            if name in BLOCKS:  # a digest, as the names of all elements above could be long
+                path = blake2b(f"{path}/{name}.{_NUMBERED.sub('', marks)}".encode(), digest_size=8).hexdigest()
+            stack.append((name, path, article, aside, marked))
+            opened[name] += 1
     text.append(html[at:])
     close()
     most = sum(len(b.text) for b in out if not b.aside) / 2
@@ -152,15 +161,16 @@ def styles(pages: DataFrame) -> DataFrame:
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of each page: ``page_id``, ``url``, ``text``; blocks stand apart by an empty line.
 
-    Kept are the blocks of the page's article (of the whole page where none is marked) that are
-    neither marked as something else nor of low importance in the site's style tree. A null page
+    Kept are the blocks of the page's article that are not marked as something else, however many
+    other pages have them too. Where no article is marked, the site's style tree decides: blocks of
+    low importance go. A null page
     is empty, and an empty page gives an empty text. Pages without a url are a site of their own.
     Rows are kept as they are; other columns are left out.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = rows.withColumn("host", host)
-    low = styles(rows).filter(F.col("importance") < ELSEWHERE)
+    low = styles(rows).filter(F.col("importance") < LEAST)
     low = low.groupBy("host").agg(F.collect_list(F.struct("path", "importance")).alias("low"))
 
     @F.arrow_udf("string")
@@ -170,7 +180,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
             importance = {x["path"]: x["importance"] for x in shared or ()}
             found = [b for b in blocks(page) if not b.aside]
             found = [b for b in found if b.article] or found
-            out.append("\n\n".join(b.text for b in found if importance.get(b.path, 1.0) >= (IN_ARTICLE if b.article else ELSEWHERE)))
+            out.append("\n\n".join(b.text for b in found if b.article or importance.get(b.path, 1.0) >= LEAST))
         return pa.array(out, pa.string())
 
     return rows.join(low, "host", "left").select("page_id", "url", main_text("html", "low").alias("text"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.text import Words, chunks, flat, mix
 
-#: Labelled documents a language that the field is fitted on, about, and words taken of each.
-DOCUMENTS, WORDS = 300, 500
+#: Labelled documents a language that the field is fitted on, about.
+DOCUMENTS = 200
 #: Words in a chain; a longer text is several chains.
 CHAIN = 64
 #: Bits of the table of feature weights.
@@ -130,8 +130,8 @@ def fit(words: list[tuple[str, list[str]]], rounds: int = 60, seed: int = 7) ->
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit the field on a sample of labelled documents, ``DOCUMENTS`` or so of each language.
 
-    The sample is chosen by a hash of the id; of a long text, ``WORDS`` words from its middle are
-    taken, in the task. Rows without a language or text are left out.
+    The sample is chosen by a hash of the id and used with its whole texts. Rows without a language
+    or text are left out.
     """
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = dict(known.groupBy("lang").count().collect())
@@ -141,16 +141,15 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
 
     @F.arrow_udf("array<string>")
-    def middle_words(texts: pa.Array) -> pa.Array:
+    def text_words(texts: pa.Array) -> pa.Array:
         finder, out = letter_words(), []
         for data, offsets in chunks(texts):
             starts, ends, before = finder.spans(data, offsets)
             for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):
-                a += max(b - a - WORDS, 0) // 2
-                out.append([data[starts[i] : ends[i]].tobytes().decode() for i in range(a, min(b, a + WORDS))])
+                out.append([data[starts[i] : ends[i]].tobytes().decode() for i in range(a, b)])
         return pa.array(out, pa.list_(pa.string()))
 
-    sample = known.filter(place < share[F.col("lang")]).select("doc_id", "lang", middle_words("text").alias("words"))
+    sample = known.filter(place < share[F.col("lang")]).select("doc_id", "lang", text_words("text").alias("words"))
     rows = sample.limit(2 * DOCUMENTS * len(sizes)).collect()
     return fit([(r["lang"], r["words"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["words"]))])
 

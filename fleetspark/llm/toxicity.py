@@ -115,7 +115,7 @@ def learn(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> Toxicit
     ratio = (F.col("toxic") + 0.5) / toxic / ((F.col("other") + 0.5) / other)
     counts = term_counts(sample).withColumn("weight", F.log(ratio))
     terms = {s: SEED_WEIGHT for s in SEEDS}
-    leading = counts.filter((F.col("toxic") >= 5) & (ratio >= 20)).select("term", "weight").orderBy(F.length("term"), "term").limit(200_000).collect()
+    leading = counts.filter((F.col("toxic") >= 5) & (ratio >= 20)).select("term", "weight").orderBy(F.length("term"), "term").collect()
     for term, weight in leading:
         if not any(term[:n] in terms for n in range(STEMS[0], len(term))):
             terms[term] = weight

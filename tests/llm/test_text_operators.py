@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from fractions import Fraction
 
@@ -315,6 +316,20 @@ def page_texts(spark, pages: list[str]) -> list[str]:
     return [r["text"] for r in html_text.extract(df).orderBy("page_id").collect()]
 
 
+def test_article_text_stays_whatever_others_repeat(spark):
+    pages = [f"<article><h2>Ingredients</h2><p>Dish {k}</p></article>" for k in range(30)]
+    assert page_texts(spark, pages) == [f"Ingredients\n\nDish {k}" for k in range(30)]
+
+
+def test_odd_markup_loses_no_text():
+    texts = lambda html: [b.text for b in html_text.blocks(html)]
+    assert texts("<p title=don't>Hello</p><p>It's here</p><p a='>' b=\"'>\" c = 'x'>End</p>") == ["Hello", "It's here", "End"]
+    start = time.time()
+    for part in ("<a ", "<div>", "</ ", "<b>", "<p class='x", "<script", "<b></i>", "<!--", "<div class=x>"):
+        texts(part * 60_000)
+    assert time.time() - start < 20  # quadratic time would take minutes
+
+
 def test_copies_of_a_page_do_not_hide_its_text(spark):
     pages = [f"<p>Story {max(i, 30)}</p><div>Menu</div>" for i in range(40)]
     assert page_texts(spark, pages) == [f"Story {max(i, 30)}" for i in range(40)]
