@@ -77,21 +77,31 @@ def linked_within(sets: list[np.ndarray], family: np.ndarray, least: Fraction) -
     element = mix(np.concatenate(sets) ^ mix(family.astype(np.uint64))[owner])  # no family shares any with another
     order = np.argsort(element, kind="stable")
     element, owner = element[order], owner[order]
-    codes, at = [], np.arange(len(order))
-    for lag in range(1, MANY):
-        at = at[: np.searchsorted(at, len(order) - lag)]
+    starts = np.flatnonzero(np.concatenate([[True], element[1:] != element[:-1]]))
+    large = np.unique(family[owner[starts[np.diff(np.append(starts, len(element))) >= MANY]]])
+    out = []
+    for name in large.tolist():
+        own = np.flatnonzero(family == name)
+        out.append(own[linked([sets[k] for k in own.tolist()], least)])
+    if len(large):
+        small = ~np.isin(family, large)[owner]
+        element, owner = element[small], owner[small]
+    codes, at, lag = [], np.arange(len(element)), 0
+    while len(at):
+        lag += 1
+        at = at[: np.searchsorted(at, len(element) - lag)]
         at = at[element[at] == element[at + lag]]
-        if not len(at):
-            break
         codes.append(owner[at] * len(sets) + owner[at + lag])
-    else:  # an element that so many sets share
-        starts = np.flatnonzero(np.diff(family, prepend=-1))
-        parts = [linked(sets[a:b], least) + a for a, b in zip(starts, [*starts[1:], len(sets)], strict=True)]
-        return np.concatenate(parts)
-    pairs, common = np.unique(np.concatenate([*codes, np.zeros(0, np.int64)]), return_counts=True)
+    found = np.concatenate([*codes, np.zeros(0, np.int64)])
+    if len(sets) <= 4 * SETS_AT_ONCE:
+        common = np.bincount(found)
+        pairs = np.flatnonzero(common)
+        common = common[pairs]
+    else:
+        pairs, common = np.unique(found, return_counts=True)
     a, b = np.divmod(pairs, len(sets))
     near = least.denominator * common >= least.numerator * (sizes[a] + sizes[b] - common)
-    return np.stack([a[near], b[near]], 1)
+    return np.concatenate([*out, np.stack([a[near], b[near]], 1)])
 
 
 def linked(sets: list[np.ndarray], least: Fraction) -> np.ndarray:

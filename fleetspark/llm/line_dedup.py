@@ -129,7 +129,9 @@ def line_sets(texts: pa.Array) -> list[np.ndarray]:
     out = []
     for data, offsets in chunks(texts):
         hashes = line_shingles(data)
-        out += [np.unique(hashes[a : b - SHINGLE + 1]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            own = np.sort(hashes[a : b - SHINGLE + 1])
+            out.append(own[np.append(True, own[1:] != own[:-1])[: len(own)]])
     return out
 
 
