@@ -15,7 +15,7 @@ from fleetspark.llm.text import mix, ragged
 from fleetspark.session import materialize
 
 #: Set elements that one task compares at once, over all texts of a family.
-ELEMENTS_AT_ONCE = 3_000_000
+ELEMENTS_AT_ONCE = 1_200_000
 #: Sets of small families that are compared in one go, each with those of its own family.
 SETS_AT_ONCE = 600
 #: Sets that share an element from which on a family counts as large.
@@ -113,9 +113,9 @@ def linked(sets: list[np.ndarray], least: Fraction) -> np.ndarray:
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(n), sizes)
-    _, element = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(element, kind="stable")
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    element = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    order = np.argsort(element, kind="stable").astype(np.int32)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     group, left, out = np.arange(n), n, []
 
