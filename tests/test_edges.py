@@ -13,6 +13,7 @@ from fleetspark.operators.availability import daily_availability
 from fleetspark.operators.deployments import rounded_ratio
 from fleetspark.operators.validate import feed_records
 from fleetspark.plans.ingest import split_pages
+from fleetspark.schemas import FEED_PAGES
 from fleetspark.sources import feeds, pages
 
 DAY = dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2)
@@ -61,7 +62,7 @@ def page(page_id: int, key: str, records: list, url: str = "u", link: str | None
 
 
 def test_records_under_a_misspelt_key_are_lost_with_their_page(spark):
-    stored = spark.createDataFrame([page(1, "status_chnages", [{"device_id": "x"}, {}])], pages.FEED_PAGES)
+    stored = spark.createDataFrame([page(1, "status_chnages", [{"device_id": "x"}, {}])], FEED_PAGES)
     assert [(r["position"], r["outcome"]) for r in feed_records(stored).orderBy("position").collect()] == [(0, "page_failed"), (1, "page_failed")]
     (kept,) = split_pages(stored).collect()
     assert (kept["kind"], kept["records"], list(json.loads(kept["body"])["data"])) == ("original", 2, ["status_chnages"])
