@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
 import zlib
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -401,18 +403,54 @@ def test_forward_backward_matches_all_paths():
     assert np.allclose(found[0], own / total) and np.allclose(moved, pairs / total)
 
 
-def test_quality_probabilities_add_up_and_part_good_from_bad(spark, monkeypatch):
+def plain_model(texts: list[list[str]]) -> tuple[dict, dict]:
+    """Interpolated modified Kneser-Ney estimates by the textbook: probabilities, and what contexts leave."""
+    levels = {3: Counter(tuple(p[k : k + 3]) for t in texts for p in [["<", "<", *t, ">"]] for k in range(len(t) + 1))}
+    for n in (2, 1):
+        levels[n] = Counter(g[1:] for g in levels[n + 1])
+    p, left = {}, {}
+    for n in (1, 2, 3):
+        n1, n2, n3, n4 = (sum(c == k for c in levels[n].values()) + 1 for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        cuts = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        total, cut = Counter(), Counter()
+        for g, c in levels[n].items():
+            total[g[:-1]] += c
+            cut[g[:-1]] += cuts[min(c, 3) - 1]
+        left |= {c: cut[c] / total[c] for c in total}
+        below = lambda g: p[g[1:]] if len(g) > 1 else 1 / (len(levels[1]) + 1)
+        p |= {g: (c - cuts[min(c, 3) - 1]) / total[g[:-1]] + left[g[:-1]] * below(g) for g, c in levels[n].items()}
+    p[("?",)] = left[()] / (len(levels[1]) + 1)
+    return p, left
+
+
+def test_perplexity_is_that_of_a_plain_trigram_model(spark, monkeypatch):
     rng = random.Random(12)
-    rows = [(i, sentence(rng, 30), ("en", None)[i % 2]) for i in range(80)] + [(100, "%%$ #@! qxz" * 9, "en"), (101, None, "en"), (102, "", "xx")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    trusted = docs.filter("doc_id < 60").select("doc_id")
-    model = quality.probabilities(quality.count_ngrams(docs.filter("doc_id < 60"))).toPandas().set_index(["order", "gram"])
-    seen = [g for n, g in model[model.p.notna()].index if n == 1]
-    backoff = model.loc[(0, 0)].backoff
-    assert abs(sum(model.loc[(1, g)].p for g in seen) + backoff * (256 - len(seen)) / 256 - 1) < 1e-9
-    found = {r["doc_id"]: r for r in quality.classify(docs, trusted).collect()}
-    assert all(found[i]["keep"] for i in range(0, 60, 7)) and not any(found[i]["keep"] for i in (100, 101, 102))
-    monkeypatch.setattr(quality, "ENTRIES_AT_ONCE", 500)  # the same model in parts
-    parts = {r["doc_id"]: r for r in quality.classify(docs, trusted).collect()}
-    assert all(abs(parts[i]["perplexity"] - found[i]["perplexity"]) < 1e-4 for i in range(80))
-    assert quality.classify(docs.limit(0), trusted.limit(0)).count() == 0
+    rows = [(i, sentence(rng, 30), ("en", None)[i % 2]) for i in range(80)]
+    rows += [(100, "%%$ #@! qxz " * 9, "en"), (101, None, "en"), (102, "", "xx"), (103, " \n", "en"), (7, rows[7][1], "en"), (None, "no id", None), (104, "one", "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("words", F.lit("x"))
+    fitted = [i for i in range(60) if zlib.crc32(str(i).encode()) % quality.FOLDS]
+    split = lambda text: re.findall(r"[^\W_]+|[^\w\s]+", text or "")
+    p, left = plain_model([split(text) for i, text, _ in rows if i in fitted])
+    seen = [g for g in p if len(g) == 1]
+    assert abs(sum(p[g] for g in seen) - 1) < 1e-9
+
+    def perplexity(text):
+        words, total = ["<", "<", *split(text), ">"], 0.0
+        for k in range(2, len(words)):
+            gram = tuple(words[k - 2 : k + 1])
+            while gram not in p and len(gram) > 1:
+                total += math.log(left.get(gram[:-1], 1))
+                gram = gram[1:]
+            total += math.log(p.get(gram, p[("?",)]))
+        return math.exp(-total / (len(words) - 2)) if len(words) > 3 else None
+
+    for common in (quality.COMMON, 50):  # all n-grams looked up in the task, then most in the join
+        monkeypatch.setattr(quality, "COMMON", common)
+        found = quality.classify(docs, docs.filter("doc_id < 60").select("doc_id")).collect()
+        got = sorted((str(r["doc_id"]), round(r["perplexity"] or 0, 4)) for r in found)
+        assert got == sorted((str(i), round(perplexity(text) or 0, 4)) for i, text, _ in rows)
+    kept = {r["doc_id"]: r["keep"] for r in found}
+    assert all(kept[i] for i in fitted) and not any(kept[i] for i in (100, 101, 102, 103))
+    assert quality.classify(docs.limit(0), docs.limit(0)).count() == 0
+    assert all(r["keep"] == bool(split(text)) for r, text in [(r, dict((i, t) for i, t, _ in rows)[r["doc_id"]]) for r in quality.classify(docs, docs.limit(0)).collect()])
