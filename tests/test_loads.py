@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators import availability as av
+from fleetspark.operators import day_sums
 from fleetspark.plans import city_run, loads
 from fleetspark.plans.availability import PERIOD_END, PERIOD_START
 from fleetspark.plans.context import FleetTables
@@ -92,4 +93,34 @@ def test_city_run_recomputes_only_what_changed(spark, tmp_path, scale):
     after = {r["partition"]: r["folder"] for r in partitions.read_manifest(spark, table).collect()}
     assert sum(after.get(k) != v for k, v in before.items()) <= 1
     assert rows_of(again) == rows_of(merged.availability_windows.select(*again.columns))
+    sums = f"{home}/day_sums"
+    updated = rows_of(city_run.refresh_sums(again, table, sums))
+    assert updated == rows_of(day_sums.add_up([day_sums.day_sums(again)]))
     assert rows_of(city_run.update_city_availability(spark, folder, home)) == first
+
+
+def test_sums_take_in_added_windows_and_give_back_removed_ones(spark, tmp_path):
+    rows = [
+        ("A", "scooter", 1, 30), ("A", "scooter", -50, 10), ("A", "scooter", -90, -60), ("A", "scooter", 5, None), ("A", "scooter", -200, None),
+        ("A", "scooter", 24, 24), ("A", "scooter", 47, 300), ("A", "bicycle", 200, 201), ("B", "scooter", 9, 3), ("B", "bicycle", None, 3), ("C", "scooter", 3, 4),
+    ]
+    df = spark.createDataFrame(rows, "provider_name string, vehicle_type string, s int, e int")
+    at = lambda c: F.timestamp_micros(F.lit(1_740_787_200_250_000) + F.col(c).cast("long") * 3_600_000_000)
+    df = df.select("provider_name", "vehicle_type", at("s").alias("start_time"), at("e").alias("end_time"), F.lit(1).alias("sequence_id"))
+    start, end = "2025-03-01T00:00:00", "2025-03-05T00:00:00"
+    expected = rows_of(av.daily_availability(df, start, end))
+    assert rows_of(day_sums.averages_from_sums(day_sums.day_sums(df), start, end)) == expected and len(expected) == 5 * 4
+
+    table, sums, by = str(tmp_path / "windows"), str(tmp_path / "sums"), F.col("provider_name")
+    partitions.create(df, table, by)
+    city_run.refresh_sums(df, table, sums)
+    gone = df.filter("provider_name = 'C'").select("provider_name")
+    batch = df.filter("provider_name = 'A' and end_time is null").unionByName(gone, allowMissingColumns=True)
+    for _ in range(2):  # the sums are one version behind before they are brought up to date
+        partitions.merge(batch, df, table, by, lambda stored, new: stored.filter("provider_name != 'C'").unionByName(new.filter("start_time is not null")))
+    left = partitions.read(df, table)
+    found = city_run.refresh_sums(left, table, sums)
+    assert rows_of(day_sums.averages_from_sums(found, start, end)) == rows_of(av.daily_availability(left, start, end))
+    assert left.count() == len(rows) - 1 + 4 and found.filter("provider_name = 'C'").isEmpty()
+    with pytest.raises(ValueError, match="UTC day"):
+        day_sums.averages_from_sums(found, "2025-03-01T01:00:00", end)
