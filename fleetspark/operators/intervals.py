@@ -51,13 +51,8 @@ def overlapping(
     """Windows meeting [start, end], open ones included; with ``cutoff`` > 0, the cutoff rules."""
     sc, ec = _cols(local)
     S, E = bound(to_micros(start), local), bound(to_micros(end), local)
-    keep = window_passes(F.col(sc), F.col(ec), S, E, cutoff)
-    if cutoff <= 0:
-        # A plain conjunct the scan can use as a pushed-down filter.
-        keep = (F.col(sc) <= E) & keep
-    else:
-        keep = (F.col(sc) <= E) & keep
-    return windows.filter(keep)
+    # The first is a plain conjunct that the scan can use as a pushed-down filter.
+    return windows.filter((F.col(sc) <= E) & window_passes(F.col(sc), F.col(ec), S, E, cutoff))
 
 
 def filter_fleet(
