@@ -87,6 +87,18 @@ def test_a_long_chain_of_pages_arrives_whole(spark, monkeypatch):
     assert len(asked) == 103
 
 
+def test_pages_are_fetched_once_for_all_requests_of_a_path(spark):
+    chain = [page(k, "trips", [], f"http://a/trips?page={k}", f"http://a/trips?page={k + 1}" if k < 3 else None) for k in range(1, 4)]
+    transport = feeds.table_transport(spark.createDataFrame([*chain, page(9, "trips", [], "http://b/trips")], FEED_PAGES))
+    urls = spark.range(5, 25).selectExpr("id AS request_id", "concat('http://a/trips?start_time=', id) AS url", "false AS follow")
+    assert sorted((r["request_id"], r["page_id"]) for r in transport(urls).collect()) == [(5, 1), (5, 2), (5, 3)]
+    links = urls.selectExpr("request_id", "'http://a/trips?page=2' AS url", "true AS follow")
+    assert [(r["request_id"], r["page_id"]) for r in transport(links).collect()] == [(5, 2)]
+    requests = urls.selectExpr("'p' AS provider_id", "'trips' AS feed", "int(request_id) AS ordinal", "url")
+    smallest = requests.select(F.min(F.xxhash64("provider_id", "feed", "ordinal", "url"))).first()[0]
+    assert sorted((r["page_id"], r["request_id"]) for r in feeds.read_feeds(requests, transport).collect()) == [(k, smallest) for k in (1, 2, 3)]
+
+
 def test_only_the_named_zones_are_read(spark):
     square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]})
     zones = spark.range(20_000).select(F.col("id").alias("zone_id"), F.when(F.col("id") == 7, "city").otherwise("other").alias("zone_name"), F.when(F.col("id") == 7, square).otherwise("not read").alias("geometry"))
