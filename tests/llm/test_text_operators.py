@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -164,6 +165,46 @@ def test_families_are_compared_within_themselves(many, monkeypatch):
         assert joined(linked(sets, least)) == joined(pairs)
 
 
+@pytest.mark.parametrize("sets_at_once", [1, 600])
+def test_common_elements_are_summed_up_in_portions(sets_at_once, monkeypatch):
+    monkeypatch.setattr(families, "SETS_AT_ONCE", sets_at_once)
+    monkeypatch.setattr(families, "COMMON_AT_ONCE", 7)
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 20, 9).astype(np.uint64)) for _ in range(30)]
+    element, owner = np.concatenate(sets), np.repeat(np.arange(30), [len(s) for s in sets])
+    order = np.argsort(element, kind="stable")
+    pairs, common = families.common_counts(element[order], owner[order], 30)
+    expected = {i * 30 + j: n for i in range(30) for j in range(i + 1, 30) if (n := len(np.intersect1d(sets[i], sets[j])))}
+    assert dict(zip(pairs.tolist(), common.tolist(), strict=True)) == expected
+
+
+def test_families_of_dozens_of_long_texts_take_little_memory():
+    base = np.arange(14 * 2500, dtype=np.uint64).reshape(14, 2500)
+    sets = [base[k // 45][k % 45 :] for k in range(14 * 45)]
+    tracemalloc.start()
+    found = families.linked_within(sets, np.repeat(np.arange(14), 45), Fraction(4, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 14 * 45 * 44 // 2
+    assert peak < 150e6
+
+
+def test_long_texts_are_compared_in_smaller_runs():
+    def batch(hubs, text):
+        cells = pa.StructArray.from_arrays([pa.array([0] * len(hubs))] * 2, ["low", "high"])
+        return pa.RecordBatch.from_arrays([pa.array(hubs), cells, pa.array(hubs), pa.array([text] * len(hubs))], ["hub", "cell", "node", "text"])
+
+    def runs(text):
+        hubs = [k // 3 for k in range(60)]
+        found = [nodes.tolist() for _, nodes, _ in families.whole_groups(iter([batch(hubs[:31], text), batch(hubs[31:], text)]), 600)]
+        assert sum(found, []) == hubs
+        assert all(a[-1] != b[0] for a, b in zip(found, found[1:]))
+        return [len(run) for run in found]
+
+    assert runs("short") == [60]
+    assert max(runs("long " * 200_000)) <= 9
+
+
 def components_of(links, n: int) -> np.ndarray:
     group = np.arange(n)
     for a, b in links:
