@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from fleetspark.llm import decontamination, families, fingerprints, html_text, language, line_dedup, packing, quality, similarity, token_files, tokens, toxicity
 from fleetspark.llm.families import linked, segment_keys
+from fleetspark.llm.text import chunks
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "vo") for b in ("n", "sta", "rim", "pel", "dou")]
 
@@ -488,6 +489,7 @@ def test_perplexity_is_that_of_a_plain_trigram_model(spark, monkeypatch):
 
     for common in (quality.COMMON, 50):  # all n-grams looked up in the task, then most in the join
         monkeypatch.setattr(quality, "COMMON", common)
+        monkeypatch.setattr(quality, "PART_BYTES", 40 * common)  # one size of parts, then many with frequent words in several
         found = quality.classify(docs, docs.filter("doc_id < 60").select("doc_id")).collect()
         got = sorted((str(r["doc_id"]), round(r["perplexity"] or 0, 4)) for r in found)
         assert got == sorted((str(i), round(perplexity(text) or 0, 4)) for i, text, _ in rows)
@@ -495,3 +497,21 @@ def test_perplexity_is_that_of_a_plain_trigram_model(spark, monkeypatch):
     assert all(kept[i] for i in fitted) and not any(kept[i] for i in (100, 101, 102, 103))
     assert quality.classify(docs.limit(0), docs.limit(0)).count() == 0
     assert all(r["keep"] == bool(split(text)) for r, text in [(r, dict((i, t) for i, t, _ in rows)[r["doc_id"]]) for r in quality.classify(docs, docs.limit(0)).collect()])
+
+
+def test_packed_trigrams_are_whole_and_small(spark):
+    rng = random.Random(13)
+    rows = [(sentence(rng, 400), i, i % 3 == 0) for i in range(60)] + [("", 60, True), (None, 61, False)]
+    texts = spark.createDataFrame(rows, "text string, name long, fitted boolean")
+    words, owner, _ = quality.sequences(quality.word_finder(), *next(chunks(pa.array([r[0] for r in rows]), 1 << 30)))
+    last = [k for k in range(2, len(words)) if owner[k] == owner[k - 2]]
+    expected = Counter((int(owner[k]), *map(int, words[k - 2 : k + 1]), rows[owner[k]][2]) for k in last)
+    common = spark.sparkContext.broadcast(np.unique(words[words > quality.END]))
+    frequent = np.unique(words)[:3], np.full(3, 4, np.uint64)
+    found, size = Counter(), 0
+    for turn in range(2):
+        packed = quality.trigrams(texts, 6, frequent, common, None, turn, 2).toArrow()
+        size += sum(map(len, packed["packed"].to_pylist()))
+        found.update(zip(*(x.tolist() for x in quality.unpack(packed, common.value)), strict=True))
+    assert found == expected
+    assert size < 8 * len(last)  # three hashes and a name are 32 bytes
